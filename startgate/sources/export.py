@@ -1,0 +1,33 @@
+"""Exporting a table as files that keep one total order."""
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from startgate.operators.windows import Order, number_rows
+from startgate.sources.scratch import materialize
+from startgate.sources.store import Versions
+
+ROWS_PER_FILE = 500_000
+# Spark numbers its files with five digits; with more, their names would no longer sort.
+MAX_FILES = 100_000
+
+
+def export_sorted(rows: DataFrame, location: str, order: Order, rows_per_file: int = ROWS_PER_FILE) -> str:
+    """Write rows with a ``position`` from 1, and return the new folder under ``location``.
+
+    Read in order of name, its Parquet files follow ``position``. Earlier exports stay as they are.
+    """
+    stored = materialize(rows)
+    total = stored.count()
+    rows_per_file = max(rows_per_file, math.ceil(total / MAX_FILES))
+    file_no = F.floor((F.col("position") - 1) / rows_per_file).cast("int")
+    numbered = number_rows(stored, [], order, "position").select("position", *rows.columns)
+    in_files = numbered.repartitionById(max(1, math.ceil(total / rows_per_file)), file_no)
+
+    versions = Versions(rows.sparkSession, location, ["rows"])
+    with versions.writing() as version:
+        folder = versions.folder("rows", version)
+        in_files.sortWithinPartitions("position").write.parquet(folder)
+    return folder
