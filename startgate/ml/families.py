@@ -13,6 +13,9 @@ FOREST, BOOSTING, LASSO = "rf", "gb", "lasso"
 DISPLAY_NAMES = {FOREST: "Random Forest", BOOSTING: "Gradient Boosting", LASSO: "Lasso"}
 FAMILIES = tuple(DISPLAY_NAMES)
 SEED = 1
+# Every iteration of the logistic solver is a pass over the rows. The first tolerance is enough for
+# predictions. Telling which terms drop out takes the second, and about twice as many passes.
+LOGISTIC_TOLERANCE, FINE_LOGISTIC_TOLERANCE = 5e-4, 1.5e-4
 
 Settings = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
@@ -87,7 +90,7 @@ def learner(name: str, target: Target, settings: Settings | None, n_rows: int, *
             maxDepth=settings["max_depth"],
             minInstancesPerNode=settings["min_leaf"],
             featureSubsetStrategy="sqrt" if target.is_binary else "all",
-            cacheNodeIds=settings["max_depth"] > 5,
+            cacheNodeIds=True,
             maxMemoryInMB=512,
             seed=SEED,
         )
@@ -106,6 +109,7 @@ def learner(name: str, target: Target, settings: Settings | None, n_rows: int, *
             regParam=1 / (settings["c"] * n_rows) if target.is_binary else settings["alpha"],
             elasticNetParam=1.0,
             standardization=False,
-            maxIter=500,
+            maxIter=1_000,
+            tol=LOGISTIC_TOLERANCE if target.is_binary else 1e-6,
         )
     return estimator.setParams(labelCol=target.column, **params)

@@ -16,9 +16,11 @@ from startgate.ml.encoding import ENCODED, Encoding, Inputs, polynomial_stage
 from startgate.ml.families import PODIUM, Settings, Target
 from startgate.sources.scratch import shared_folder
 
-# A fit makes hundreds of passes, so a task should have enough rows to be worth scheduling, yet
-# few enough to stay in memory with a bootstrap count for each of 500 trees.
-MIN_TASK_ROWS, MAX_TASK_ROWS = 20_000, 250_000
+# The fewest rows that make a task worth scheduling. A pass of a forest serves 500 trees at once,
+# whereas the other families make hundreds of light passes.
+MIN_TASK_ROWS = {families.FOREST: 2_000, families.BOOSTING: 10_000, families.LASSO: 10_000}
+# The most rows whose bootstrap counts and node ids for 500 trees one task can keep in memory.
+MAX_TASK_ROWS = 100_000
 
 
 class TrainingSet:
@@ -31,12 +33,11 @@ class TrainingSet:
         # Boosting cuts its ever longer lineage by checkpoints in this folder.
         shared_folder(self.spark)
 
-        n_rows, cores = self.encoding.n_rows, self.spark.sparkContext.defaultParallelism
-        tasks = max(min(cores, n_rows // MIN_TASK_ROWS), math.ceil(n_rows / MAX_TASK_ROWS))
+        self._cores = self.spark.sparkContext.defaultParallelism
         used = [target.column, *inputs.numeric, *inputs.categorical, *inputs.binary]
         # Sorted partitions come back in the same order after an executor is lost, so each row keeps
         # its bootstrap counts and its residual.
-        spread = train.select(*used).repartition(tasks).sortWithinPartitions(F.xxhash64(*used))
+        spread = train.select(*used).repartition(self._tasks(families.FOREST)).sortWithinPartitions(F.xxhash64(*used))
         self.rows = PipelineModel(self.encoding.stages()).transform(spread).select(target.column, ENCODED)
 
     def __enter__(self) -> "TrainingSet":
@@ -46,11 +47,17 @@ class TrainingSet:
     def __exit__(self, *error) -> None:
         self.rows.unpersist()
 
-    def fit(self, name: str, settings: Settings | None = None, **params) -> PipelineModel:
-        """Fit one family. ``params`` are passed to its Spark ML learner."""
-        expansion = [polynomial_stage()] if families.family_of(name) == families.LASSO else []
-        learner = families.learner(name, self.target, settings, self.encoding.n_rows, **params)
-        fitted = learner.fit(PipelineModel(expansion).transform(self.rows))
+    def _tasks(self, family: str, fits_at_once: int = 1) -> int:
+        n_rows = self.encoding.n_rows
+        worthwhile = min(math.ceil(self._cores / fits_at_once), n_rows // MIN_TASK_ROWS[family])
+        return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+
+    def fit(self, name: str, settings: Settings | None = None, fits_at_once: int = 1, **params) -> PipelineModel:
+        """Fit one family, on its share of the cores. ``params`` are passed to its Spark ML learner."""
+        family = families.family_of(name)
+        expansion = [polynomial_stage()] if family == families.LASSO else []
+        rows = PipelineModel(expansion).transform(self.rows.coalesce(self._tasks(family, fits_at_once)))
+        fitted = families.learner(family, self.target, settings, self.encoding.n_rows, **params).fit(rows)
         return PipelineModel([*self.encoding.stages(), *expansion, fitted])
 
     def fit_all(self, settings: Mapping[str, Settings | None]) -> dict[str, PipelineModel]:

@@ -14,13 +14,13 @@ TRAIN_SHARE = 0.9
 FOLDS = 3
 
 
-def _races(results: DataFrame) -> DataFrame:
-    return results.groupBy("race_id", "date").agg(F.count("*").alias("n_starters"))
+def _races(results: DataFrame, *kept: str) -> DataFrame:
+    return results.groupBy("race_id", *kept).agg(F.count("*").alias("n_starters"))
 
 
 def split_races(results: DataFrame, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Number all races in time order and mark the first ``train_share`` of them for training."""
-    races = materialize(_races(results))
+    races = materialize(_races(results, "date"))
     n_train = math.floor(races.count() * Fraction(str(train_share)))
     split = F.when(F.col("race_no") <= n_train, TRAIN).otherwise(HOLDOUT)
     return number_rows(races, [], ["date", "race_id"], "race_no").select(

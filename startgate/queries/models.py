@@ -24,7 +24,13 @@ SCREENING_GRIDS = {
     FOREST: {"max_depth": (1, 2, 3, 5), "min_leaf": (5, 50)},
     BOOSTING: {"learning_rate": (0.1, 0.5), "max_depth": (1, 3), "n_trees": (5, 10, 25, 50)},
 }
-SCREENING_PENALTIES = (0.005, 0.05, 0.5)
+SCREENING_PENALTIES = (0.005, 0.01, 0.05)
+# Small models from within each grid, for queries that need saved models but no search.
+WORKING_SETTINGS = {
+    FOREST: {"max_depth": 5, "min_leaf": 50},
+    BOOSTING: {"learning_rate": 0.1, "max_depth": 3, "n_trees": 50},
+    LASSO: {"c": 0.01},
+}
 
 _CHANCES = "race_id string, name string, podium int, probability double"
 _ESTIMATES = "race_id string, name string, wcp int, predicted_wcp double"
@@ -158,7 +164,7 @@ def train_podium_models(spark: SparkSession, data_dir: str, grids: Mapping[str,
 
 def _warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = common.warehouse_with_features(spark, data_dir)
-    train.fit_models(warehouse)
+    train.fit_models(warehouse, WORKING_SETTINGS)
     return warehouse
 
 
@@ -198,7 +204,7 @@ def race_forecast_board(
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked holdout predictions from saved pages alone: crawl, cleaning, features and training."""
     warehouse = Warehouse.temporary(spark)
-    run_all.run_stages(read_input(spark, data_dir, "race_pages"), warehouse, run_id="first")
+    run_all.run_stages(read_input(spark, data_dir, "race_pages"), warehouse, "first", settings=WORKING_SETTINGS)
     return warehouse["predictions"].read()
 
 
