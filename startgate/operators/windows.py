@@ -15,7 +15,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -26,8 +26,7 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 MIN_SAMPLES = 2_000
 
-_SLICE, _SHARED, _GROUP_HASH = "_slice", "_shared", "_group_hash"
-_OFFSET, _BORROWED, _PLACE = "_offset", "_borrowed", "_place"
+_SLICE, _GROUP_HASH, _OFFSET, _BORROWED, _PLACE = "_slice", "_group_hash", "_offset", "_borrowed", "_place"
 
 
 @dataclass(frozen=True)
@@ -97,6 +96,7 @@ class OrderedGroups:
     def __init__(self, table: DataFrame, keys: Sequence[str], order: Order):
         self._table = table
         self._keys = list(keys)
+        self._group = [_GROUP_HASH, *keys]
         self._order = sort_keys(order)
         self._total_order = sort_keys(keys) + self._order
         self._cuts = self._plan_cuts()
@@ -122,33 +122,31 @@ class OrderedGroups:
         """
         among = F.lit(True) if among is None else among
         names = rows.columns
-        partition = [_GROUP_HASH, *self._keys]
-        offset = F.lit(0)
+        rows, partition, own, offset = self._hashed(rows), self._group, F.lit(True), F.lit(0)
         if self._cuts:
-            partition.append(_SLICE)
-            divided = self._sliced(self._table.where(among)).where(_SHARED)
-            rows = self._sliced(rows)
+            partition, own = [*self._group, _SLICE], ~F.col(_BORROWED)
+            slice_no = self._slice_no()
+            is_divided = F.expr(f"{_GROUP_HASH} IN ({', '.join({str(cut.group) for cut in self._cuts})})")
+            divided = self._hashed(self._table).where(among & is_divided).withColumn(_SLICE, slice_no)
+            rows = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
             if count:
                 rows, offset = self._with_offsets(rows, divided), F.coalesce(_OFFSET, F.lit(0))
-            rows = rows.withColumn(_BORROWED, F.lit(False))
             if reach:
                 rows = rows.unionByName(self._lead_ins(divided, reach), allowMissingColumns=True)
             rows = rows.repartitionById(self.slices, _SLICE)
-        own = ~F.col(_BORROWED) if self._cuts else F.lit(True)
 
         window = Window.partitionBy(*partition).orderBy(*(key.column() for key in self._order))
         added = columns(window) if columns else {}
         if count:
             so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             added[count] = F.count_if(among & own).over(so_far) + offset
-        computed = rows.withColumn(_GROUP_HASH, self._group_hash()).withColumns(added)
-        return computed.where(own).select(*dict.fromkeys([*names, *added]))
+        return rows.withColumns(added).where(own).select(*dict.fromkeys([*names, *added]))
 
-    def _group_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self._keys)
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_GROUP_HASH, F.xxhash64(F.lit(0), *self._keys))
 
-    def _plan_cuts(self) -> list[str]:
-        """Evenly spaced sort keys, as JSON; none unless a group exceeds half a slice."""
+    def _plan_cuts(self) -> list[Row]:
+        """Evenly spaced rows as ``group`` hash and JSON sort ``key``; none unless a group exceeds half a slice."""
         conf = self._table.sparkSession.conf
         total = self._table.count()
         wanted = max(int(conf.get("spark.sql.shuffle.partitions")), total // MAX_SLICE_ROWS)
@@ -164,64 +162,57 @@ class OrderedGroups:
             .sample(min(1.0, size / total), seed=1)
             .orderBy(*(key.column() for key in self._total_order))
             .limit(2 * size)
-            .select(self._group_hash().alias("group"), F.to_json(F.struct(*names)).alias("key"))
+            .transform(self._hashed)
+            .select(F.col(_GROUP_HASH).alias("group"), F.to_json(F.struct(*names)).alias("key"))
             .collect()
         )
         stride = math.ceil(len(sample) / slices)
         largest_group = max(Counter(row.group for row in sample).values())
-        return [row.key for row in sample[stride::stride]] if 2 * largest_group > stride else []
+        return sample[stride::stride] if 2 * largest_group > stride else []
 
-    def _sliced(self, rows: DataFrame) -> DataFrame:
-        """Add each row's slice, by binary search, and whether a cut runs through its group."""
+    def _slice_no(self) -> Column:
+        """How many cuts a row has reached, by binary search."""
         key_type = self._table.select(*(key.name for key in self._total_order)).schema
-        cuts = F.from_json(F.lit(f"[{','.join(self._cuts)}]"), ArrayType(key_type))
-        found = F.col(_SLICE)
-        rows = rows.withColumn(_SLICE, F.lit(0))
-        for power in reversed(range(len(self._cuts).bit_length())):
-            further = found + 2**power
-            cut, reached = F.get(cuts, further - 1), F.lit(True)
+        cuts = F.from_json(F.lit(f"[{','.join(cut.key for cut in self._cuts)}]"), ArrayType(key_type))
+
+        def reached(cut: Column) -> Column:
+            verdict = F.lit(True)
             for key in reversed(self._total_order):
                 tied = F.col(key.name).eqNullSafe(cut[key.name])
-                reached = F.when(tied, reached).otherwise(key.follows(cut[key.name]))
-            in_range = further <= len(self._cuts)
-            rows = rows.withColumn(_SLICE, F.when(in_range & reached, further).otherwise(found))
+                verdict = F.when(tied, verdict).otherwise(key.follows(cut[key.name]))
+            return verdict
 
-        def runs_through_group(cut: Column) -> Column:
-            return _all_equal([(F.col(key), cut[key]) for key in self._keys])
+        def advance(found: Column, step: Column) -> Column:
+            return F.when(F.exists(F.slice(cuts, found + step, 1), reached), found + step).otherwise(found)
 
-        edges = [runs_through_group(F.get(cuts, found + side)) for side in (-1, 0)]
-        return rows.withColumn(_SHARED, edges[0] | edges[1])
+        steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
 
     def _with_offsets(self, rows: DataFrame, divided: DataFrame) -> DataFrame:
-        """Add how many rows of the group lie in earlier slices; null for undivided groups."""
+        """Add how many rows of the group lie in earlier slices; null where there are none."""
         piece = [*self._keys, _SLICE]
-        earlier = Window.partitionBy(self._group_hash(), *self._keys).orderBy(_SLICE)
-        before = F.sum("count").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-        offsets = divided.groupBy(*piece).count().withColumn(_OFFSET, before)
-        offsets = offsets.select(*(F.col(name).alias(f"_of{name}") for name in piece), _OFFSET)
-        same_piece = _all_equal([(F.col(name), F.col(f"_of{name}")) for name in piece])
+        earlier = Window.partitionBy(*self._group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = divided.groupBy(_GROUP_HASH, *piece).count().select(
+            *(F.col(name).alias(f"_of_{name}") for name in piece), F.sum("count").over(earlier).alias(_OFFSET)
+        )
+        same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece]
         # At most two groups per slice are divided, so there are at most 2 * MAX_SLICES offsets.
         return rows.join(F.broadcast(offsets), same_piece, "left")
 
     def _lead_ins(self, divided: DataFrame, reach: int) -> DataFrame:
-        """For every slice of a divided group, copies of the ``reach`` or more rows before it."""
+        """For every slice of a divided group, copies of the ``reach`` rows before it."""
         backwards = [key.reversed() for key in self._order]
-        tails = top_rows(divided, [*self._keys, _SLICE], backwards, reach)
-        ahead = (
-            Window.partitionBy(self._group_hash(), *self._keys)
-            .orderBy(*(key.column() for key in self._order))
-            .rowsBetween(1, reach)
-        )
+        tails = self._hashed(top_rows(divided, [*self._keys, _SLICE], backwards, reach))
+        last_slices = {cut.group: number for number, cut in enumerate(self._cuts, 1)}
+        entries = ", ".join(f"{group}L, {number}" for group, number in last_slices.items())
+        last_slice = F.expr(f"map({entries})[{_GROUP_HASH}]")
+        # A row is needed in every later slice, up to the one in which ``reach`` newer rows exist.
+        in_order = Window.partitionBy(*self._group).orderBy(*(key.column() for key in self._order))
+        needed_until = F.coalesce(F.lead(_SLICE, reach).over(in_order), last_slice)
         return (
-            tails.withColumn("_ahead", F.collect_set(_SLICE).over(ahead))
-            .withColumn(_SLICE, F.explode(F.array_remove("_ahead", F.col(_SLICE))))
+            tails.withColumn("_until", needed_until)
+            .where(F.col("_until") > F.col(_SLICE))
+            .withColumn(_SLICE, F.explode(F.sequence(F.col(_SLICE) + 1, "_until")))
             .withColumn(_BORROWED, F.lit(True))
-            .drop("_ahead")
+            .drop("_until")
         )
-
-
-def _all_equal(pairs: Sequence[tuple[Column, Column]]) -> Column:
-    equal = F.lit(True)
-    for left, right in pairs:
-        equal &= left.eqNullSafe(right)
-    return equal

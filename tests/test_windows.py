@@ -45,7 +45,7 @@ def test_numbering(rows, tiny_slices, keys, order):
     assert_same_rows(number_rows(rows, keys, order, "n"), rows.withColumn("n", F.row_number().over(plain(keys, order))))
 
 
-@pytest.mark.parametrize(("partitions", "reach"), [(8, 1), (8, 9), (60, 25)])
+@pytest.mark.parametrize(("partitions", "reach"), [(8, 1), (8, 9), (150, 25)])
 def test_trailing_frames_even_when_they_span_several_slices(rows, tiny_slices, configure, partitions, reach):
     configure("spark.sql.shuffle.partitions", partitions)
 
