@@ -25,6 +25,8 @@ MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 MIN_SAMPLES = 2_000
+# Groups up to this share of a slice spread evenly enough by their hash.
+SMALL_GROUP_SHARE = 0.25
 
 _SLICE, _GROUP_HASH, _OFFSET, _BORROWED, _PLACE = "_slice", "_group_hash", "_offset", "_borrowed", "_place"
 
@@ -66,6 +68,16 @@ def sort_keys(order: Order) -> list[SortKey]:
     return [SortKey(key) if isinstance(key, str) else key for key in order]
 
 
+def _group_hash(keys: Sequence[str]) -> Column:
+    """A number to lead a window's partition columns with.
+
+    The sorter then settles most comparisons on it, where keys such as race ids share long prefixes.
+    Its upper half comes from the first key alone, so that related rows stay together and compress.
+    """
+    first, whole = F.hash(F.lit(0), *keys[:1]), F.xxhash64(F.lit(0), *keys)
+    return F.shiftleft(first.cast("long"), 32).bitwiseOR(F.shiftrightunsigned(whole, 32))
+
+
 def top_rows(
     rows: DataFrame, keys: Sequence[str], order: Order, limit: int, position: str | None = None
 ) -> DataFrame:
@@ -73,12 +85,10 @@ def top_rows(
 
     No slices are needed: Spark cuts each group to ``limit`` rows per task before the shuffle.
     """
-    # Leading with a hash lets the sorter settle most comparisons on one number, where keys such as
-    # race ids share long prefixes.
     window = Window.partitionBy(_GROUP_HASH, *keys).orderBy(*(k.column() for k in sort_keys(order)))
     place = position or _PLACE
     return (
-        rows.withColumn(_GROUP_HASH, F.xxhash64(*keys))
+        rows.withColumn(_GROUP_HASH, _group_hash(keys))
         .withColumn(place, F.row_number().over(window))
         .where(F.col(place) <= limit)
         .drop(_GROUP_HASH, _PLACE)
@@ -127,12 +137,12 @@ class OrderedGroups:
             partition, own = [*self._group, _SLICE], ~F.col(_BORROWED)
             slice_no = self._slice_no()
             is_divided = F.expr(f"{_GROUP_HASH} IN ({', '.join({str(cut.group) for cut in self._cuts})})")
-            divided = self._hashed(self._table).where(among & is_divided).withColumn(_SLICE, slice_no)
+            divided = self._hashed(self._table).where(is_divided).withColumn(_SLICE, slice_no)
             rows = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
             if count:
-                rows, offset = self._with_offsets(rows, divided), F.coalesce(_OFFSET, F.lit(0))
+                rows, offset = self._with_offsets(rows, divided, among), F.coalesce(_OFFSET, F.lit(0))
             if reach:
-                rows = rows.unionByName(self._lead_ins(divided, reach), allowMissingColumns=True)
+                rows = rows.unionByName(self._lead_ins(divided.where(among), reach), allowMissingColumns=True)
             rows = rows.repartitionById(self.slices, _SLICE)
 
         window = Window.partitionBy(*partition).orderBy(*(key.column() for key in self._order))
@@ -143,10 +153,10 @@ class OrderedGroups:
         return rows.withColumns(added).where(own).select(*dict.fromkeys([*names, *added]))
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_GROUP_HASH, F.xxhash64(F.lit(0), *self._keys))
+        return rows.withColumn(_GROUP_HASH, _group_hash(self._keys))
 
     def _plan_cuts(self) -> list[Row]:
-        """Evenly spaced rows as ``group`` hash and JSON sort ``key``; none unless a group exceeds half a slice."""
+        """Evenly spaced rows as ``group`` hash and JSON sort ``key``; none if all groups are small."""
         conf = self._table.sparkSession.conf
         total = self._table.count()
         wanted = max(int(conf.get("spark.sql.shuffle.partitions")), total // MAX_SLICE_ROWS)
@@ -168,7 +178,7 @@ class OrderedGroups:
         )
         stride = math.ceil(len(sample) / slices)
         largest_group = max(Counter(row.group for row in sample).values())
-        return sample[stride::stride] if 2 * largest_group > stride else []
+        return sample[stride::stride] if largest_group > SMALL_GROUP_SHARE * stride else []
 
     def _slice_no(self) -> Column:
         """How many cuts a row has reached, by binary search."""
@@ -188,11 +198,11 @@ class OrderedGroups:
         steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
         return F.aggregate(F.lit(steps), F.lit(0), advance)
 
-    def _with_offsets(self, rows: DataFrame, divided: DataFrame) -> DataFrame:
+    def _with_offsets(self, rows: DataFrame, divided: DataFrame, among: Column) -> DataFrame:
         """Add how many rows of the group lie in earlier slices; null where there are none."""
         piece = [*self._keys, _SLICE]
         earlier = Window.partitionBy(*self._group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = divided.groupBy(_GROUP_HASH, *piece).count().select(
+        offsets = divided.groupBy(_GROUP_HASH, *piece).agg(F.count_if(among).alias("count")).select(
             *(F.col(name).alias(f"_of_{name}") for name in piece), F.sum("count").over(earlier).alias(_OFFSET)
         )
         same_piece = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in piece]
