@@ -13,7 +13,7 @@ from startgate.operators import cleaning, selection, standings
 from startgate.plans import clean, features, ingest, predict, run_all, train, upcoming
 from startgate.session import build_session
 from startgate.sources.inputs import read_table
-from startgate.sources.warehouse import Warehouse
+from startgate.sources.warehouse import TABLES, Warehouse
 from startgate.streaming import results as result_streams
 from startgate.streaming.runner import drain, read_stream
 
@@ -100,6 +100,15 @@ def _stream(warehouse, args):
     drain(result_streams.clean_files(arrivals, warehouse, args.also))
 
 
+@_job("compact")
+def _compact(warehouse, args):
+    """Fold each table's upserts into one version, and list the folders that are no longer read."""
+    for name in TABLES:
+        warehouse[name].compact()
+    obsolete = [(name, folder) for name in TABLES for folder in warehouse[name].obsolete_folders()]
+    return warehouse.spark.createDataFrame(obsolete, "table string, obsolete_folder string")
+
+
 @_job("train", "grids", "untuned")
 def _train(warehouse, args):
     """Store the holdout, then tune and save the podium models; by default over their full grids."""

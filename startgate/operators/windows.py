@@ -104,11 +104,11 @@ class OrderedGroups:
     """The groups of a table in a total order, with a plan for dividing oversized ones."""
 
     def __init__(self, table: DataFrame, keys: Sequence[str], order: Order):
-        self._table = table
         self._keys = list(keys)
+        self._table = self._hashed(table)
         self._group = [_GROUP_HASH, *keys]
         self._order = sort_keys(order)
-        self._total_order = sort_keys(keys) + self._order
+        self._total_order = sort_keys([_GROUP_HASH, *order])
         self._cuts = self._plan_cuts()
 
     @property
@@ -137,7 +137,7 @@ class OrderedGroups:
             partition, own = [*self._group, _SLICE], ~F.col(_BORROWED)
             slice_no = self._slice_no()
             is_divided = F.expr(f"{_GROUP_HASH} IN ({', '.join({str(cut.group) for cut in self._cuts})})")
-            divided = self._hashed(self._table).where(is_divided).withColumn(_SLICE, slice_no)
+            divided = self._table.where(is_divided).withColumn(_SLICE, slice_no)
             rows = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
             if count:
                 rows, offset = self._with_offsets(rows, divided, among), F.coalesce(_OFFSET, F.lit(0))
@@ -172,7 +172,6 @@ class OrderedGroups:
             .sample(min(1.0, size / total), seed=1)
             .orderBy(*(key.column() for key in self._total_order))
             .limit(2 * size)
-            .transform(self._hashed)
             .select(F.col(_GROUP_HASH).alias("group"), F.to_json(F.struct(*names)).alias("key"))
             .collect()
         )
@@ -193,7 +192,8 @@ class OrderedGroups:
             return verdict
 
         def advance(found: Column, step: Column) -> Column:
-            return F.when(F.exists(F.slice(cuts, found + step, 1), reached), found + step).otherwise(found)
+            further = found + step
+            return F.when((further <= len(self._cuts)) & reached(F.get(cuts, further - 1)), further).otherwise(found)
 
         steps = [2**power for power in reversed(range(len(self._cuts).bit_length()))]
         return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -197,7 +197,8 @@ def race_forecast_board(
     spark: SparkSession, data_dir: str, race_id: str | None = None, model: str | None = None
 ) -> DataFrame:
     """For recent races and saved models, the three likeliest starters beside the actual podium."""
-    return predict.forecast_board(_warehouse_with_models(spark, data_dir), race_id, model)
+    family = None if model is None else families.family_of(model)
+    return predict.forecast_board(_warehouse_with_models(spark, data_dir), race_id, family)
 
 
 @empty_without_training(TABLES["predictions"][0])

@@ -14,14 +14,17 @@ A stopped write leaves a folder that readers ignore. A table has one writer at a
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from startgate import schemas
 from startgate.sources import files
 
-_VERSION = "version"
+# A lookup that touches more files than this reads the whole table rather than name them all.
+MAX_NAMED_FILES = 10_000
+
+_VERSION, _FILE_NAME = "version", "_metadata.file_name"
 
 
 class Versions:
@@ -84,20 +87,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't change the DataFrame returned."""
-        live = self._live_versions()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._scan("rows", self.schema, live)
-        if live[1:]:
-            replaced = self._scan("keys", schemas.pick(self.schema, *self.key), live[1:])
-            replaced = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("replaced_in"))
-            same_key = [rows[name] == replaced[name] for name in self.key]
-            rows = rows.join(replaced, [*same_key, rows[_VERSION] < replaced.replaced_in], "left_anti")
-        return rows.drop(_VERSION)
+        return self._current(self._live_versions(), in_files=F.lit(True))
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns."""
-        return self.read().join(keys, keys.columns, "left_semi").select(*self.schema.names)
+        """The rows that agree with a row of ``keys`` in all of its columns.
+
+        A scan of just those columns finds the files that hold a match, and only they are read whole.
+        """
+        live, in_files = self._live_versions(), F.lit(True)
+        if live:
+            located = self._scan("rows", self.schema, live).select(*keys.columns, _FILE_NAME)
+            holders = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+            names = [row.file_name for row in holders.take(MAX_NAMED_FILES + 1)]
+            if len(names) <= MAX_NAMED_FILES:
+                in_files = F.col(_FILE_NAME).isin(names)
+        return self._current(live, in_files).join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -138,6 +142,18 @@ class Table:
         base = max(set(committed) - upserts, default=0)
         return [version for version in committed if version >= base]
 
+    def _current(self, live: Sequence[int], in_files: Column) -> DataFrame:
+        """The rows of the live versions whose key no later version replaced."""
+        if not live:
+            return self.spark.range(1).limit(0).select().to(self.schema)
+        rows = self._scan("rows", self.schema, live).where(in_files)
+        if live[1:]:
+            replaced = self._scan("keys", schemas.pick(self.schema, *self.key), live[1:])
+            replaced = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("replaced_in"))
+            same_key = [rows[name] == replaced[name] for name in self.key]
+            rows = rows.join(replaced, [*same_key, rows[_VERSION] < replaced.replaced_in], "left_anti")
+        return rows.drop(_VERSION)
+
     def _write_rows(self, rows: DataFrame, version: int) -> DataFrame:
         rows.to(self.schema).write.parquet(self._versions.folder("rows", version))
         return self._scan("rows", self.schema, [version]).drop(_VERSION)

@@ -19,7 +19,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     current = warehouse["current_pages"]
 
     def handle(batch: DataFrame) -> None:
-        fetches = batch.select(*current.schema.names)
+        fetches = materialize(batch.select(*current.schema.names))
         contenders = fetches.unionByName(current.lookup(fetches.select("url").distinct()))
         winners = materialize(crawl.current_fetches(contenders).join(fetches, "page_id", "left_semi"))
         warehouse["raw"].upsert(

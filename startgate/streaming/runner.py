@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from startgate.sources import files
-from startgate.sources.scratch import scratch_folder, scratch_scope
+from startgate.sources.scratch import scratch_scope
 from startgate.sources.warehouse import Warehouse
 
 
@@ -29,14 +29,10 @@ def each_batch(
     arrivals: DataFrame, warehouse: Warehouse, job_name: str, handle: Callable[[DataFrame], None]
 ) -> DataStreamWriter:
     """A writer that hands each micro-batch to ``handle``, and keeps its progress in the warehouse."""
-    spark = warehouse.spark
 
     def handle_batch(batch: DataFrame, _batch_id: int) -> None:
         with scratch_scope():
-            # A micro-batch has no statistics and prunes no columns. Its stored copy does both.
-            copy = f"{scratch_folder(spark)}/rows"
-            batch.write.parquet(copy)
-            handle(spark.read.schema(batch.schema).parquet(copy))
+            handle(batch)
 
     progress = f"{warehouse.location('streams')}/{job_name}"
     return arrivals.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress)
