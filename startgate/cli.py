@@ -38,7 +38,7 @@ _OPTIONS = {
     "name": {"help": "an athlete's name"},
     "race-id": {"help": "such as Slalom_men_2024-01-14_Wengen"},
     "model": {"type": family_of, "help": ", ".join(FAMILIES)},
-    "since": {"type": date.fromisoformat, "help": "judge on all races from this day, not on the holdout"},
+    "since": {"type": date.fromisoformat, "help": "evaluate on all races from this day, not on the holdout"},
 }
 _JOBS: dict[str, tuple[Job, Sequence[str]]] = {}
 
@@ -97,7 +97,7 @@ def _refresh(warehouse, args):
 def _stream(warehouse, args):
     """Take in the race files that have landed since the last run."""
     arrivals = read_stream(warehouse.spark, args.landing, schemas.RAW)
-    drain(result_streams.clean_files(arrivals, warehouse, args.also))
+    drain(result_streams.clean_arrivals(arrivals, warehouse, args.also))
 
 
 @_job("compact")

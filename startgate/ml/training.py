@@ -16,11 +16,13 @@ from startgate.ml.encoding import ENCODED, Encoding, Inputs, polynomial_stage
 from startgate.ml.families import PODIUM, Settings, Target
 from startgate.sources.scratch import shared_folder
 
-# The fewest rows that make a task worth scheduling. A pass of a forest serves 500 trees at once,
-# whereas the other families make hundreds of light passes.
-MIN_TASK_ROWS = {families.FOREST: 2_000, families.BOOSTING: 10_000, families.LASSO: 10_000}
-# The most rows whose bootstrap counts and node ids for 500 trees one task can keep in memory.
-MAX_TASK_ROWS = 100_000
+# The fewest rows that make a task worth scheduling, and the most that it can keep in memory. A
+# forest works on 500 trees at once, whereas the other families make hundreds of light passes.
+TASK_ROWS = {
+    families.FOREST: (2_000, 100_000),
+    families.BOOSTING: (10_000, 2_000_000),
+    families.LASSO: (10_000, 500_000),
+}
 
 
 class TrainingSet:
@@ -48,9 +50,8 @@ class TrainingSet:
         self.rows.unpersist()
 
     def _tasks(self, family: str, fits_at_once: int = 1) -> int:
-        n_rows = self.encoding.n_rows
-        worthwhile = min(math.ceil(self._cores / fits_at_once), n_rows // MIN_TASK_ROWS[family])
-        return max(worthwhile, math.ceil(n_rows / MAX_TASK_ROWS))
+        n_rows, (fewest, most) = self.encoding.n_rows, TASK_ROWS[family]
+        return max(min(math.ceil(self._cores / fits_at_once), n_rows // fewest), math.ceil(n_rows / most))
 
     def fit(self, name: str, settings: Settings | None = None, fits_at_once: int = 1, **params) -> PipelineModel:
         """Fit one family, on its share of the cores. ``params`` are passed to its Spark ML learner."""

@@ -1,6 +1,6 @@
 """From raw text rows to typed results, and from there to one result per race and athlete."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startgate import schemas
@@ -18,9 +18,9 @@ def as_raw(rows: DataFrame) -> DataFrame:
 
 
 def type_rows(raw: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
-    """The clean columns of each raw row, without judging or dropping any."""
+    """The clean columns of each raw row but those of training runs. Nothing is validated, and repeats stay."""
     kind, place = F.col("details_competition_type"), F.col("competition_location")
-    parsed = raw.withColumns({
+    parsed = raw.where(~race.is_training(F.col("competition_type"))).withColumns({
         "date": parsing.parse_race_date(F.col("date")),
         "location": parsing.venue(place),
         "gender": race.gender(kind),
@@ -46,20 +46,9 @@ def type_rows(raw: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
     }).select(*schemas.CLEAN.names)
 
 
-def competition_rows(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    """The raw rows that count: those of accepted files, without training runs. Repeats stay."""
-    rejected = validation.rejected_files(raw) if rejected is None else rejected
-    return validation.accepted_rows(raw.where(~race.is_training(F.col("competition_type"))), rejected)
-
-
-def clean_rows(
-    raw: DataFrame, rejected: DataFrame | None = None, ignore_nation_case: bool = False
-) -> DataFrame:
-    """One typed row per distinct raw row of the accepted files, training runs left out.
-
-    Pass ``rejected`` where the files have been judged already.
-    """
-    return distinct_rows(type_rows(competition_rows(raw, rejected), ignore_nation_case))
+def clean_rows(accepted: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
+    """The rows of the clean table: one per distinct row of accepted files, training runs left out."""
+    return distinct_rows(type_rows(accepted, ignore_nation_case))
 
 
 def deduplicate(clean: DataFrame) -> DataFrame:
@@ -77,7 +66,7 @@ def results_of(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
 
     Repeated raw rows fall away with the other copies of a result, in the same single shuffle.
     """
-    return with_season(deduplicate(type_rows(competition_rows(raw, rejected))))
+    return with_season(deduplicate(type_rows(validation.accepted_rows(raw, rejected))))
 
 
 def conflicts(clean: DataFrame) -> DataFrame:
@@ -102,7 +91,7 @@ def conflicts(clean: DataFrame) -> DataFrame:
 
 def nation_flags_any_case(results: DataFrame) -> DataFrame:
     """Nation flags that ignore letter case, and whether exact matching misses the nation."""
-    flags: dict[str, Column] = race.nation_flags(F.col("country"), ignore_case=True)
+    flags = race.nation_flags(F.col("country"), ignore_case=True)
     missed = F.greatest(*flags.values()) > F.greatest(*schemas.NATIONS)
     return results.withColumns({**flags, "missed_by_exact": missed}).select(
         *schemas.RESULT_KEY, "country", *schemas.NATIONS, "missed_by_exact"

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from startgate.operators.windows import OrderedGroups, falling, top_rows
+from startgate.sources.scratch import materialize
 
 # How many races, or team days, each mean covers.
 FORM_SIZES = (10, 5)
@@ -25,6 +26,8 @@ TEAM = ("country", "discipline")
 # All that form needs to know of a result.
 HISTORY_COLUMNS = ("race_id", "name", "date", "country", "discipline", "wcp")
 
+_TEAM_DAY = [*TEAM, "date"]
+
 
 def _with_running(
     rows: DataFrame, basis: DataFrame, prefix: str, keys: Sequence[str], order: Sequence[str], sizes: Sequence[int]
@@ -106,30 +109,36 @@ def with_athlete_form_before(
     return formed.where(~F.col("_is_result")).drop("_is_result", "_points")
 
 
-def with_team_form_before(
-    starts: DataFrame, results: DataFrame, sizes: Sequence[int] = FORM_SIZES
-) -> DataFrame:
-    """Add to each start its team's form over earlier days, each worth its results' mean points.
+def _team_days(starts: DataFrame, results: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each team's form on every day on which it starts or has results.
 
     The window sees one row per team and day, so the calendar bounds it however large a team is.
     """
-    team_day = [*TEAM, "date"]
     days = (
-        results.select(*team_day, "wcp")
-        .unionByName(starts.select(*team_day), allowMissingColumns=True)
+        results.select(*_TEAM_DAY, "wcp")
+        .unionByName(starts.select(*_TEAM_DAY), allowMissingColumns=True)
         .where(F.col("country").isNotNull())
-        .groupBy(*team_day)
+        .groupBy(*_TEAM_DAY)
         .agg(F.avg("wcp").alias("day_wcp"))
     )
     form = _earlier_form("day_wcp", "team_wcp", Window.partitionBy(*TEAM).orderBy("date"), sizes)
-    joined = starts.join(days.withColumns(form), team_day, "left")
-    return joined.select(*starts.columns, *form).fillna(0.0, list(form))
+    return materialize(days.withColumns(form).drop("day_wcp"))
+
+
+def _with_team_days(starts: DataFrame, team_days: DataFrame) -> DataFrame:
+    form = team_days.drop(*_TEAM_DAY).columns
+    return starts.join(team_days, _TEAM_DAY, "left").select(*starts.columns, *form).fillna(0.0, form)
+
+
+def with_team_form_before(starts: DataFrame, results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:
+    """Add to each start its team's form over earlier days, each worth its results' mean points."""
+    return _with_team_days(starts, _team_days(starts, results, sizes))
 
 
 def with_form_before(starts: DataFrame, results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:
     """Add athlete and team form as they were known on the morning of each start."""
-    with_team = with_team_form_before(starts, results, sizes)
-    return with_athlete_form_before(with_team, results, sizes).drop("n_earlier")
+    with_athlete = with_athlete_form_before(starts, results, sizes).drop("n_earlier")
+    return _with_team_days(with_athlete, _team_days(starts, results, sizes))
 
 
 def current_form(results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:

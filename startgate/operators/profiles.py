@@ -20,26 +20,17 @@ SKETCH_BITS = 14
 
 def dataset_summary(raw: DataFrame) -> DataFrame:
     """One row that accounts for every raw row, with exact counts of what the results cover."""
-    lines = raw.groupBy(*schemas.LINE_KEY).agg(
-        F.count("*").alias("copies"),
-        F.min(validation.row_fault()).alias("fault"),
-        F.bool_or(race.is_training(F.col("competition_type"))).alias("training"),
-    )
-    files = materialize(lines.groupBy("source_id").agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("lines"),
-        F.count_if("training").alias("training"),
-        F.min("fault").isNotNull().alias("rejected"),
-    ))
-    rejected = F.col("rejected")
-    results = materialize(cleaning.results_of(raw, files.where(rejected)).select("race_id", "name", "date", "season"))
+    rejected = validation.rejected_files(raw)
+    results = materialize(cleaning.results_of(raw, rejected).select("race_id", "name", "date", "season"))
+    training = race.is_training(F.col("competition_type")).alias("training")
+    lines = raw.groupBy(*schemas.LINE_KEY, training).count().join(rejected, "source_id", "left")
 
     one_row_parts = union_by_name(
-        files.agg(
-            F.sum("copies").alias("n_raw_rows"),
-            F.sum(F.col("copies") - F.col("lines")).alias("n_repeated"),
-            F.sum(F.when(rejected, F.col("lines"))).alias("n_quarantined"),
-            F.sum(F.when(~rejected, F.col("training"))).alias("n_training"),
+        lines.agg(
+            F.sum("count").alias("n_raw_rows"),
+            F.sum(F.col("count") - 1).alias("n_repeated"),
+            F.count("reason").alias("n_quarantined"),
+            F.count_if(F.col("reason").isNull() & F.col("training")).alias("n_training"),
         ),
         results.groupBy("race_id", "date", "season").count().agg(
             F.sum("count").alias("n_results"),

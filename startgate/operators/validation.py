@@ -1,6 +1,6 @@
-"""Judging race files. A file is all rows with one ``source_id``, and stands or falls as a whole.
+"""Validating race files. A file is all rows with one ``source_id``, and stands or falls as a whole.
 
-Files are judged by aggregation and the verdicts joined back, never by a window over the file:
+Files are validated by aggregation and the verdicts joined back, never by a window over the file:
 partial aggregation shrinks a huge file before the shuffle, and a skewed join can be split.
 """
 
@@ -18,55 +18,61 @@ ACCEPTED = "accepted"
 # Why a file is rejected. Where several reasons apply, the first is given.
 REASONS = ("missing_name", "unsupported_kind", "malformed_value")
 
+_RACE_DESCRIPTION = ("competition_location", "competition_type", "details_competition_type", "date", "start_time_1")
 
-def row_fault(kinds: Sequence[str] = race.RACE_KINDS) -> Column:
-    """The index in ``REASONS`` of what is wrong with a raw row; null for a sound one.
 
-    Formats aren't checked in training rows, as these are never typed.
-    """
+def _numbers_readable() -> Column:
     rank = F.col("rank")
-    well_formed = (
+    return (
         parsing.is_number(F.col("bib"))
         & parsing.is_number(F.col("birthyear"))
         & (rank.isNull() | (rank == "") | parsing.is_number(rank))
-        & parsing.start_hour(F.col("start_time_1")).isNotNull()
-        & parsing.parse_race_date(F.col("date")).isNotNull()
-        & parsing.is_place(F.col("competition_location"))
     )
-    supported = F.col("details_competition_type").isin(*kinds)
-    usable = race.is_training(F.col("competition_type")) | well_formed
+
+
+def _race_readable() -> Column:
     return (
-        F.when(F.col("name").isNull(), REASONS.index("missing_name"))
-        .when(~supported.eqNullSafe(True), REASONS.index("unsupported_kind"))
-        .when(~usable.eqNullSafe(True), REASONS.index("malformed_value"))
+        parsing.start_hour(F.col("start_time_1")).isNotNull()
+        & parsing.parse_race_date(F.col("date")).isNotNull()
+        & parsing.is_place(F.col("competition_location"))
     )
 
 
-def _reason(fault: Column) -> Column:
-    return F.get(F.lit(list(REASONS)), fault)
-
-
-def file_verdicts(raw: DataFrame, kinds: Sequence[str] = race.RACE_KINDS) -> DataFrame:
-    """Every file with its ``verdict`` and its number of distinct rows."""
-    lines = raw.groupBy(*schemas.LINE_KEY).agg(F.min(row_fault(kinds)).alias("fault"))
-    return lines.groupBy("source_id").agg(
-        F.coalesce(_reason(F.min("fault")), F.lit(ACCEPTED)).alias("verdict"),
-        F.count("*").alias("n_rows"),
-    )
+def _holds(condition: Column) -> Column:
+    return condition.eqNullSafe(True)
 
 
 def rejected_files(raw: DataFrame, kinds: Sequence[str] = race.RACE_KINDS) -> DataFrame:
     """The ``source_id`` and ``reason`` of every file with a faulty row.
 
-    The list is materialized, so Spark knows its true size when it chooses how to join it.
+    Formats aren't checked in training rows, as these are never typed. The list is materialized, so
+    Spark knows its true size when it chooses how to join it.
     """
-    faults = raw.select("source_id", row_fault(kinds).alias("fault")).where(F.col("fault").isNotNull())
-    return materialize(faults.groupBy("source_id").agg(_reason(F.min("fault")).alias("reason")))
+    # A file repeats its race's description in every row, so each description is checked only once.
+    descriptions = raw.groupBy("source_id", *_RACE_DESCRIPTION).agg(
+        F.bool_or(F.col("name").isNull()).alias("lacks_name"),
+        F.bool_and(_holds(_numbers_readable())).alias("numbers_readable"),
+    )
+    usable = race.is_training(F.col("competition_type")) | (F.col("numbers_readable") & _race_readable())
+    fault = (
+        F.when(F.col("lacks_name"), REASONS.index("missing_name"))
+        .when(~_holds(F.col("details_competition_type").isin(*kinds)), REASONS.index("unsupported_kind"))
+        .when(~_holds(usable), REASONS.index("malformed_value"))
+    )
+    files = descriptions.groupBy("source_id").agg(F.get(F.lit(list(REASONS)), F.min(fault)).alias("reason"))
+    return materialize(files.where(F.col("reason").isNotNull()))
+
+
+def file_verdicts(raw: DataFrame, kinds: Sequence[str] = race.RACE_KINDS) -> DataFrame:
+    """Every file with its ``verdict`` and its number of distinct rows."""
+    sizes = raw.groupBy("source_id").agg(F.count_distinct("row_pos").alias("n_rows"))
+    validated = sizes.join(rejected_files(raw, kinds), "source_id", "left")
+    return validated.select("source_id", F.coalesce("reason", F.lit(ACCEPTED)).alias("verdict"), "n_rows")
 
 
-def accepted_rows(raw: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The raw rows of all files but the rejected ones."""
-    return raw.join(rejected, "source_id", "left_anti")
+def accepted_rows(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """The raw rows of the accepted files. Pass ``rejected`` where the files have been validated already."""
+    return raw.join(rejected_files(raw) if rejected is None else rejected, "source_id", "left_anti")
 
 
 def quarantined_rows(raw: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def merge_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Take in every delivered file, corrections included, and return the feature table's changes."""
     files = materialize(deliveries.latest_versions(delivery))
     file_ids = materialize(deliveries.file_ids(files))
-    clean.clean_again(files, file_ids, warehouse["clean"], warehouse["quarantine"])
+    clean.clean_files(files, file_ids, warehouse["clean"], warehouse["quarantine"])
     changes = update_features(file_ids, warehouse)
     clean.mark_done(file_ids, warehouse)
     return changes

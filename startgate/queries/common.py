@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from startgate.operators import cleaning
+from startgate.operators import cleaning, validation
 from startgate.plans import features
 from startgate.sources.inputs import read_input
 from startgate.sources.scratch import materialize
@@ -16,7 +16,7 @@ def raw_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean rows, repeats included: enough wherever results are deduplicated next."""
-    return cleaning.type_rows(cleaning.competition_rows(raw_results(spark, data_dir)))
+    return cleaning.type_rows(validation.accepted_rows(raw_results(spark, data_dir)))
 
 
 def results(spark: SparkSession, data_dir: str) -> DataFrame:

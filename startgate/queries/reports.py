@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from startgate.operators import baselines, cleaning, form, profiles, ranking, selection, splits, standings
 from startgate.operators.sets import distinct_rows
 from startgate.operators.windows import Order, falling
+from startgate.plans.export import export_sorted
 from startgate.queries import common
 from startgate.schemas import LINE_KEY, RESULT_KEY
-from startgate.sources.export import export_sorted
 from startgate.sources.scratch import scratch_folder
 
 NEWEST_RACE_FIRST = (falling("date"), "race_id", "total_rank", "name")

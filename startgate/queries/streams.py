@@ -19,7 +19,7 @@ def _arrivals(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def _after_cleaning(spark: SparkSession, data_dir: str, *also: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    drain(results.clean_files(_arrivals(spark, data_dir, "raw_results"), warehouse, also))
+    drain(results.clean_arrivals(_arrivals(spark, data_dir, "raw_results"), warehouse, also))
     return warehouse
 
 

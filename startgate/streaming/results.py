@@ -12,7 +12,7 @@ from startgate.concurrency import run_together
 from startgate.operators import cleaning, deliveries, form, standings
 from startgate.operators.sets import distinct_rows
 from startgate.plans import features
-from startgate.plans.clean import clean_again
+from startgate.plans.clean import clean_files
 from startgate.sources.scratch import materialize
 from startgate.sources.store import Table
 from startgate.sources.warehouse import Warehouse
@@ -33,11 +33,11 @@ class Arrival:
 
 
 def take_in(batch: DataFrame, raw: Table, clean: Table, quarantine: Table) -> Arrival:
-    """Join arriving rows to the rest of their files, and judge these files afresh."""
+    """Join arriving rows to the rest of their files, and validate these files afresh."""
     file_ids = materialize(deliveries.file_ids(batch))
     whole = distinct_rows(batch.unionByName(raw.lookup(file_ids).select(*batch.columns)))
     rows = raw.upsert(whole, file_ids)
-    clean_again(rows, file_ids, clean, quarantine)
+    clean_files(rows, file_ids, clean, quarantine)
     return Arrival(file_ids, rows)
 
 
@@ -73,7 +73,7 @@ UPDATES: dict[str, Callable[[Arrival, Warehouse], None]] = {
 }
 
 
-def clean_files(arrivals: DataFrame, warehouse: Warehouse, also: Sequence[str] = ()) -> DataStreamWriter:
+def clean_arrivals(arrivals: DataFrame, warehouse: Warehouse, also: Sequence[str] = ()) -> DataStreamWriter:
     """Keep ``raw``, ``clean`` and ``quarantine`` current, and ``also`` tables named in ``UPDATES``.
 
     A file's rows may arrive apart: one faulty row takes all of them out of the clean table. Choose
@@ -86,4 +86,4 @@ def clean_files(arrivals: DataFrame, warehouse: Warehouse, also: Sequence[str] =
         arrival = take_in(batch, warehouse["raw"], warehouse["clean"], warehouse["quarantine"])
         run_together(warehouse.spark, [partial(UPDATES[name], arrival, warehouse) for name in also])
 
-    return each_batch(arrivals.select(*schemas.RAW.names), warehouse, "clean_files", handle)
+    return each_batch(arrivals.select(*schemas.RAW.names), warehouse, "clean_arrivals", handle)

@@ -139,7 +139,8 @@ def event_html(races: dict[str, str], *dates: str) -> str:
 
 def page(page_id: int, url: str, html: str | None, kind: str = "race", season: int = 2025, hour: float = 0) -> dict:
     return {
-        "page_id": page_id, "url": url, "page_kind": kind, "season_code": season, "html": html, "fetched_at": later(hour),
+        "page_id": page_id, "url": url, "page_kind": kind, "season_code": season,
+        "html": html, "fetched_at": later(hour),
     }
 
 

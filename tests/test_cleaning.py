@@ -66,7 +66,8 @@ REJECTED = [
 @pytest.fixture(scope="module")
 def typed(spark):
     raw = frame(spark, [raw_row(source_id=str(case), **change) for case, (change, _) in enumerate(TYPED)])
-    return {int(row["source_id"]): row for row in records(cleaning.with_season(cleaning.clean_rows(raw)))}
+    clean = cleaning.with_season(cleaning.clean_rows(validation.accepted_rows(raw)))
+    return {int(row["source_id"]): row for row in records(clean)}
 
 
 @pytest.fixture(scope="module")
@@ -91,10 +92,11 @@ def test_one_row_decides_for_its_whole_file(verdicts, case):
 
 
 def test_every_row_is_clean_quarantined_or_training(spark):
-    rows = race_file("good", "AB") + race_file("bad", ["C", None]) + race_file("trial", "D", competition_type="Training")
-    raw = frame(spark, rows * 2)
+    training = race_file("trial", "D", competition_type="Training")
+    raw = frame(spark, (race_file("good", "AB") + race_file("bad", ["C", None]) + training) * 2)
     rejected = validation.rejected_files(raw)
-    assert tuples(cleaning.clean_rows(raw, rejected), *schemas.LINE_KEY) == [("good", 1), ("good", 2)]
+    clean = cleaning.clean_rows(validation.accepted_rows(raw, rejected))
+    assert tuples(clean, *schemas.LINE_KEY) == [("good", 1), ("good", 2)]
     quarantined = tuples(validation.quarantined_rows(raw, rejected), "row_pos", "name", "reason")
     assert quarantined == [(1, "C", "missing_name"), (2, None, "missing_name")]
 

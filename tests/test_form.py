@@ -24,26 +24,31 @@ def results(spark, *starts):
     return materialize(cleaning.results_of(frame(spark, rows)))
 
 
+def short_form(rows) -> list[tuple]:
+    columns = ("wcp_last_5", "wcp_last_1", "team_wcp_last_5", "team_wcp_last_1")
+    return [row[2:] for row in tuples(rows, "name", "race_id", *columns)]
+
+
 def test_running_form_includes_the_race_and_runs_through_teams_by_name(spark):
-    rows = results(spark, ("A", "AUT", 1, 1), ("A", "AUT", 8, 3), ("B", "AUT", 1, 2), ("B", "AUT", 8, 40), ("C", None, 1, 4))
-    formed = tuples(form.with_running_form(rows), "name", "date", "wcp_last_5", "wcp_last_1", "team_wcp_last_5", "team_wcp_last_1")
-    assert [row[2:] for row in formed] == [
+    team = [("A", "AUT", 1, 1), ("A", "AUT", 8, 3), ("B", "AUT", 1, 2), ("B", "AUT", 8, 40)]
+    assert short_form(form.with_running_form(results(spark, *team, ("C", None, 1, 4)))) == [
         (100, 0, 100, 0), (80, 100, 80, 100), (80, 0, 80, 60), (40, 80, 60, 80), (50, 0, None, 0),
     ]
 
 
 def test_frames_hold_ten_and_five_races(spark):
     rows = results(spark, *(("A", "AUT", day, day) for day in range(1, 13)))
-    assert tuples(form.with_athlete_form(rows), "date", "wcp_last_10", "wcp_last_5", "wcp_last_1")[-1][1:] == (36.4, 26.6, 24)
+    last = form.with_athlete_form(rows).where("total_rank = 12")
+    assert tuples(last, "wcp_last_10", "wcp_last_5", "wcp_last_1") == [(36.4, 26.6, 24)]
     assert tuples(form.current_form(rows), "starts", "last_wcp", "form_10", "form_5") == [(12, 22, 36.4, 26.6)]
 
 
 def test_form_before_the_race_never_sees_the_same_day(spark):
-    rows = results(
-        spark, ("A", "AUT", 1, 1, "X"), ("A", "AUT", 1, 3, "Y"), ("A", "AUT", 2, 4), ("B", "AUT", 3, 1), ("C", None, 3, 2)
-    )
-    formed = tuples(form.with_form_before(rows, rows), "name", "race_id", "wcp_last_5", "wcp_last_1", "team_wcp_last_5", "team_wcp_last_1")
-    assert [row[2:] for row in formed] == [(0, 0, 0, 0), (0, 0, 0, 0), (80, 60, 80, 80), (0, 0, 65, 50), (0, 0, 0, 0)]
+    team = [("A", "AUT", 1, 1, "X"), ("A", "AUT", 1, 3, "Y"), ("A", "AUT", 2, 4), ("B", "AUT", 3, 1)]
+    rows = results(spark, *team, ("C", None, 3, 2))
+    assert short_form(form.with_form_before(rows, rows)) == [
+        (0, 0, 0, 0), (0, 0, 0, 0), (80, 60, 80, 80), (0, 0, 65, 50), (0, 0, 0, 0),
+    ]
 
 
 @pytest.mark.parametrize("name", ["build_feature_table", "athlete_form_before_race"])
@@ -62,11 +67,13 @@ def test_one_athlete_with_a_third_of_all_rows_and_many_races_a_day(spark, tmp_pa
 
 
 def test_start_list_inputs_match_a_search_through_history(spark, small_data):
-    history = sql_result("deduplicate_results", small_data).sort_by([("date", "descending"), ("race_id", "descending")])
+    newest_first = [("date", "descending"), ("race_id", "descending")]
+    history = sql_result("deduplicate_results", small_data).sort_by(newest_first).to_pylist()
     lists = arrow(pq.read_table(f"{small_data}/start_lists.parquet").to_pylist())
-    starters, history = sql_result("deduplicate_results", small_data, raw_results=lists).to_pylist(), history.to_pylist()
+    starters = sql_result("deduplicate_results", small_data, raw_results=lists).to_pylist()
     for starter in starters:
-        earlier = [row for row in history if row["date"] < starter["date"] and row["discipline"] == starter["discipline"]]
+        alike = [row for row in history if row["discipline"] == starter["discipline"]]
+        earlier = [row for row in alike if row["date"] < starter["date"]]
         team_days = {}
         for row in earlier:
             if row["country"] is not None and row["country"] == starter["country"]:

@@ -84,6 +84,13 @@ def test_classifiers_learn_and_survive_saving(stocked, models, holdout, name):
     assert_same_rows(training.score(reloaded, holdout).select(*scored.columns), scored)
 
 
+@pytest.mark.parametrize("label", [0, 1])
+def test_rows_with_a_single_label_still_give_probabilities(train_rows, holdout, label):
+    with training.TrainingSet(train_rows.where(F.col("podium") == label), inputs=FEW_INPUTS) as training_set:
+        scored = training.score_all(training_set.fit_all(SMALL | {"lasso": None}), holdout)
+    assert (abs(scored.select(*families.FAMILIES).toPandas() - label) < 0.2).all(axis=None)
+
+
 def test_regressors_learn(train_rows, holdout):
     with training.TrainingSet(train_rows, POINTS) as training_set:
         scored = training.score_all(training_set.fit_all(SMALL | {"lasso": None}), holdout)
@@ -150,7 +157,8 @@ def test_the_penalty_path_is_near_the_optimum(train_rows):
 
 def test_the_boosting_curve_reports_log_loss(models, train_rows, holdout):
     curve = tuples(studies.boosting_curve(train_rows, holdout, (1, 5, 8)), "split", "n_trees", "n_rows", "log_loss")
-    assert [row[:3] for row in curve] == [(s, n, size) for s, size in (("holdout", 200), ("train", 1800)) for n in (1, 5, 8)]
+    sizes = {"holdout": 200, "train": 1800}
+    assert [row[:3] for row in curve] == [(split, n, sizes[split]) for split in sizes for n in (1, 5, 8)]
     assert curve[3][3] > curve[4][3] > curve[5][3]
     scored = records(training.score(models["gb"], holdout))
     losses = [-math.log(row["probability"] if row["podium"] else 1 - row["probability"]) for row in scored]
@@ -173,7 +181,8 @@ def test_the_dashboard_views(stocked, models):
     assert report["f1"] == float(f"{report['hits'] / 135:.4f}")
 
     race_id = "Downhill_men_2025-04-10_Wengen"
-    board = tuples(predict.forecast_board(stocked, race_id, "gb"), "predicted_rank", "probability", "n_starters", "actual_podium")
+    shown = ("predicted_rank", "probability", "n_starters", "actual_podium")
+    board = tuples(predict.forecast_board(stocked, race_id, "gb"), *shown)
     podium = [row["name"] for row in builders.seasons_of_races(100)[-20:-17]]
     assert [(row[0], *row[2:]) for row in board] == [(rank, 20, podium) for rank in (1, 2, 3)]
     assert board[0][1] >= board[1][1] >= board[2][1]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from startgate import schemas
 from startgate.operators.windows import falling
+from startgate.plans.export import export_sorted
 from startgate.sources import files, scratch
-from startgate.sources.export import export_sorted
 from startgate.sources.inputs import read_folder, read_table
 from startgate.sources.warehouse import Warehouse
 from tests.builders import arrow, frame, race_file, tuples

@@ -7,8 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from startgate import schemas
-from startgate.plans import upcoming
 from startgate.operators import cleaning
+from startgate.plans import upcoming
 from startgate.sources.scratch import materialize
 from startgate.streaming import forecasts, lateness, raw_store, results
 from startgate.streaming.runner import drain, read_stream
@@ -42,7 +42,7 @@ def test_tables_follow_late_split_repeated_and_spoiled_files(spark, warehouse, t
     landing = Landing(spark, tmp_path)
 
     def run() -> None:
-        drain(results.clean_files(landing.stream, warehouse, list(results.UPDATES)))
+        drain(results.clean_arrivals(landing.stream, warehouse, list(results.UPDATES)))
 
     landing.arrive(on_time[:-5] + spoiled[:2])
     run()
