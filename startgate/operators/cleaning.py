@@ -9,6 +9,10 @@ from startgate.operators import validation
 from startgate.operators.sets import distinct_rows
 from startgate.operators.windows import top_rows
 
+# Whether ``AUT`` sets the flag ``aut``. As a session setting, it holds alike for every job that
+# writes clean rows and for the start lists that are scored against them.
+IGNORE_NATION_CASE_SETTING = "spark.startgate.nationFlags.ignoreCase"
+
 
 def as_raw(rows: DataFrame) -> DataFrame:
     """Add the raw columns that ``rows`` lack as nulls, such as the rank of a start list."""
@@ -17,7 +21,7 @@ def as_raw(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: missing for name in schemas.TEXT_COLUMNS if name not in present})
 
 
-def type_rows(raw: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
+def type_rows(raw: DataFrame) -> DataFrame:
     """The clean columns of each raw row but those of training runs. Nothing is validated, and repeats stay."""
     kind, place = F.col("details_competition_type"), F.col("competition_location")
     parsed = raw.where(~race.is_training(F.col("competition_type"))).withColumns({
@@ -31,6 +35,7 @@ def type_rows(raw: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
     })
     date, country, rank = F.col("date"), F.col("country"), F.col("total_rank")
     setters = F.col("course_setter_1_nation"), F.col("course_setter_2_nation")
+    ignore_case = raw.sparkSession.conf.get(IGNORE_NATION_CASE_SETTING, "false").lower() == "true"
     return parsed.withColumns({
         "race_id": race.race_id(F.col("discipline"), F.col("gender"), date, F.col("location")),
         "wcp": race.cup_points(rank),
@@ -42,13 +47,13 @@ def type_rows(raw: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
         **race.start_flags(F.col("start_hour")),
         **race.season_phase(F.month(date)),
         **race.bib_bands(F.col("bib_number")),
-        **race.nation_flags(country, ignore_case=ignore_nation_case),
+        **race.nation_flags(country, ignore_case=ignore_case),
     }).select(*schemas.CLEAN.names)
 
 
-def clean_rows(accepted: DataFrame, ignore_nation_case: bool = False) -> DataFrame:
+def clean_rows(accepted: DataFrame) -> DataFrame:
     """The rows of the clean table: one per distinct row of accepted files, training runs left out."""
-    return distinct_rows(type_rows(accepted, ignore_nation_case))
+    return distinct_rows(type_rows(accepted))
 
 
 def deduplicate(clean: DataFrame) -> DataFrame:

@@ -107,8 +107,9 @@ def test_each_athlete_keeps_the_copy_from_the_first_file(spark):
     assert kept == [("A", "B", 1), ("B", "B", 2), ("C", "b", 1)]
 
 
-def test_nation_flags_can_ignore_case(spark):
-    assert cleaning.clean_rows(frame(spark, [raw_row()]), ignore_nation_case=True).first().sui == 1
+def test_nation_flags_can_ignore_case(spark, configure):
+    configure(cleaning.IGNORE_NATION_CASE_SETTING, True)
+    assert cleaning.clean_rows(frame(spark, [raw_row()])).first().sui == 1
 
 
 def test_dates_do_not_depend_on_the_session_time_zone(spark, configure):
