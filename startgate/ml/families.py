@@ -20,6 +20,11 @@ LOGISTIC_TOLERANCE, FINE_LOGISTIC_TOLERANCE = 5e-4, 1.5e-4
 Settings = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
 
+# The settings of the tree families before any search. An untuned lasso has a penalty of 1.
+UNTUNED = {
+    FOREST: {"n_trees": 500, "max_depth": 5, "min_leaf": 20},
+    BOOSTING: {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1},
+}
 # The values that a full search tries. Ties go to the smallest values, in the order of the settings.
 FOREST_GRID = {"max_depth": (1, 2, 3, 5, 10, 20), "min_leaf": (5, 10, 15, 20, 30, 50)}
 BOOSTING_GRID = {
@@ -67,11 +72,7 @@ def full_grid(name: str, target: Target = PODIUM) -> Grid:
 
 def complete_settings(name: str, target: Target, chosen: Settings | None = None) -> dict[str, float]:
     """A family's untuned settings, overridden by the chosen ones."""
-    untuned = {
-        FOREST: {"n_trees": 500, "max_depth": 5, "min_leaf": 20},
-        BOOSTING: {"n_trees": 100, "max_depth": 3, "learning_rate": 0.1},
-        LASSO: {target.penalty: 1.0},
-    }[family_of(name)]
+    untuned = UNTUNED.get(family_of(name), {target.penalty: 1.0})
     if unknown := set(chosen or {}) - set(untuned):
         raise ValueError(f"Model {name!r} has no setting {', '.join(sorted(unknown))}")
     return untuned | dict(chosen or {})

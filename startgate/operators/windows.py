@@ -19,14 +19,16 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+# There is one slice per shuffle partition, within these bounds. No smaller group is worth dividing.
 MIN_SLICE_ROWS_SETTING = "spark.startgate.window.minSliceRows"
-MIN_SLICE_ROWS = 100_000
+MIN_SLICE_ROWS = 25_000
 MAX_SLICE_ROWS = 10_000_000
 MAX_SLICES = 20_000
-SAMPLES_PER_SLICE = 20
-MIN_SAMPLES = 2_000
 # Groups up to this share of a slice spread evenly enough by their hash.
 SMALL_GROUP_SHARE = 0.25
+# The size of the sample, which therefore does not grow with the table.
+SAMPLES_PER_SLICE = 20
+MIN_SAMPLES = 2_000
 
 _SLICE, _GROUP_HASH, _OFFSET, _BORROWED, _PLACE = "_slice", "_group_hash", "_offset", "_borrowed", "_place"
 
@@ -131,26 +133,31 @@ class OrderedGroups:
         ``among``, only the rows that meet this condition are looked back at and counted.
         """
         among = F.lit(True) if among is None else among
-        names = rows.columns
-        rows, partition, own, offset = self._hashed(rows), self._group, F.lit(True), F.lit(0)
         if self._cuts:
-            partition, own = [*self._group, _SLICE], ~F.col(_BORROWED)
-            slice_no = self._slice_no()
-            is_divided = F.expr(f"{_GROUP_HASH} IN ({', '.join({str(cut.group) for cut in self._cuts})})")
-            divided = self._table.where(is_divided).withColumn(_SLICE, slice_no)
-            rows = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
-            if count:
-                rows, offset = self._with_offsets(rows, divided, among), F.coalesce(_OFFSET, F.lit(0))
-            if reach:
-                rows = rows.unionByName(self._lead_ins(divided.where(among), reach), allowMissingColumns=True)
-            rows = rows.repartitionById(self.slices, _SLICE)
+            placed = self._in_slices(self._hashed(rows), among, reach, with_offsets=bool(count))
+            partition, own, offset = [*self._group, _SLICE], ~F.col(_BORROWED), F.coalesce(_OFFSET, F.lit(0))
+        else:
+            placed = self._hashed(rows)
+            partition, own, offset = self._group, F.lit(True), F.lit(0)
 
         window = Window.partitionBy(*partition).orderBy(*(key.column() for key in self._order))
         added = columns(window) if columns else {}
         if count:
             so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
             added[count] = F.count_if(among & own).over(so_far) + offset
-        return rows.withColumns(added).where(own).select(*dict.fromkeys([*names, *added]))
+        return placed.withColumns(added).where(own).select(*dict.fromkeys([*rows.columns, *added]))
+
+    def _in_slices(self, rows: DataFrame, among: Column, reach: int, with_offsets: bool) -> DataFrame:
+        """One partition per slice, holding its rows and what it needs to know of earlier slices."""
+        slice_no = self._slice_no()
+        divided_groups = ", ".join({str(cut.group) for cut in self._cuts})
+        divided = self._table.where(f"{_GROUP_HASH} IN ({divided_groups})").withColumn(_SLICE, slice_no)
+        rows = rows.withColumns({_SLICE: slice_no, _BORROWED: F.lit(False)})
+        if with_offsets:
+            rows = self._with_offsets(rows, divided, among)
+        if reach:
+            rows = rows.unionByName(self._lead_ins(divided.where(among), reach), allowMissingColumns=True)
+        return rows.repartitionById(self.slices, _SLICE)
 
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_GROUP_HASH, _group_hash(self._keys))
@@ -176,8 +183,8 @@ class OrderedGroups:
             .collect()
         )
         stride = math.ceil(len(sample) / slices)
-        largest_group = max(Counter(row.group for row in sample).values())
-        return sample[stride::stride] if largest_group > SMALL_GROUP_SHARE * stride else []
+        largest_group = max(Counter(row.group for row in sample).values()) * total / len(sample)
+        return sample[stride::stride] if largest_group > max(least_rows, SMALL_GROUP_SHARE * total / slices) else []
 
     def _slice_no(self) -> Column:
         """How many cuts a row has reached, by binary search."""

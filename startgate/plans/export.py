@@ -9,18 +9,21 @@ from startgate.operators.windows import Order, number_rows
 from startgate.sources.scratch import materialize
 from startgate.sources.store import Versions
 
-ROWS_PER_FILE = 500_000
+# By default there is one file per core, within these bounds.
+MIN_FILE_ROWS, MAX_FILE_ROWS = 25_000, 10_000_000
 # Spark numbers its files with five digits; with more, their names would no longer sort.
 MAX_FILES = 100_000
 
 
-def export_sorted(rows: DataFrame, location: str, order: Order, rows_per_file: int = ROWS_PER_FILE) -> str:
+def export_sorted(rows: DataFrame, location: str, order: Order, rows_per_file: int | None = None) -> str:
     """Write rows with a ``position`` from 1, and return the new folder under ``location``.
 
     Read in order of name, its Parquet files follow ``position``. Earlier exports stay as they are.
     """
     stored = materialize(rows)
     total = stored.count()
+    per_core = math.ceil(total / rows.sparkSession.sparkContext.defaultParallelism)
+    rows_per_file = rows_per_file or min(max(per_core, MIN_FILE_ROWS), MAX_FILE_ROWS)
     rows_per_file = max(rows_per_file, math.ceil(total / MAX_FILES))
     file_no = F.floor((F.col("position") - 1) / rows_per_file).cast("int")
     numbered = number_rows(stored, [], order, "position").select("position", *rows.columns)

@@ -1,6 +1,6 @@
 """Queries that fit, tune and apply the podium and points models."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,15 +90,19 @@ def lasso_points_regressor(spark: SparkSession, data_dir: str, target: str = "wc
 
 
 @empty_without_training("c double, i int, j int, weight double, objective double")
-def lasso_penalty_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def lasso_penalty_path(
+    spark: SparkSession, data_dir: str, penalties: Sequence[float] = families.PENALTIES
+) -> DataFrame:
     """The weights of the sparse podium model at every penalty, to show which terms survive."""
-    return studies.penalty_path(train_and_holdout(spark, data_dir)[0])
+    return studies.penalty_path(train_and_holdout(spark, data_dir)[0], penalties)
 
 
 @empty_without_training("split string, n_trees int, n_rows long, log_loss double")
-def boosting_stage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_stage_curve(
+    spark: SparkSession, data_dir: str, sizes: Sequence[int] = families.BOOSTING_GRID["n_trees"]
+) -> DataFrame:
     """Training and holdout loss as boosting adds trees, to see where more stop helping."""
-    return studies.boosting_curve(*train_and_holdout(spark, data_dir))
+    return studies.boosting_curve(*train_and_holdout(spark, data_dir), sizes)
 
 
 def _search(spark: SparkSession, data_dir: str, family: str, grid: Grid) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 from html import escape
+from itertools import groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -144,6 +145,16 @@ def page(page_id: int, url: str, html: str | None, kind: str = "race", season: i
     }
 
 
+def site_of(rows: Sequence[dict]) -> list[dict]:
+    """A calendar with one event that links a page for each race file."""
+    races = {name: race_html(list(file)) for name, file in groupby(rows, key=lambda row: row["source_id"])}
+    return [
+        page(-1, "calendar", calendar_html("event"), "calendar"),
+        page(-2, "event", event_html(dict.fromkeys(races, "Race")), "event"),
+        *(page(page_id, url, html) for page_id, (url, html) in enumerate(races.items())),
+    ]
+
+
 def odd_site() -> list[dict]:
     """A small site with every kind of page that the crawl has to tell apart."""
 

@@ -17,6 +17,8 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "3g",
+            # The tests run thousands of tiny jobs, none long enough to repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -Xmn600m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
         },

@@ -5,18 +5,12 @@ import pytest
 from startgate import cli, schemas
 from startgate.plans import features, run_all
 from tests import builders
-from tests.builders import frame, page, tuples
+from tests.builders import frame, tuples
 
 
 @pytest.fixture(scope="module")
 def site() -> list[dict]:
-    rows = builders.seasons_of_races(20, starters=10)
-    races = {f"race/{number}": builders.race_html(rows[10 * number : 10 * number + 10]) for number in range(20)}
-    return [
-        page(100, "calendar", builders.calendar_html("event"), "calendar"),
-        page(101, "event", builders.event_html(dict.fromkeys(races, "Race")), "event"),
-        *(page(page_id, url, html) for page_id, (url, html) in enumerate(races.items())),
-    ]
+    return builders.site_of(builders.seasons_of_races(20, starters=10))
 
 
 def test_a_run_resumes_at_its_first_unfinished_stage(spark, warehouse, site, monkeypatch):
