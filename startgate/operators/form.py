@@ -135,9 +135,20 @@ def with_team_form_before(starts: DataFrame, results: DataFrame, sizes: Sequence
     return _with_team_days(starts, _team_days(starts, results, sizes))
 
 
-def with_form_before(starts: DataFrame, results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:
-    """Add athlete and team form as they were known on the morning of each start."""
-    with_athlete = with_athlete_form_before(starts, results, sizes).drop("n_earlier")
+def with_form_before(
+    starts: DataFrame, results: DataFrame | None = None, sizes: Sequence[int] = FORM_SIZES
+) -> DataFrame:
+    """Add athlete and team form as they were known on the morning of each start.
+
+    Without ``results`` the starts are their own history. With them, only the starters' careers
+    are shuffled, so a few start lists cost little more than a scan of a long history.
+    """
+    if results is None:
+        results = careers = starts
+    else:
+        athletes = starts.select(*ATHLETE).distinct()
+        careers = materialize(results.select(*HISTORY_COLUMNS).join(athletes, list(ATHLETE), "left_semi"))
+    with_athlete = with_athlete_form_before(starts, careers, sizes).drop("n_earlier")
     return _with_team_days(with_athlete, _team_days(starts, results, sizes))
 
 

@@ -32,15 +32,15 @@ def update_features(file_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def add_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Clean the delivered files with unseen names, rebuild the features, and return the clean rows added."""
-    added = clean.clean_new(materialize(deliveries.latest_versions(delivery)), warehouse)
+    """Store a delivery, clean its files with unseen names and rebuild the features; return the clean rows added."""
+    added = clean.clean_new(ingest.store_delivery(delivery, warehouse), warehouse)
     build_features(warehouse)
     return added
 
 
 def merge_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Take in every delivered file, corrections included, and return the feature table's changes."""
-    files = materialize(deliveries.latest_versions(delivery))
+    """Store and clean every delivered file, corrections included, and return the feature table's changes."""
+    files = ingest.store_delivery(delivery, warehouse)
     file_ids = materialize(deliveries.file_ids(files))
     clean.clean_files(files, file_ids, warehouse["clean"], warehouse["quarantine"])
     changes = update_features(file_ids, warehouse)

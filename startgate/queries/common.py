@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from startgate.operators import cleaning, validation
+from startgate import schemas
+from startgate.operators import cleaning, form, validation
 from startgate.plans import features
 from startgate.sources.inputs import read_input
 from startgate.sources.scratch import materialize
@@ -25,8 +26,13 @@ def results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The results, or some of their columns, materialized for work that reads them repeatedly."""
-    return materialize(results(spark, data_dir).select(*(columns or ["*"])))
+    """Some columns of the results, materialized for work that reads them repeatedly."""
+    return materialize(results(spark, data_dir).select(*columns))
+
+
+def results_for_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The materialized results with what models need: the labels, the inputs and the makings of form."""
+    return stored_results(spark, data_dir, *form.HISTORY_COLUMNS, "podium", "age", "gender", *schemas.FLAGS)
 
 
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from startgate import schemas
 from startgate.ml import encoding
-from startgate.ml.encoding import Encoding, NoTrainingRows
-from startgate.operators import splits
+from startgate.ml.encoding import Encoding, Inputs, NoTrainingRows
+from startgate.operators import form, splits
 from startgate.plans import train
 from startgate.queries import common
+from startgate.sources.scratch import materialize
 
 
 def empty_without_training(schema: str | StructType) -> Callable:
@@ -31,13 +32,14 @@ def empty_without_training(schema: str | StructType) -> Callable:
     return decorate
 
 
-def _model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return encoding.model_rows(common.warehouse_with_features(spark, data_dir)["features"].read())
+def with_model_inputs(results: DataFrame) -> DataFrame:
+    """Results with running form and no null inputs, materialized."""
+    return materialize(encoding.model_rows(form.with_running_form(results)))
 
 
 def train_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The feature rows of the earlier races and of the later ones."""
-    return splits.split_rows(_model_rows(spark, data_dir))
+    return splits.split_rows(with_model_inputs(common.results_for_models(spark, data_dir)))
 
 
 def split_races_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +65,9 @@ def store_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def fit_input_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Centre and spread of each numeric input in training, and how far the holdout has drifted."""
-    training, holdout = train_and_holdout(spark, data_dir)
-    return Encoding.learn(training).drift(holdout)
+    rows = with_model_inputs(common.stored_results(spark, data_dir, *form.HISTORY_COLUMNS, "age"))
+    training, holdout = splits.split_rows(rows)
+    return Encoding.learn(training, Inputs(categorical=(), binary=())).drift(holdout)
 
 
 @empty_without_training(
@@ -74,7 +77,7 @@ def fit_input_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def encode_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoded inputs of every result, with all choices learned from the training rows."""
-    rows = _model_rows(spark, data_dir)
+    rows = with_model_inputs(common.results_for_models(spark, data_dir))
     rows = rows.withColumn("split", splits.split_of(rows))
     learned = Encoding.learn(rows.where(F.col("split") == splits.TRAIN))
     return learned.design_matrix(rows, *schemas.RESULT_KEY, "split", "podium")

@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startgate.ml import families, studies, training, tuning
-from startgate.ml.encoding import model_rows
 from startgate.ml.families import BOOSTING, FOREST, LASSO, POINTS, Grid, Settings, Target
-from startgate.operators import form
+from startgate.operators import cleaning
 from startgate.operators.selection import REPORT_FROM_DATE
 from startgate.plans import predict, run_all, train, upcoming
 from startgate.queries import common
-from startgate.queries.model_inputs import empty_without_training, train_and_holdout
-from startgate.schemas import MODEL_INPUTS, RESULT_KEY
+from startgate.queries.model_inputs import empty_without_training, train_and_holdout, with_model_inputs
+from startgate.schemas import RESULT_KEY
 from startgate.sources.inputs import read_input
-from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import TABLES, Warehouse
 
 # A first look at each family: the middle of its full grid, at a small part of the cost.
@@ -218,7 +216,7 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 )
 def predict_upcoming_podiums(spark: SparkSession, data_dir: str, model: str = BOOSTING) -> DataFrame:
     """The podium chances of the starters of races not yet run, by a model of pre-race form."""
-    results, warehouse = common.stored_results(spark, data_dir), Warehouse.temporary(spark)
+    results, warehouse = common.results_for_models(spark, data_dir), Warehouse.temporary(spark)
     upcoming.fit_model(results, warehouse, model)
     return upcoming.predict(read_input(spark, data_dir, "start_lists"), results, warehouse, model)
 
@@ -226,11 +224,10 @@ def predict_upcoming_podiums(spark: SparkSession, data_dir: str, model: str = BO
 @empty_without_training(f"form_mode string, n_rows long, {_COUNTS}, f1 double, auc double")
 def measure_form_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model looks when form includes the very race that it predicts."""
-    results = common.stored_results(spark, data_dir)
-    running = model_rows(form.with_running_form(results)).select(*RESULT_KEY, "date", "podium", *MODEL_INPUTS)
+    results = common.results_for_models(spark, data_dir)
     compared = studies.compare_inputs({
-        "with_own_race": materialize(running),
-        "before_race": materialize(upcoming.inputs_before_race(results, results, "podium")),
+        "with_own_race": with_model_inputs(results),
+        "before_race": upcoming.training_rows(results),
     })
     return compared.withColumnRenamed("variant", "form_mode").drop("accuracy", "precision", "recall")
 
@@ -238,5 +235,5 @@ def measure_form_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training(f"season int, n_train_rows long, n_rows long, {_METRICS}")
 def backtest_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's podium metrics for a model of pre-race form trained on earlier seasons only."""
-    results = common.stored_results(spark, data_dir)
-    return studies.backtest(materialize(upcoming.inputs_before_race(results, results, "season", "podium")))
+    results = common.results_for_models(spark, data_dir)
+    return studies.backtest(cleaning.with_season(upcoming.training_rows(results)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from startgate import schemas
 from startgate.operators import cleaning, deliveries, profiles, validation
-from startgate.plans import clean
+from startgate.plans import clean, ingest
 from startgate.queries import common
 from startgate.sources.inputs import read_input
 from startgate.sources.scratch import materialize
@@ -75,7 +75,7 @@ def changed_race_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_raw_races(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw store after the new delivery, with each file's origin: kept, replaced or added."""
     stored, delivery = common.raw_results(spark, data_dir), read_input(spark, data_dir, "new_results")
-    store = common.warehouse_with_raw(spark, data_dir)["raw"]
-    store.upsert(deliveries.latest_versions(delivery))
-    origins = materialize(deliveries.origins(stored, delivery))
-    return store.read().select(*schemas.RAW.names).join(origins, "source_id", "left").fillna({"origin": "kept"})
+    warehouse = common.warehouse_with_raw(spark, data_dir)
+    ingest.store_delivery(delivery, warehouse)
+    rows = warehouse["raw"].read().select(*schemas.RAW.names)
+    return rows.join(materialize(deliveries.origins(stored, delivery)), "source_id", "left").fillna({"origin": "kept"})

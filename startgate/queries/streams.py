@@ -68,7 +68,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_training(TABLES["picks"][0])
 def stream_score_start_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listed race's three picks, by a model that is saved once and applied as lists arrive."""
-    history, warehouse = common.stored_results(spark, data_dir), Warehouse.temporary(spark)
+    history, warehouse = common.results_for_models(spark, data_dir), Warehouse.temporary(spark)
     upcoming.fit_model(history, warehouse)
     drain(forecasts.score_start_lists(_arrivals(spark, data_dir, "start_lists"), history, warehouse))
     return warehouse["picks"].read()

@@ -44,7 +44,7 @@ TABLES = {
         ),
         ("name", "discipline"),
     ),
-    "athlete_points": (schema(_BOARD, columns(TEXT, "name"), columns(LONG, "wcp")), ("season", "gender", "name")),
+    "athlete_points": (schema(_BOARD, columns(TEXT, "name"), columns(LONG, "wcp")), ("name",)),
     "leaderboards": (
         schema(_BOARD, columns(INT, "position"), columns(TEXT, "name"), columns(LONG, "wcp")),
         ("season", "gender"),

@@ -8,10 +8,9 @@ from startgate import schemas
 from startgate.ml.families import BOOSTING
 from startgate.operators import cleaning, ranking
 from startgate.plans import upcoming
-from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import Warehouse
 from startgate.streaming.results import take_in
-from startgate.streaming.runner import each_batch
+from startgate.streaming.runner import each_batch, follow
 
 
 def score_start_lists(
@@ -24,12 +23,13 @@ def score_start_lists(
     """
     model = upcoming.models_of(warehouse).load(name)
 
+    def picks(clean_lists: DataFrame) -> DataFrame:
+        scored = upcoming.score_starters(model, upcoming.starter_inputs(cleaning.deduplicate(clean_lists), results))
+        fields = scored.groupBy("race_id").agg(F.count("*").alias("n_starters"))
+        return ranking.top_picks(scored, "probability").join(fields, "race_id")
+
     def handle(batch: DataFrame) -> None:
         arrival = take_in(batch, warehouse["raw_lists"], warehouse["clean_lists"], warehouse["list_quarantine"])
-        races = arrival.touched("race_id")
-        starters = materialize(cleaning.deduplicate(warehouse["clean_lists"].lookup(races)))
-        scored = upcoming.score_starters(model, upcoming.inputs_before_race(starters, results))
-        fields = scored.groupBy("race_id").agg(F.count("*").alias("n_starters"))
-        warehouse["picks"].upsert(ranking.top_picks(scored, "probability").join(fields, "race_id"), races)
+        follow(warehouse["picks"], warehouse["clean_lists"], arrival.typed, picks)
 
     return each_batch(cleaning.as_raw(start_lists).select(*schemas.RAW.names), warehouse, "score_start_lists", handle)

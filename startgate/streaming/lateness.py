@@ -6,11 +6,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from startgate import schemas
 from startgate.functions import parsing
-from startgate.operators import deliveries
-from startgate.operators.sets import distinct_rows
-from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import Warehouse
-from startgate.streaming.runner import each_batch
+from startgate.streaming.runner import accumulate, each_batch, follow
 
 
 def landings(raw: DataFrame) -> DataFrame:
@@ -36,9 +33,7 @@ def watch_arrivals(arrivals: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     seen = warehouse["landings"]
 
     def handle(batch: DataFrame) -> None:
-        touched = materialize(batch.select("source_id", "landing_day").distinct())
-        file_ids, days = deliveries.file_ids(touched), touched.select("landing_day").distinct()
-        seen.upsert(distinct_rows(batch.unionByName(seen.lookup(file_ids))), file_ids)
-        warehouse["daily_arrivals"].upsert(daily_arrivals(seen.lookup(days)), days)
+        _, touched = accumulate(batch, seen)
+        follow(warehouse["daily_arrivals"], seen, touched, daily_arrivals)
 
     return each_batch(landings(arrivals), warehouse, "watch_arrivals", handle)

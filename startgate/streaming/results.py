@@ -9,36 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from startgate import schemas
 from startgate.concurrency import run_together
-from startgate.operators import cleaning, deliveries, form, standings
-from startgate.operators.sets import distinct_rows
+from startgate.operators import cleaning, form, standings
 from startgate.plans import features
 from startgate.plans.clean import clean_files
 from startgate.sources.scratch import materialize
 from startgate.sources.store import Table
 from startgate.sources.warehouse import Warehouse
-from startgate.streaming.runner import each_batch
+from startgate.streaming.runner import accumulate, each_batch, follow
 
 
 @dataclass(frozen=True)
 class Arrival:
-    """The files that a micro-batch touched, with all rows of them received so far."""
+    """The files that a micro-batch touched.
 
-    file_ids: DataFrame
-    rows: DataFrame
+    ``typed`` holds all their rows so far, rejected or not, and so covers whatever they gave before.
+    """
 
-    def touched(self, *columns: str) -> DataFrame:
-        """The values of some clean columns that these files hold, or held before they were rejected."""
-        typed = cleaning.with_season(cleaning.type_rows(self.rows))
-        return materialize(typed.select(*columns).distinct()).dropna()
+    file_ids: DataFrame
+    typed: DataFrame
 
 
 def take_in(batch: DataFrame, raw: Table, clean: Table, quarantine: Table) -> Arrival:
     """Join arriving rows to the rest of their files, and validate these files afresh."""
-    file_ids = materialize(deliveries.file_ids(batch))
-    whole = distinct_rows(batch.unionByName(raw.lookup(file_ids).select(*batch.columns)))
-    rows = raw.upsert(whole, file_ids)
+    file_ids, rows = accumulate(batch, raw)
     clean_files(rows, file_ids, clean, quarantine)
-    return Arrival(file_ids, rows)
+    return Arrival(file_ids, cleaning.with_season(cleaning.type_rows(rows)))
 
 
 def update_features(arrival: Arrival, warehouse: Warehouse) -> None:
@@ -51,19 +46,21 @@ def update_features(arrival: Arrival, warehouse: Warehouse) -> None:
 
 def update_athlete_form(arrival: Arrival, warehouse: Warehouse) -> None:
     """Keep in ``athlete_form`` the current form of each athlete and discipline."""
-    athletes = arrival.touched(*form.ATHLETE)
-    careers = cleaning.deduplicate(warehouse["clean"].lookup(athletes))
-    results = materialize(careers.select(*form.ATHLETE, "date", "race_id", "wcp"))
-    warehouse["athlete_form"].upsert(form.current_form(results), athletes)
+
+    def current_form(clean: DataFrame) -> DataFrame:
+        return form.current_form(materialize(cleaning.deduplicate(clean).select(*form.HISTORY_COLUMNS)))
+
+    follow(warehouse["athlete_form"], warehouse["clean"], arrival.typed, current_form)
 
 
 def update_leaderboards(arrival: Arrival, warehouse: Warehouse) -> None:
     """Keep ``leaderboards`` live. Totals can fall, so everyone's are kept, in ``athlete_points``."""
-    athletes = arrival.touched(*standings.BOARD, "name")
-    rows = cleaning.with_season(warehouse["clean"].read()).join(athletes, athletes.columns, "left_semi")
-    warehouse["athlete_points"].upsert(standings.athlete_points(cleaning.deduplicate(rows)), athletes)
-    boards = athletes.select(*standings.BOARD).distinct()
-    warehouse["leaderboards"].upsert(standings.leaders(warehouse["athlete_points"].lookup(boards)), boards)
+
+    def points(clean: DataFrame) -> DataFrame:
+        return standings.athlete_points(cleaning.with_season(cleaning.deduplicate(clean)))
+
+    follow(warehouse["athlete_points"], warehouse["clean"], arrival.typed, points)
+    follow(warehouse["leaderboards"], warehouse["athlete_points"], arrival.typed, standings.leaders)
 
 
 UPDATES: dict[str, Callable[[Arrival, Warehouse], None]] = {
@@ -76,8 +73,7 @@ UPDATES: dict[str, Callable[[Arrival, Warehouse], None]] = {
 def clean_arrivals(arrivals: DataFrame, warehouse: Warehouse, also: Sequence[str] = ()) -> DataStreamWriter:
     """Keep ``raw``, ``clean`` and ``quarantine`` current, and ``also`` tables named in ``UPDATES``.
 
-    A file's rows may arrive apart: one faulty row takes all of them out of the clean table. Choose
-    the further tables before the first run, as they follow only the files that arrive from then on.
+    A file's rows may arrive apart: one faulty row takes all of them out of the clean table.
     """
     if unknown := set(also) - set(UPDATES):
         raise ValueError(f"No stream keeps {', '.join(sorted(unknown))}")

@@ -1,4 +1,4 @@
-"""Reading a landing folder as a stream, and running a function on each of its micro-batches."""
+"""What all streaming jobs share: reading a landing folder, handling its micro-batches, following changes."""
 
 import re
 from collections.abc import Callable
@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from startgate.operators.sets import distinct_rows
 from startgate.sources import files
-from startgate.sources.scratch import scratch_scope
+from startgate.sources.scratch import materialize, scratch_scope
+from startgate.sources.store import Table
 from startgate.sources.warehouse import Warehouse
 
 
@@ -38,6 +40,24 @@ def each_batch(
     return arrivals.writeStream.foreachBatch(handle_batch).option("checkpointLocation", progress)
 
 
+def accumulate(batch: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
+    """Add arriving rows to those stored under their keys, each row once; return these keys and all their rows."""
+    keys = materialize(batch.select(*table.key).distinct())
+    return keys, table.upsert(distinct_rows(batch.unionByName(table.lookup(keys).select(*batch.columns))), keys)
+
+
+def follow(target: Table, source: Table, touched: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:
+    """Keep ``target`` equal to ``derive`` of ``source``, given rows that hold every key that may have changed.
+
+    Only those keys of ``target`` are derived anew. The first time, all of them are.
+    """
+    if target.exists():
+        keys = materialize(touched.select(*target.key).distinct()).dropna()
+        target.upsert(derive(source.lookup(keys)), keys)
+    else:
+        target.replace(derive(source.read()))
+
+
 def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the last run, then stop."""
     query = writer.trigger(availableNow=True).start()

@@ -46,7 +46,7 @@ def test_frames_hold_ten_and_five_races(spark):
 def test_form_before_the_race_never_sees_the_same_day(spark):
     team = [("A", "AUT", 1, 1, "X"), ("A", "AUT", 1, 3, "Y"), ("A", "AUT", 2, 4), ("B", "AUT", 3, 1)]
     rows = results(spark, *team, ("C", None, 3, 2))
-    assert short_form(form.with_form_before(rows, rows)) == [
+    assert short_form(form.with_form_before(rows)) == [
         (0, 0, 0, 0), (0, 0, 0, 0), (80, 60, 80, 80), (0, 0, 65, 50), (0, 0, 0, 0),
     ]
 

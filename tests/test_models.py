@@ -192,8 +192,7 @@ def test_the_dashboard_views(stocked, models):
 
 @pytest.fixture(scope="module")
 def before_race(stocked):
-    results = cleaning.with_season(stocked["features"].read())
-    return materialize(upcoming.inputs_before_race(results, results, "season", "podium"))
+    return cleaning.with_season(upcoming.training_rows(stocked["features"].read()))
 
 
 def test_a_backtest_learns_from_earlier_seasons_only(before_race):
