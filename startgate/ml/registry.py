@@ -10,7 +10,7 @@ from startgate.concurrency import run_together
 from startgate.ml.families import FAMILIES, family_of
 from startgate.sources.store import Versions
 
-_PART = "pipeline"
+_PART = "model"
 
 
 class ModelRegistry:

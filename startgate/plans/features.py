@@ -24,8 +24,9 @@ def update_features(file_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Only rows that differ are written, and the table ends equal to a full rebuild.
     """
-    features = warehouse["features"]
-    changes = feature_updates.feature_changes(features.read(), warehouse["clean"].read(), file_ids)
+    features, clean_rows = warehouse["features"], warehouse["clean"].read()
+    outdated = file_ids if features.exists() else deliveries.file_ids(clean_rows)
+    changes = feature_updates.feature_changes(features.read(), clean_rows, outdated)
     if not changes.isEmpty():
         features.upsert(changes.where(F.col("change") != "delete"), keys=changes)
     return changes
@@ -42,7 +43,7 @@ def merge_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store and clean every delivered file, corrections included, and return the feature table's changes."""
     files = ingest.store_delivery(delivery, warehouse)
     file_ids = materialize(deliveries.file_ids(files))
-    clean.clean_files(files, file_ids, warehouse["clean"], warehouse["quarantine"])
+    clean.clean_files(files, file_ids, warehouse["clean"], warehouse["quarantine"], repeats=False)
     changes = update_features(file_ids, warehouse)
     clean.mark_done(file_ids, warehouse)
     return changes

@@ -23,6 +23,8 @@ from startgate.sources import files
 
 # A lookup that touches more files than this reads the whole table rather than name them all.
 MAX_NAMED_FILES = 10_000
+# A table is compacted before it takes more upserts than this, so that reading it stays cheap.
+MAX_UPSERTS = 200
 
 _VERSION, _FILE_NAME = "version", "_metadata.file_name"
 
@@ -113,8 +115,11 @@ class Table:
 
         ``keys`` may list the keys of ``rows`` and more; a key without rows leaves the table.
         """
-        if not self.exists():
+        live = self._live_versions()
+        if not live:
             return self.replace(rows)
+        if len(live) > MAX_UPSERTS:
+            self.compact()
         with self._versions.writing() as version:
             stored = self._write_rows(rows, version)
             replaced = (stored if keys is None else keys).select(*self.key).distinct()
@@ -145,7 +150,7 @@ class Table:
     def _current(self, live: Sequence[int], in_files: Column) -> DataFrame:
         """The rows of the live versions whose key no later version replaced."""
         if not live:
-            return self.spark.range(1).limit(0).select().to(self.schema)
+            return self.spark.range(0).to(self.schema).limit(0)
         rows = self._scan("rows", self.schema, live).where(in_files)
         if live[1:]:
             replaced = self._scan("keys", schemas.pick(self.schema, *self.key), live[1:])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from startgate import schemas
 from startgate.operators.windows import falling
 from startgate.plans.export import export_sorted
-from startgate.sources import files, scratch
+from startgate.sources import files, scratch, store
 from startgate.sources.inputs import read_folder, read_table
 from startgate.sources.warehouse import Warehouse
 from tests.builders import arrow, frame, race_file, tuples
@@ -39,6 +39,24 @@ def test_upserts_replace_add_and_remove_whole_files(spark, warehouse):
     assert len(table.obsolete_folders()) == 5 and all(Path(folder).exists() for folder in table.obsolete_folders())
 
 
+def test_many_upserts_are_folded_together(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(store, "MAX_UPSERTS", 1)
+    table = warehouse["raw"]
+    for source_id, name in ("aA", "bB", "aC"):
+        table.upsert(frame(spark, race_file(source_id, name)))
+    assert contents(table.read()) == {"a": "C", "b": "B"} and table.obsolete_folders()
+
+
+@pytest.mark.parametrize("most_named_files", [0, 100])
+def test_a_lookup_sees_only_current_rows(spark, warehouse, monkeypatch, most_named_files):
+    monkeypatch.setattr(store, "MAX_NAMED_FILES", most_named_files)
+    table = warehouse["raw"]
+    table.replace(frame(spark, race_file("a", "AB") + race_file("b", "AC") + race_file("c", "D")))
+    table.upsert(frame(spark, race_file("a", "E") + race_file("d", "A")))
+    for name, expected in {"A": {"b": "A", "d": "A"}, "B": {}, "nobody": {}}.items():
+        assert contents(table.lookup(spark.range(1).select(F.lit(name).alias("name")))) == expected
+
+
 def test_a_stopped_write_changes_nothing(spark, warehouse, monkeypatch):
     table = warehouse["raw"]
     table.replace(frame(spark, race_file("a", "ABC")))
