@@ -65,7 +65,7 @@ def linked_races(
     Events that end before ``mark`` aren't entered. ``page_id`` is null if no race page is saved at
     the address, and ``is_team`` is true if every link to it is labelled as a team race.
     """
-    current = materialize(current_fetches(pages).select("url", "page_id", "page_kind"))
+    current = materialize(current_fetches(pages).select("url", "page_id", "page_kind", "season_code"))
     hubs = extraction.navigation(pages_of(pages, current))
     links = materialize(hubs.select("url", "season_code", "end_date", F.inline("links")))
 
@@ -77,13 +77,20 @@ def linked_races(
         .groupBy(F.col("href").alias("race_url"))
         .agg(F.bool_and("is_team").alias("is_team"), F.count_distinct("url").alias("n_events"))
     )
-    saved = current.where(F.col("page_kind") == layout.RACE).select(F.col("url").alias("race_url"), "page_id")
+    saved = current.where(F.col("page_kind") == layout.RACE).drop("page_kind").withColumnRenamed("url", "race_url")
     return materialize(races.join(saved, "race_url", "left"))
 
 
+def _individual_race_pages(pages: DataFrame, races: DataFrame) -> DataFrame:
+    """The pages of linked races but team races. The bound on the season lets the scan skip the rest."""
+    wanted = races.where(~F.col("is_team"))
+    first, last = wanted.agg(F.min("season_code"), F.max("season_code")).first()
+    return pages_of(pages.where(in_seasons(first, last)), wanted)
+
+
 def race_statuses(pages: DataFrame, races: DataFrame) -> DataFrame:
     """Whether each linked race is ``taken``, or left as ``team``, ``missing`` or ``cancelled``."""
-    headers = extraction.race_headers(pages_of(pages, races.where(~F.col("is_team"))))
+    headers = extraction.race_headers(_individual_race_pages(pages, races))
     saved = races.where(F.col("page_id").isNotNull())
     unsaved = races.where(F.col("page_id").isNull())
     status = (
@@ -104,7 +111,7 @@ def named_races(pages: DataFrame, races: DataFrame) -> DataFrame:
 
     The id is null where the page has no usable date or kind.
     """
-    records = extraction.race_records(pages_of(pages, races.where(~F.col("is_team"))))
+    records = extraction.race_records(_individual_race_pages(pages, races))
     key = race.source_key(parsing.parse_race_date(F.col("date")), F.col("details_competition_type"))
     return records.withColumn("source_id", key)
 

@@ -6,6 +6,7 @@ choosing between layouts are column expressions within a page's own row, so none
 
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,7 +18,10 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from startgate import schemas
 from startgate.functions import markup, parsing
 from startgate.functions.markup import FieldReader, Selector
-from startgate.sources import layout
+from startgate.sources import files, layout
+
+# With this many stored bytes for each core, a scan has enough splits of its own.
+BYTES_PER_CORE = 128 * 2**20
 
 # The helper travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -31,6 +35,18 @@ def _record_type(selectors: Mapping[str, Selector]) -> StructType:
     return StructType([StructField(name, value_type(selector)) for name, selector in selectors.items()])
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    """Deal the pages of a small input to all cores. A large one is parsed where it is read.
+
+    Pages compress so well that a few small files hold minutes of parsing.
+    """
+    spark, inputs = pages.sparkSession, pages.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(inputs) >= 4 * cores or sum(files.size(spark, unquote(uri)) for uri in inputs) >= cores * BYTES_PER_CORE:
+        return pages
+    return pages.repartition(cores)
+
+
 def extract_fields(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     """Replace the ``html`` column with one column per selector. Null html matches nothing.
 
@@ -45,12 +61,8 @@ def extract_fields(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataF
             records = [reader.read((html.as_py() or b"").decode(errors="replace")) for html in batch["html"]]
             yield batch.append_column("fields", pa.array(records, arrow_type)).drop_columns("html")
 
-    # Pages compress so well that a handful of files would otherwise keep most cores idle.
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if len(pages.inputFiles()) < 2 * cores:
-        pages = pages.repartition(cores)
     kept = pages.drop("html").schema
-    as_bytes = pages.withColumn("html", F.col("html").cast("binary"))
+    as_bytes = _spread(pages).withColumn("html", F.col("html").cast("binary"))
     parsed = as_bytes.mapInArrow(read_batches, schemas.schema(kept, [StructField("fields", record_type)]))
     return parsed.select(*kept.names, "fields.*")
 

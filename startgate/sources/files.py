@@ -16,6 +16,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The length of a file in bytes."""
+    file_system, path = resolve(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if it is absent."""
     file_system, path = resolve(spark, folder)

@@ -74,6 +74,7 @@ def clean_arrivals(arrivals: DataFrame, warehouse: Warehouse, also: Sequence[str
     """Keep ``raw``, ``clean`` and ``quarantine`` current, and ``also`` tables named in ``UPDATES``.
 
     A file's rows may arrive apart: one faulty row takes all of them out of the clean table.
+    Rows may be repeated but not changed; rewritten files are for ``features.merge_delivery``.
     """
     if unknown := set(also) - set(UPDATES):
         raise ValueError(f"No stream keeps {', '.join(sorted(unknown))}")
