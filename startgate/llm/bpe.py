@@ -8,11 +8,11 @@ found in their overlap. Where they share none, the seam is read again with both
 """
 
 import base64
-import heapq
 import os
 import struct
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, partial
 from itertools import accumulate, groupby
 from operator import itemgetter
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,17 +37,31 @@ MAX_RANK_FILE_BYTES = 64 << 20
 # Cutting a text short can change its last two pieces, as when 'll becomes ' and l, but no earlier one.
 _UNSURE_PIECES = 2
 _CACHED_PIECES, _CACHED_PIECE_CHARS = 300_000, 64
-_BATCH_BYTES = 2 << 20
-_ENCODED = "doc_id long, token_ids array<int>"
+_BATCH_BYTES = 1 << 20
 _CHUNKS = "doc_id long, text_key long, start long, text string, is_last boolean"
 _READINGS = "doc_id long, text_key long, start long, head string, body binary, body_end long, tail string"
 
+# The ids of some documents, and the packed token ids of each.
+_Encoded = tuple[pa.Array, list[bytes]]
+
 
 class Tokenizer:
     """A byte-level BPE vocabulary, sent to the executors once."""
 
-    def __init__(self, spark: SparkSession, rank_file: str | None = None):
-        """Load lines of a base64 token and its rank; by default ``RANK_FILE`` in ``$TOKENIZER_DIR``."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        rank_file: str | None = None,
+        chunk_chars: int = CHUNK_CHARS,
+        overlap_chars: int = OVERLAP_CHARS,
+    ):
+        """Load lines of a base64 token and its rank; by default ``RANK_FILE`` in ``$TOKENIZER_DIR``.
+
+        The sizes of chunks and overlaps decide where work is done, never which ids come out.
+        """
+        if not 0 < overlap_chars <= chunk_chars:
+            raise ValueError("The overlap must be positive and no longer than a chunk")
+        self._chunk_chars, self._overlap_chars = chunk_chars, overlap_chars
         rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
         if os.path.getsize(rank_file) > MAX_RANK_FILE_BYTES:
             raise ValueError(f"{rank_file} is too large for a vocabulary")
@@ -54,30 +69,19 @@ class Tokenizer:
             entries = (line.split() for line in lines if line.strip())
             self._ranks = spark.sparkContext.broadcast({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> DataFrame:
+    def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``token_ids`` of the whole ``text``, for every row, repeated or without an id.
 
         A null text is an empty one, and other columns are ignored. There are no special tokens.
-        The sizes of chunks and overlaps never change the ids. A text of one chunk is not shuffled.
         """
-        if not 0 < overlap_chars <= chunk_chars:
-            raise ValueError("The overlap must be positive and no longer than a chunk")
-        ranks, texts = self._ranks, ids_and_texts(docs)
-        is_long = F.octet_length("text") > chunk_chars + overlap_chars
-        single = texts.where(~is_long).mapInArrow(
-            lambda batches: _encode_single_chunks(batches, _PieceEncoder(ranks.value)), _ENCODED
-        )
-        stitched = (
-            texts.where(is_long)
-            .withColumn("text_key", F.xxhash64("text"))
-            .mapInArrow(lambda batches: _cut_chunks(batches, chunk_chars, overlap_chars), _CHUNKS)
-            .repartition("doc_id", "text_key", "start")
-            .mapInArrow(lambda batches: _read_chunks(batches, _PieceEncoder(ranks.value), overlap_chars), _READINGS)
-            .repartition("doc_id", "text_key")
-            .sortWithinPartitions("doc_id", "text_key", "start")
-            .mapInArrow(lambda batches: _stitch_texts(batches, _PieceEncoder(ranks.value)), _ENCODED)
-        )
-        return single.union(stitched)
+        return self._encode(docs, _as_lists, "doc_id long, token_ids array<int>")
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like ``encode``, but with ``packed_ids`` and the bytes ``decoded`` from them, both made in one pass.
+
+        Packed ids are little-endian unsigned 32-bit integers, the usual form of a training shard.
+        """
+        return self._encode(docs, _with_decoding, "doc_id long, packed_ids binary, decoded binary")
 
     def decode(self, token_ids: Column) -> Column:
         """The bytes of the tokens in a row, which need not be UTF-8. Null if an id is null or unknown."""
@@ -85,59 +89,55 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokens = _token_table(ranks.value)
-            for lists in batches:
-                ids = lists.values.fill_null(-1).to_numpy()
-                spelt = tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(tokens))))
-                joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelt), b"")
-                yield pc.if_else(lists.is_valid(), joined, None)
+            yield from map(_Codec(ranks.value).decode, batches)
 
         return decode_tokens(token_ids)
 
+    def _encode(self, docs: DataFrame, report: Callable[..., pa.RecordBatch], schema: str) -> DataFrame:
+        """What ``report`` makes of the packed ids. A text of one chunk has no seam, and is not shuffled."""
+        ranks, size, overlap = self._ranks, self._chunk_chars, self._overlap_chars
 
-def packed_ids(token_ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the usual form of a training shard."""
-
-    @F.arrow_udf("binary")
-    def pack_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = [ids.values.to_numpy().astype("<u4").tobytes() if ids.is_valid else None for ids in lists]
-            yield pa.array(packed, pa.binary())
+        def reported(encode: Callable[..., Iterator[_Encoded]]) -> Callable:
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                codec = _Codec(ranks.value)
+                return (report(doc_ids, packed, codec) for doc_ids, packed in encode(batches, codec))
 
-    return pack_tokens(token_ids)
+            return run
 
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one piece: neighbours are merged, lowest rank and then leftmost first, while any can be."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    # A part is known by its first byte. A part that was merged into its left neighbour ends at 0.
-    ends, previous = list(range(1, size + 1)), list(range(-1, size))
-    merges = [(ranks[pair], at, at + 1, at + 2) for at in range(size - 1) if (pair := piece[at : at + 2]) in ranks]
-    heapq.heapify(merges)
-    while merges:
-        _, start, middle, end = heapq.heappop(merges)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, 0, start
-        if start and (pair := piece[previous[start] : end]) in ranks:
-            heapq.heappush(merges, (ranks[pair], previous[start], start, end))
-        if end < size and (pair := piece[start : ends[end]]) in ranks:
-            heapq.heappush(merges, (ranks[pair], start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
+        texts, is_long = ids_and_texts(docs), F.octet_length("text") > size + overlap
+        stitched = (
+            texts.where(is_long)
+            .withColumn("text_key", F.xxhash64("text"))
+            .mapInArrow(lambda batches: _cut_chunks(batches, size, overlap), _CHUNKS)
+            .repartition("doc_id", "text_key", "start")
+            .mapInArrow(lambda batches: _read_chunks(batches, _Codec(ranks.value), overlap), _READINGS)
+            .repartition("doc_id", "text_key")
+            .sortWithinPartitions("doc_id", "text_key", "start")
+            .mapInArrow(reported(_stitch_texts), schema)
+        )
+        return texts.where(~is_long).mapInArrow(reported(_encode_single_chunks), schema).union(stitched)
 
 
-class _PieceEncoder(dict):
-    """The packed ids of each piece, merged on first use and remembered up to a bound."""
+class _Codec(dict):
+    """One task's coder. As a dictionary, it remembers the packed ids of a bounded number of pieces."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
-        self.ranks = ranks
-        self.split = regex.compile(SPLIT_PATTERN).findall
+        self._ranks = ranks
+        # Letting other threads run between matches would take a third of the time.
+        self.split = partial(regex.compile(SPLIT_PATTERN).findall, concurrent=False)
+
+    def encode(self, pieces: Iterable[str]) -> bytes:
+        return b"".join(map(self.__getitem__, pieces))
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.values.fill_null(-1).to_numpy()
+        spelt = self._tokens.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self._tokens))))
+        joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, spelt), b"")
+        return pc.if_else(lists.is_valid(), joined, None)
 
     def __missing__(self, piece: str) -> bytes:
-        ids = merge_bytes(piece.encode(), self.ranks)
+        ids = self._merge(piece)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) >= _CACHED_PIECES:
             self.clear()
@@ -145,13 +145,16 @@ class _PieceEncoder(dict):
             self[piece] = packed
         return packed
 
-    def encode(self, pieces: Iterable[str]) -> bytes:
-        return b"".join(map(self.__getitem__, pieces))
-
+    @cached_property
+    def _merge(self) -> Callable[[str], list[int]]:
+        """Merges the bytes of a single piece by rank: this pattern never splits what it is given."""
+        merger = tiktoken.Encoding("piece", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+        return merger.encode_ordinary
 
-def _token_table(ranks: dict[bytes, int]) -> pa.Array:
-    tokens = {rank: token for token, rank in ranks.items()}
-    return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
+    @cached_property
+    def _tokens(self) -> pa.Array:
+        tokens = {rank: token for token, rank in self._ranks.items()}
+        return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
 def _strings(texts: pa.Array) -> list[str]:
@@ -159,15 +162,22 @@ def _strings(texts: pa.Array) -> list[str]:
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
 
 
-def _encoded_batch(doc_ids: pa.Array, packed: list[bytes]) -> pa.RecordBatch:
+def _unpacked(packed: list[bytes]) -> pa.ListArray:
     offsets = (offsets_of([len(ids) for ids in packed]) // 4).astype(np.int32)
-    token_ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
-    return pa.record_batch({"doc_id": doc_ids, "token_ids": token_ids})
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+
+
+def _as_lists(doc_ids: pa.Array, packed: list[bytes], _: _Codec) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": doc_ids, "token_ids": _unpacked(packed)})
+
+
+def _with_decoding(doc_ids: pa.Array, packed: list[bytes], codec: _Codec) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": doc_ids, "packed_ids": packed, "decoded": codec.decode(_unpacked(packed))})
 
 
-def _encode_single_chunks(batches: Iterable[pa.RecordBatch], encoder: _PieceEncoder) -> Iterator[pa.RecordBatch]:
+def _encode_single_chunks(batches: Iterable[pa.RecordBatch], codec: _Codec) -> Iterator[_Encoded]:
     for batch in text_batches(batches, _BATCH_BYTES):
-        yield _encoded_batch(batch["doc_id"], [encoder.encode(encoder.split(text)) for text in _strings(batch["text"])])
+        yield batch["doc_id"], [codec.encode(codec.split(text)) for text in _strings(batch["text"])]
 
 
 def _cut_chunks(batches: Iterable[pa.RecordBatch], size: int, overlap: int) -> Iterator[pa.RecordBatch]:
@@ -182,45 +192,44 @@ def _cut_chunks(batches: Iterable[pa.RecordBatch], size: int, overlap: int) -> I
         yield pa.record_batch([*keys.columns, *columns], [*keys.column_names, "start", "text", "is_last"])
 
 
-def _read_chunks(batches: Iterable[pa.RecordBatch], encoder: _PieceEncoder, overlap: int) -> Iterator[pa.RecordBatch]:
+def _read_chunks(batches: Iterable[pa.RecordBatch], codec: _Codec, overlap: int) -> Iterator[pa.RecordBatch]:
     """Split each chunk, and encode its body: from the middle of its first overlap up to its second."""
     for batch in text_batches(batches, _BATCH_BYTES):
         readings = []
         for start, text, is_last in zip(*(batch[name].to_pylist() for name in ("start", "text", "is_last"))):
-            pieces = encoder.split(text)
+            pieces = codec.split(text)
             cuts = [0, *accumulate(map(len, pieces))]
             first, last = bisect_left(cuts, overlap // 2) if start else 0, len(pieces)
             if not is_last:
                 last = max(first, min(bisect_right(cuts, len(text) - overlap) - 1, last - _UNSURE_PIECES))
-            body = encoder.encode(pieces[first:last])
+            body = codec.encode(pieces[first:last])
             readings.append((text[: cuts[first]], body, start + cuts[last], text[cuts[last] :]))
         keys = batch.select(["doc_id", "text_key", "start"])
         columns = map(pa.array, zip(*readings))
         yield pa.record_batch([*keys.columns, *columns], [*keys.column_names, "head", "body", "body_end", "tail"])
 
 
-def _stitch_texts(batches: Iterable[pa.RecordBatch], encoder: _PieceEncoder) -> Iterator[pa.RecordBatch]:
+def _stitch_texts(batches: Iterable[pa.RecordBatch], codec: _Codec) -> Iterator[_Encoded]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for (doc_id, _), readings in groupby(rows, itemgetter("doc_id", "text_key")):
         # A repeated row brings each of its chunks again.
         copies = [list(alike) for _, alike in groupby(readings, itemgetter("start"))]
-        packed = b"".join(_stitch([alike[0] for alike in copies], encoder))
-        yield from [_encoded_batch(pa.array([doc_id], pa.int64()), [packed])] * len(copies[0])
+        packed = b"".join(_stitch([alike[0] for alike in copies], codec))
+        yield from [(pa.array([doc_id], pa.int64()), [packed])] * len(copies[0])
 
 
-def _stitch(readings: list[dict], encoder: _PieceEncoder) -> Iterator[bytes]:
+def _stitch(readings: list[dict], codec: _Codec) -> Iterator[bytes]:
     """The packed ids of one text. ``seam`` is the text not yet encoded, from the true boundary ``settled``."""
-    settled, seam, tokens = 0, "", None
+    settled, seam = 0, ""
     for reading in readings:
-        pieces = encoder.split(seam)[:-_UNSURE_PIECES]
+        pieces = codec.split(seam)[:-_UNSURE_PIECES]
         cuts = list(accumulate(map(len, pieces), initial=settled))
         body_start = reading["start"] + len(reading["head"])
         if body_start in cuts:
-            yield encoder.encode(pieces[: cuts.index(body_start)])
+            yield codec.encode(pieces[: cuts.index(body_start)])
             yield reading["body"]
             settled, seam = reading["body_end"], reading["tail"]
         else:
-            tokens = tokens or _token_table(encoder.ranks)
-            body = b"".join(tokens.take(np.frombuffer(reading["body"], "<u4")).to_pylist()).decode()
+            body = codec.decode(_unpacked([reading["body"]]))[0].as_py().decode()
             seam = seam[: reading["start"] - settled] + reading["head"] + body + reading["tail"]
-    yield encoder.encode(encoder.split(seam))
+    yield codec.encode(codec.split(seam))

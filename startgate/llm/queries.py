@@ -61,20 +61,20 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame) -> DataFrame:
-    """Each document's ``token_ids`` and their number, with digests of the ids and of what they decode to."""
-    tokenizer, ids = bpe.Tokenizer(docs.sparkSession), F.col("token_ids")
-    return tokenizer.encode(docs).select(
+    """Each document's ``packed_ids`` and their number, with digests of the ids and of what they decode to."""
+    ids = F.col("packed_ids")
+    return bpe.Tokenizer(docs.sparkSession).round_trip(docs).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        _sha256(bpe.packed_ids(ids), "ids"),
-        _sha256(tokenizer.decode(ids), "decoded"),
+        (F.length(ids) / 4).cast("long").alias("n_tokens"),
+        _sha256(ids, "ids"),
+        _sha256(F.col("decoded"), "decoded"),
         ids,
     )
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of tokens of each document, with digests of their ids and of what they decode to."""
-    return encode_and_decode(read_corpus_table(spark, data_dir, "documents")).drop("token_ids")
+    return encode_and_decode(read_corpus_table(spark, data_dir, "documents")).drop("packed_ids")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,10 +36,10 @@ def awkward_texts():
 
 
 @pytest.mark.parametrize("chunk, overlap", [(1, 1), (5, 2), (16, 16), (40, 20)])
-def test_chunks_never_change_the_ids(spark, tokenizer, expected_ids, chunk, overlap):
+def test_chunks_never_change_the_ids(spark, expected_ids, chunk, overlap):
     rows = list(enumerate([*awkward_texts(), *ODD_TEXTS]))
     rows += [rows[60], rows[60], (60, rows[61][1]), (None, rows[62][1]), (None, rows[63][1])]
-    found = tokenizer.encode(documents(spark, rows), chunk, overlap).collect()
+    found = bpe.Tokenizer(spark, chunk_chars=chunk, overlap_chars=overlap).encode(documents(spark, rows)).collect()
     assert Counter((n, tuple(ids)) for n, ids in found) == Counter((n, tuple(expected_ids(t or ""))) for n, t in rows)
 
 

@@ -61,4 +61,4 @@ def test_each_stage_removes_or_changes_what_was_planted_for_it(spark, tmp_path):
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
     result = corpus_pipeline.run(spark, data_folder(spark, tmp_path, [], []))
-    assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "token_ids"]
+    assert result.isEmpty() and result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "packed_ids"]
