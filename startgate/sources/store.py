@@ -9,6 +9,9 @@ once its marker exists::
     _committed/3        the marker, created last
 
 A stopped write leaves a folder that readers ignore. A table has one writer at a time.
+
+Within a version, rows may be divided into a folder per season and kept in an order, so that Spark
+skips the folders and files that a filter rules out.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from startgate import schemas
+from startgate.functions import race
 from startgate.sources import files
 
 # A lookup that touches more files than this reads the whole table rather than name them all.
@@ -26,7 +30,7 @@ MAX_NAMED_FILES = 10_000
 # A table is compacted before it takes more upserts than this, so that reading it stays cheap.
 MAX_UPSERTS = 200
 
-_VERSION, _FILE_NAME = "version", "_metadata.file_name"
+_VERSION, _SEASON, _FILE_NAME = "version", "season", "_metadata.file_name"
 
 
 class Versions:
@@ -69,14 +73,23 @@ class Table:
     """A stored table with a declared schema. All rows that share a ``key`` are replaced together.
 
     Written rows are matched to the schema by name: other columns are dropped, absent ones are null.
+    Each file holds a sorted range of ``order``. ``by_season`` divides the rows by the season of ``date``.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: StructType, key: Sequence[str] = ("source_id",)
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        key: Sequence[str] = ("source_id",),
+        order: Sequence[str] = (),
+        by_season: bool = False,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
+        self._order = list(order)
+        self._folders = [_SEASON] if by_season else []
         self._versions = Versions(spark, location, ("rows", "keys"))
 
     @property
@@ -87,23 +100,35 @@ class Table:
         """Whether any write has finished."""
         return bool(self._versions.committed())
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes don't change the DataFrame returned."""
-        return self._current(self._live_versions(), in_files=F.lit(True))
+    def read(self, first_season: int | None = None, last_season: int | None = None) -> DataFrame:
+        """The table as it is now. Later writes don't change the DataFrame returned.
+
+        Of a table kept by season, an inclusive range of seasons can be read alone.
+        """
+        wanted = F.lit(True)
+        if first_season is not None:
+            wanted &= F.col(_SEASON) >= first_season
+        if last_season is not None:
+            wanted &= F.col(_SEASON) <= last_season
+        return self._current(self._live_versions(), wanted).select(*self.schema.names)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys`` in all of its columns.
+        """The rows that agree with a row of ``keys`` in all of its columns, of which ``season`` may be one.
 
-        A scan of just those columns finds the files that hold a match, and only they are read whole.
+        The range of the keys rules out folders and files. In the others, a scan of just those columns
+        finds the files that hold a match, and only they are read whole.
         """
-        live, in_files = self._live_versions(), F.lit(True)
+        live, wanted = self._live_versions(), F.lit(True)
         if live:
-            located = self._scan("rows", self.schema, live).select(*keys.columns, _FILE_NAME)
+            bounds = keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)).first()
+            for name, (least, greatest) in zip(keys.columns, bounds):
+                wanted &= F.col(name).between(least, greatest)
+            located = self._scan_rows(live).where(wanted).select(*keys.columns, _FILE_NAME)
             holders = located.join(keys, keys.columns, "left_semi").select("file_name").distinct()
             names = [row.file_name for row in holders.take(MAX_NAMED_FILES + 1)]
             if len(names) <= MAX_NAMED_FILES:
-                in_files = F.col(_FILE_NAME).isin(names)
-        return self._current(live, in_files).join(keys, keys.columns, "left_semi").select(*self.schema.names)
+                wanted &= F.col(_FILE_NAME).isin(names)
+        return self._current(live, wanted).join(keys, keys.columns, "left_semi").select(*self.schema.names)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
@@ -147,11 +172,9 @@ class Table:
         base = max(set(committed) - upserts, default=0)
         return [version for version in committed if version >= base]
 
-    def _current(self, live: Sequence[int], in_files: Column) -> DataFrame:
-        """The rows of the live versions whose key no later version replaced."""
-        if not live:
-            return self.spark.range(0).to(self.schema).limit(0)
-        rows = self._scan("rows", self.schema, live).where(in_files)
+    def _current(self, live: Sequence[int], wanted: Column) -> DataFrame:
+        """The wanted rows of the live versions whose key no later version replaced."""
+        rows = self._scan_rows(live).where(wanted)
         if live[1:]:
             replaced = self._scan("keys", schemas.pick(self.schema, *self.key), live[1:])
             replaced = replaced.groupBy(*self.key).agg(F.max(_VERSION).alias("replaced_in"))
@@ -160,8 +183,16 @@ class Table:
         return rows.drop(_VERSION)
 
     def _write_rows(self, rows: DataFrame, version: int) -> DataFrame:
-        rows.to(self.schema).write.parquet(self._versions.folder("rows", version))
-        return self._scan("rows", self.schema, [version]).drop(_VERSION)
+        rows = rows.to(self.schema).withColumns({name: race.season(F.col("date")) for name in self._folders})
+        if self._order:
+            order = [*self._folders, *self._order]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.partitionBy(self._folders).parquet(self._versions.folder("rows", version))
+        return self._scan_rows([version]).select(*self.schema.names)
+
+    def _scan_rows(self, versions: Sequence[int]) -> DataFrame:
+        stored = schemas.schema(self.schema, schemas.columns(schemas.INT, *self._folders))
+        return self._scan("rows", stored, versions) if versions else self.spark.range(0).to(stored).limit(0)
 
     def _scan(self, part: str, schema: StructType, versions: Sequence[int]) -> DataFrame:
         return (

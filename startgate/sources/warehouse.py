@@ -1,6 +1,7 @@
 """Where the tables of the jobs lie, and the schema and key of each."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import BooleanType
 
 from startgate import schemas
 from startgate.schemas import DATE, DOUBLE, INT, LONG, TEXT, columns, pick, schema
@@ -10,14 +11,15 @@ from startgate.sources.store import Table
 _FILE = ("source_id",)
 _BOARD = columns(INT, "season") + columns(TEXT, "gender")
 
-# Each table's schema, and the key by which its rows are replaced.
+# Each table's schema and the key by which its rows are replaced; for the large ones, also the order
+# of their files and whether they are kept by season.
 TABLES = {
-    "raw": (schema(schemas.CRAWLED_RAW, pick(schemas.LANDED_RAW, "landed_at")), _FILE),
+    "raw": (schema(schemas.CRAWLED_RAW, pick(schemas.LANDED_RAW, "landed_at")), _FILE, schemas.LINE_KEY),
     "set_aside_pages": (schema(pick(schemas.RACE_PAGES, "url", "page_id"), columns(TEXT, "reason")), ("url",)),
     "quarantine": (schemas.QUARANTINE, _FILE),
-    "clean": (schemas.CLEAN, _FILE),
+    "clean": (schemas.CLEAN, _FILE, schemas.LINE_KEY, True),
     "done": (schemas.DONE_FILES, _FILE),
-    "features": (schemas.FEATURES, schemas.RESULT_KEY),
+    "features": (schemas.FEATURES, schemas.RESULT_KEY, (), True),
     "holdout": (schema(schemas.HOLDOUT, columns(DATE, "date")), schemas.RESULT_KEY),
     "predictions": (
         schema(
@@ -29,6 +31,27 @@ TABLES = {
         ("model", "race_id"),
     ),
     "list_quarantine": (schemas.QUARANTINE, _FILE),
+    "projection": (
+        schema(
+            _BOARD,
+            columns(TEXT, "name"),
+            columns(LONG, "wcp", "n_remaining"),
+            columns(DOUBLE, "expected_wcp"),
+            columns(INT, "projected_position"),
+        ),
+        ("gender", "name"),
+    ),
+    "register": (
+        schema(
+            columns(TEXT, "name", "gender"),
+            columns(INT, "birthyear"),
+            columns(LONG, "starts"),
+            columns(TEXT, "canonical_name"),
+            columns(LONG, "n_spellings", "career_starts", "career_wcp"),
+            columns(BooleanType(), "has_namesake"),
+        ),
+        ("name", "gender", "birthyear"),
+    ),
     # The tables below are kept by the streaming jobs.
     "current_pages": (pick(schemas.RACE_PAGES, "url", "page_id", "fetched_at"), ("url",)),
     "raw_lists": (schemas.RAW, _FILE),
@@ -44,7 +67,7 @@ TABLES = {
         ),
         ("name", "discipline"),
     ),
-    "athlete_points": (schema(_BOARD, columns(TEXT, "name"), columns(LONG, "wcp")), ("name",)),
+    "athlete_points": (schema(_BOARD, columns(TEXT, "name"), columns(LONG, "wcp")), ("season", "name")),
     "leaderboards": (
         schema(_BOARD, columns(INT, "position"), columns(TEXT, "name"), columns(LONG, "wcp")),
         ("season", "gender"),

@@ -22,9 +22,9 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         fetches = materialize(batch.select(*current.schema.names))
         contenders = fetches.unionByName(current.lookup(fetches.select("url").distinct()))
         winners = materialize(crawl.current_fetches(contenders).join(fetches, "page_id", "left_semi"))
-        warehouse["raw"].upsert(
-            crawl.race_files_by_url(batch, winners), keys=winners.withColumnRenamed("url", "source_id")
-        )
+        # The store samples its rows before it orders them, which must not parse the pages twice.
+        rows = materialize(crawl.race_files_by_url(batch, winners))
+        warehouse["raw"].upsert(rows, keys=winners.withColumnRenamed("url", "source_id"))
         current.upsert(winners)
 
     return each_batch(pages, warehouse, "ingest_pages", handle)
