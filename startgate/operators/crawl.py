@@ -1,8 +1,9 @@
 """The crawl from season calendars through events to races, as joins over the saved pages.
 
-Which pages matter is decided on ids and addresses alone. Only those pages' html is then parsed.
+Which pages matter is decided on ids and addresses alone, and no join ever shuffles their html.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from startgate.sources import layout
 from startgate.sources.scratch import materialize
 
 NEWEST_FIRST = (falling("fetched_at"), falling("page_id"))
+MAX_BROADCAST_IDS = 1_000_000
+
+Parser = Callable[[DataFrame], DataFrame]
 
 
 def in_seasons(first: int | None = None, last: int | None = None) -> Column:
@@ -29,17 +33,25 @@ def current_fetches(pages: DataFrame) -> DataFrame:
     return top_rows(pages.drop("html"), ["url"], NEWEST_FIRST, 1)
 
 
-def pages_of(pages: DataFrame, fetches: DataFrame) -> DataFrame:
-    """The whole pages with the ``page_id`` of a row of ``fetches``."""
-    return pages.join(fetches.select("page_id"), "page_id", "left_semi")
+def parse_fetches(parse: Parser, pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """What ``parse`` makes of the pages with the ``page_id`` of a row of the materialized ``fetches``.
+
+    Few ids are broadcast, so that no other page is parsed. Many would mean shuffling the html, so
+    then every page is parsed where it is read, and the far smaller records are joined with the ids.
+    """
+    ids = fetches.select("page_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        return parse(pages.join(F.broadcast(ids), "page_id", "left_semi"))
+    return parse(pages).join(ids, "page_id", "left_semi")
 
 
 def season_pages(pages: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """The current page of each url in a range of seasons, its length, and the url's fetch count."""
+    newest = F.max(F.struct("fetched_at", "page_id"))["page_id"]
+    urls = pages.groupBy("url").agg(newest.alias("page_id"), F.count("*").alias("n_fetches"))
     length = F.length("html").alias("html_length")
-    newest = F.max(F.struct("fetched_at", "page_id", "page_kind", "season_code", length))
-    urls = pages.groupBy("url").agg(newest.alias("page"), F.count("*").alias("n_fetches"))
-    return urls.select("url", "page.*", "n_fetches").drop("fetched_at").where(in_seasons(first, last))
+    measured = pages.where(in_seasons(first, last)).select("page_id", "page_kind", "season_code", length).distinct()
+    return urls.join(measured, "page_id").select("url", *measured.columns, "n_fetches")
 
 
 def _not_over_before(mark: date | None) -> Column:
@@ -51,7 +63,7 @@ def new_events(pages: DataFrame, mark: date | None) -> DataFrame:
     """The current event pages that don't end before ``mark``, the newest stored race date."""
     events = pages.where(F.col("page_kind") == layout.EVENT)
     return (
-        extraction.navigation(pages_of(events, materialize(current_fetches(pages).select("page_id"))))
+        parse_fetches(extraction.navigation, events, materialize(current_fetches(pages).select("page_id")))
         .where(_not_over_before(mark))
         .select("url", "page_id", "end_date", F.lit(mark).cast("date").alias("mark"))
     )
@@ -66,7 +78,9 @@ def linked_races(
     the address, and ``is_team`` is true if every link to it is labelled as a team race.
     """
     current = materialize(current_fetches(pages).select("url", "page_id", "page_kind", "season_code"))
-    hubs = extraction.navigation(pages_of(pages, current))
+    # A calendar may link to an event that is filed under another season.
+    reachable = pages.where((F.col("page_kind") == layout.EVENT) | in_seasons(first, last))
+    hubs = parse_fetches(extraction.navigation, reachable, current.where(F.col("page_kind") != layout.RACE))
     links = materialize(hubs.select("url", "season_code", "end_date", F.inline("links")))
 
     from_calendars = links.where((F.col("link_kind") == layout.EVENT) & in_seasons(first, last))
@@ -81,16 +95,16 @@ def linked_races(
     return materialize(races.join(saved, "race_url", "left"))
 
 
-def _individual_race_pages(pages: DataFrame, races: DataFrame) -> DataFrame:
-    """The pages of linked races but team races. The bound on the season lets the scan skip the rest."""
+def _parse_individual_races(parse: Parser, pages: DataFrame, races: DataFrame) -> DataFrame:
+    """Parse the pages of linked races but team races. The bound on the season lets the scan skip the rest."""
     wanted = races.where(~F.col("is_team"))
     first, last = wanted.agg(F.min("season_code"), F.max("season_code")).first()
-    return pages_of(pages.where(in_seasons(first, last)), wanted)
+    return parse_fetches(parse, pages.where(in_seasons(first, last)), wanted)
 
 
 def race_statuses(pages: DataFrame, races: DataFrame) -> DataFrame:
     """Whether each linked race is ``taken``, or left as ``team``, ``missing`` or ``cancelled``."""
-    headers = extraction.race_headers(_individual_race_pages(pages, races))
+    headers = _parse_individual_races(extraction.race_headers, pages, races)
     saved = races.where(F.col("page_id").isNotNull())
     unsaved = races.where(F.col("page_id").isNull())
     status = (
@@ -111,7 +125,7 @@ def named_races(pages: DataFrame, races: DataFrame) -> DataFrame:
 
     The id is null where the page has no usable date or kind.
     """
-    records = extraction.race_records(_individual_race_pages(pages, races))
+    records = _parse_individual_races(extraction.race_records, pages, races)
     key = race.source_key(parsing.parse_race_date(F.col("date")), F.col("details_competition_type"))
     return records.withColumn("source_id", key)
 
@@ -149,5 +163,5 @@ def race_files_by_url(pages: DataFrame, fetches: DataFrame | None = None) -> Dat
     """
     if fetches is None:
         fetches = materialize(current_fetches(pages).select("page_id"))
-    records = extraction.race_records(pages_of(pages, fetches)).withColumnRenamed("url", "source_id")
+    records = parse_fetches(extraction.race_records, pages, fetches).withColumnRenamed("url", "source_id")
     return extraction.explode_starters(records).select(*schemas.CRAWLED_RAW.names)

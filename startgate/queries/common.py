@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from startgate import schemas
-from startgate.operators import cleaning, form, validation
+from startgate.operators import cleaning, form, selection, validation
 from startgate.plans import features
 from startgate.sources.inputs import read_input
 from startgate.sources.scratch import materialize
@@ -25,14 +25,23 @@ def results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.results_of(raw_results(spark, data_dir))
 
 
+def chosen_results(spark: SparkSession, data_dir: str, **chosen: int | str | None) -> DataFrame:
+    """The results of a season, gender, athlete or race.
+
+    All copies of a result agree in these, so the others are dropped before the copies are shuffled.
+    """
+    return cleaning.deduplicate(selection.slice_results(cleaning.with_season(typed_rows(spark, data_dir)), **chosen))
+
+
 def stored_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the results, materialized for work that reads them repeatedly."""
     return materialize(results(spark, data_dir).select(*columns))
 
 
-def results_for_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def results_for_models(spark: SparkSession, data_dir: str, target: str = "podium") -> DataFrame:
     """The materialized results with what models need: the labels, the inputs and the makings of form."""
-    return stored_results(spark, data_dir, *form.HISTORY_COLUMNS, "podium", "age", "gender", *schemas.FLAGS)
+    needed = dict.fromkeys([*form.HISTORY_COLUMNS, "podium", target, "age", "gender", *schemas.FLAGS])
+    return stored_results(spark, data_dir, *needed)
 
 
 def warehouse_with_features(spark: SparkSession, data_dir: str) -> Warehouse:

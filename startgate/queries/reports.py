@@ -17,7 +17,7 @@ def season_leaderboards(
     spark: SparkSession, data_dir: str, season: int | None = None, gender: str | None = None
 ) -> DataFrame:
     """The ten athletes with the most cup points, for every season and gender or the chosen ones."""
-    return standings.leaderboards(selection.slice_results(common.results(spark, data_dir), season, gender))
+    return standings.leaderboards(common.chosen_results(spark, data_dir, season=season, gender=gender))
 
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,19 +37,19 @@ def nation_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def athlete_season_points(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
     """The cup points of every athlete, or the chosen one, in each season that they raced."""
-    return standings.athlete_points(selection.slice_results(common.results(spark, data_dir), name=name), ["season"])
+    return standings.athlete_points(common.chosen_results(spark, data_dir, name=name), ["season"])
 
 
 def athlete_season_history(
     spark: SparkSession, data_dir: str, name: str | None = None, seasons: tuple[int, int] = standings.CHARTED_SEASONS
 ) -> DataFrame:
     """A gap-free series of cup points over a range of seasons, for every athlete or the chosen one."""
-    return standings.season_history(selection.slice_results(common.results(spark, data_dir), name=name), *seasons)
+    return standings.season_history(common.chosen_results(spark, data_dir, name=name), *seasons)
 
 
 def actual_podiums(spark: SparkSession, data_dir: str, race_id: str | None = None) -> DataFrame:
     """The podium of every race, or the chosen one, ties included."""
-    return standings.actual_podiums(selection.slice_results(common.results(spark, data_dir), race_id=race_id))
+    return standings.actual_podiums(common.chosen_results(spark, data_dir, race_id=race_id))
 
 
 def selector_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """What keeps the jobs fast on a cluster: narrow scans, one parse per page, and no task left with a huge file."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from startgate.operators import cleaning, validation
+from startgate.operators import cleaning, crawl, extraction, validation
 from startgate.queries import pages, reports
 from startgate.sources.scratch import materialize
-from tests.builders import frame, race_file
+from tests.builders import frame, race_file, seasons_of_races
+from tests.comparing import assert_same_rows
 
 
 def plan_of(rows, capsys) -> str:
@@ -30,6 +34,66 @@ def test_a_race_page_is_parsed_once_for_all_its_columns(spark, small_data, capsy
     assert len(re.findall(r"\(\d+\) MapInArrow", plan)) == 1
 
 
+def test_a_chosen_leaderboard_is_filtered_before_any_shuffle(spark, small_data, capsys):
+    boards = reports.season_leaderboards(spark, small_data, 2024, "women")
+    steps = plan_of(boards, capsys).split("\n\n", 1)[1]
+    assert max(steps.index("= 2024"), steps.index("Men")) < steps.index("hashpartitioning")
+    assert_same_rows(boards, reports.season_leaderboards(spark, small_data).where("season = 2024 AND gender = 'women'"))
+
+
+def test_only_the_html_of_the_chosen_seasons_is_read(spark, small_data, capsys):
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(pages.read_season_pages(spark, small_data), capsys))
+    (pushed,) = [filters for filters, read in scans if "html" in read]
+    assert "GreaterThanOrEqual(season_code,2025)" in pushed and "LessThanOrEqual(season_code,2025)" in pushed
+
+
+@pytest.mark.parametrize("query", [pages.assemble_raw_results, pages.walk_season_links])
+def test_html_is_not_shuffled_where_the_ids_are_too_many_to_broadcast(
+    spark, small_data, configure, monkeypatch, capsys, query
+):
+    expected = query(spark, small_data).toArrow()
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(crawl, "MAX_BROADCAST_IDS", 0)
+    monkeypatch.setattr(extraction, "BYTES_PER_CORE", 0)
+    rows = query(spark, small_data)
+    moved = re.findall(r"\(\d+\) (?:\w*Exchange|Sort).*\nInput (.*)", plan_of(rows, capsys))
+    assert moved and not any("html" in columns for columns in moved)
+    assert_same_rows(rows, expected)
+
+
+def rows_scanned(rows) -> int:
+    """Run a query, and count the rows that its scans deliver. Adaptive execution must be off."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(leaves.apply(n).metrics().apply("numOutputRows").value() for n in range(leaves.size()))
+
+
+def test_one_race_or_one_season_is_read_without_the_rest(spark, warehouse, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    history = frame(spark, seasons_of_races(400, starters=10))
+    raw, clean, features = (warehouse[name] for name in ("raw", "clean", "features"))
+    raw.replace(history)
+    features.replace(clean.replace(cleaning.clean_rows(history)))
+
+    # A micro-batch looks up its files in the raw store, and its athletes' seasons in the clean table.
+    arrival = materialize(cleaning.with_season(cleaning.type_rows(frame(spark, seasons_of_races(400, 10)[2000:2010]))))
+    for rows in (
+        raw.lookup(arrival.select(*raw.key)),
+        clean.lookup(arrival.select(*warehouse["athlete_points"].key)),
+        features.read(2025, 2025),
+        features.read().where("date >= '2032-01-01'"),
+    ):
+        assert 10 <= rows_scanned(rows) < 4_000 / 5
+
+
+def test_a_huge_file_is_stored_in_several_parts(spark, warehouse, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    lines = F.explode(F.sequence(F.lit(1), F.lit(8_000)))
+    warehouse["raw"].replace(frame(spark, race_file("huge", "A")).withColumn("row_pos", lines))
+    sizes = [pq.read_metadata(part).num_rows for part in Path(warehouse.location("raw")).rglob("*.parquet")]
+    assert sum(sizes) == 8_000 and max(sizes) < 2_000
+
+
 def test_a_huge_file_is_split_even_where_nothing_is_broadcast(spark, configure, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
