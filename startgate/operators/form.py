@@ -27,11 +27,14 @@ TEAM = ("country", "discipline")
 HISTORY_COLUMNS = ("race_id", "name", "date", "country", "discipline", "wcp")
 
 _TEAM_DAY = [*TEAM, "date"]
+# The group and order of each kind of running form, by the prefix of its columns.
+_RUNNING_WINDOWS = {"wcp": (ATHLETE, ("date", "race_id")), "team_wcp": (TEAM, ("name", "date", "race_id"))}
 
 
 def _with_running(
-    rows: DataFrame, basis: DataFrame, prefix: str, keys: Sequence[str], order: Sequence[str], sizes: Sequence[int]
+    rows: DataFrame, basis: DataFrame, prefix: str, sizes: Sequence[int], n_rows: int | None = None
 ) -> DataFrame:
+    keys, order = _RUNNING_WINDOWS[prefix]
     known = F.col(keys[0]).isNotNull()
 
     def columns(window: WindowSpec) -> dict[str, Column]:
@@ -41,13 +44,13 @@ def _with_running(
         }
         return {**means, f"{prefix}_last_1": F.when(known, F.lag("wcp", 1, 0).over(window)).otherwise(0)}
 
-    groups = OrderedGroups(basis.select(*keys, *order, "wcp"), keys, order)
+    groups = OrderedGroups(basis.select(*keys, *order, "wcp"), keys, order, n_rows)
     return groups.compute(rows, columns, reach=max(*sizes, 2) - 1)
 
 
 def with_athlete_form(results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:
     """Add the athlete's mean points up to and including each race, and the previous race's points."""
-    return _with_running(results, results, "wcp", ATHLETE, ("date", "race_id"), sizes)
+    return _with_running(results, results, "wcp", sizes)
 
 
 def with_team_form(
@@ -58,12 +61,13 @@ def with_team_form(
     Where ``results`` is costly to read again, ``basis`` may give the same results from storage.
     """
     basis = results if basis is None else basis
-    return _with_running(results, basis, "team_wcp", TEAM, ("name", "date", "race_id"), sizes)
+    return _with_running(results, basis, "team_wcp", sizes)
 
 
 def with_running_form(results: DataFrame, sizes: Sequence[int] = FORM_SIZES) -> DataFrame:
     """Add the athlete and team form of the feature table."""
-    return with_team_form(with_athlete_form(results, sizes), sizes, basis=results)
+    n_rows = results.count()
+    return _with_running(_with_running(results, results, "wcp", sizes, n_rows), results, "team_wcp", sizes, n_rows)
 
 
 def _earlier_form(value: str, prefix: str, window: WindowSpec, sizes: Sequence[int]) -> dict[str, Column]:

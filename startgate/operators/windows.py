@@ -105,13 +105,14 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, position: st
 class OrderedGroups:
     """The groups of a table in a total order, with a plan for dividing oversized ones."""
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], order: Order):
+    def __init__(self, table: DataFrame, keys: Sequence[str], order: Order, n_rows: int | None = None):
+        """``n_rows`` spares a count of the table where several orders are planned for it."""
         self._keys = list(keys)
         self._table = self._hashed(table)
         self._group = [_GROUP_HASH, *keys]
         self._order = sort_keys(order)
         self._total_order = sort_keys([_GROUP_HASH, *order])
-        self._cuts = self._plan_cuts()
+        self._cuts = self._plan_cuts(table.count() if n_rows is None else n_rows)
 
     @property
     def slices(self) -> int:
@@ -162,10 +163,9 @@ class OrderedGroups:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_GROUP_HASH, _group_hash(self._keys))
 
-    def _plan_cuts(self) -> list[Row]:
+    def _plan_cuts(self, total: int) -> list[Row]:
         """Evenly spaced rows as ``group`` hash and JSON sort ``key``; none if all groups are small."""
         conf = self._table.sparkSession.conf
-        total = self._table.count()
         wanted = max(int(conf.get("spark.sql.shuffle.partitions")), total // MAX_SLICE_ROWS)
         least_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
         slices = min(wanted, total // least_rows, MAX_SLICES)
