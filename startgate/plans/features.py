@@ -33,8 +33,16 @@ def update_features(file_ids: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def add_delivery(delivery: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store a delivery, clean its files with unseen names and rebuild the features; return the clean rows added."""
-    added = clean.clean_new(ingest.store_delivery(delivery, warehouse), warehouse)
+    """Store and clean a delivery's files with unseen names, rebuild the features, and return the clean rows added.
+
+    A stored file is never changed. One that a stopped run stored but did not clean is cleaned now.
+    """
+    raw = warehouse["raw"]
+    pending = materialize(deliveries.pending_files(delivery, warehouse["done"].read()))
+    unseen = materialize(deliveries.pending_files(pending, raw.lookup(pending)))
+    if not unseen.isEmpty():
+        ingest.store_delivery(delivery.join(unseen, "source_id", "left_semi"), warehouse)
+    added = clean.clean_new(raw.lookup(pending), warehouse)
     build_features(warehouse)
     return added
 
