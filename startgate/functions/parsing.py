@@ -32,6 +32,14 @@ def start_hour(start_time: Column) -> Column:
     return to_number(F.coalesce(F.substring_index(start_time, ":", 1), F.lit("0")))
 
 
+def hundredths(time: Column) -> Column:
+    """A race time such as ``50.90`` or ``1:41.96`` in hundredths of a second. A time of zero is none."""
+    well_formed = F.when(time.rlike(r"\A[0-9]{1,3}(:[0-5][0-9])?\.[0-9]{2}\z"), time)
+    minutes = F.when(time.contains(":"), F.substring_index(well_formed, ":", 1).try_cast("int")).otherwise(0)
+    rest = F.replace(F.substring_index(well_formed, ":", -1), F.lit(".")).try_cast("int")
+    return F.nullif(6_000 * minutes + rest, F.lit(0))
+
+
 def is_place(text: Column) -> Column:
     """Whether text divides into exactly one venue and one host, like ``Wengen (SUI)``."""
     removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(_HOST_OPENER)))

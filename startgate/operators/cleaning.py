@@ -21,8 +21,8 @@ def as_raw(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: missing for name in schemas.TEXT_COLUMNS if name not in present})
 
 
-def type_rows(raw: DataFrame) -> DataFrame:
-    """The clean columns of each raw row but those of training runs. Nothing is validated, and repeats stay."""
+def type_rows(raw: DataFrame, *kept: str) -> DataFrame:
+    """The clean and ``kept`` columns of each raw row but training runs. Nothing is validated, and repeats stay."""
     kind, place = F.col("details_competition_type"), F.col("competition_location")
     parsed = raw.where(~race.is_training(F.col("competition_type"))).withColumns({
         "date": parsing.parse_race_date(F.col("date")),
@@ -48,7 +48,7 @@ def type_rows(raw: DataFrame) -> DataFrame:
         **race.season_phase(F.month(date)),
         **race.bib_bands(F.col("bib_number")),
         **race.nation_flags(country, ignore_case=ignore_case),
-    }).select(*schemas.CLEAN.names)
+    }).select(*schemas.CLEAN.names, *kept)
 
 
 def clean_rows(accepted: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ CHARTED_SEASONS = (2015, 2024)
 MOST_POINTS = (falling("wcp"), "name")
 
 
-def _positioned(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
+def positioned(rows: DataFrame, keys: Sequence[str], order: Order, name: str = "position") -> DataFrame:
+    """Number the rows of each table of standings from 1, however long it is."""
     return number_rows(materialize(rows), keys, order, name).withColumn(name, F.col(name).cast("int"))
 
 
@@ -54,7 +55,7 @@ def season_standings(results: DataFrame) -> DataFrame:
         F.sum("podium").alias("podiums"),
         F.sum("wcp").alias("wcp"),
     )
-    return _positioned(totals, BOARD, MOST_POINTS)
+    return positioned(totals, BOARD, MOST_POINTS)
 
 
 def standings_movement(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def nation_standings(results: DataFrame) -> DataFrame:
         F.count("*").alias("n_athletes"),
         F.min(F.struct(-F.col("wcp"), "name"))["name"].alias("top_athlete"),
     )
-    return _positioned(teams, ["season"], [falling("wcp"), "country"])
+    return positioned(teams, ["season"], [falling("wcp"), "country"])
 
 
 def season_history(
@@ -102,7 +103,7 @@ def actual_podiums(results: DataFrame) -> DataFrame:
         "race_id", "name", "date", "country", "total_rank",
         (PODIUM_SIZE + 1 - F.col("total_rank")).alias("bar_height"),
     )
-    return _positioned(steps, ["race_id"], ["total_rank", "name"], "display_order")
+    return positioned(steps, ["race_id"], ["total_rank", "name"], "display_order")
 
 
 def race_outcomes(results: DataFrame) -> DataFrame:

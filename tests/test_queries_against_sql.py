@@ -3,18 +3,19 @@
 import pyarrow.parquet as pq
 import pytest
 
-from startgate.queries import form, model_inputs, pages, race_files, reports, sql, streams
+from startgate.queries import athletes, form, model_inputs, pages, race_files, reports, sql, streams
 from tests import builders
 from tests.builders import later, race_file, raw_row, records
 from tests.comparing import assert_same_rows, sql_result
 
 QUERIES = {
     name: getattr(module, name)
-    for module in (race_files, reports, form, model_inputs, pages, streams)
+    for module in (race_files, reports, athletes, form, model_inputs, pages, streams)
     for name in sql.names()
     if hasattr(module, name)
 }
 NAMES = ["", " ", "a", "A", "Zoë", "Zoë", "\U0001f3bf", "￿", "two\nlines", "A"]
+TIMES = ["1:41.96", "50.90", "050.90", "0.00", "1:60.00", "999:59.99", "1.5", " 1.00", "1.00\n", None]
 
 
 @pytest.fixture(scope="module")
@@ -29,6 +30,11 @@ def data_dir(small_data, tmp_path_factory):
         *race_file("no finisher", NAMES, rank="", date="march 01, 2026", competition_location=" ()"),
         *race_file("training", "AB", competition_type="Training", date=None),
         *race_file("broken", ["A", None, "C"]),
+        *race_file("namesakes", ["a", "\u00a0A\u2003", "Two lines"], birthyear="1970", date="March 2, 2026"),
+        *(
+            row | {"total_time": time, "run_1_time": other}
+            for row, time, other in zip(race_file("times", "ABCDEFGHIJ", date="March 3, 2026"), TIMES, TIMES[::-1])
+        ),
         raw_row(source_id="", row_pos=-1, rank="0", date="May 1, 0999", landed_at=later(-500_000)),
     ]
     delivered = [
