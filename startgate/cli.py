@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 
 from startgate import schemas
 from startgate.ml.families import BOOSTING, FAMILIES, family_of
-from startgate.operators import cleaning, selection, standings
-from startgate.plans import clean, features, ingest, predict, run_all, train, upcoming
+from startgate.operators import cleaning, race_times, ratings, register, selection, standings
+from startgate.plans import clean, features, ingest, predict, projection, retrain, run_all, train, upcoming
 from startgate.session import build_session
 from startgate.sources.inputs import read_table
 from startgate.sources.warehouse import TABLES, Warehouse
@@ -55,8 +55,8 @@ def _pages(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return read_table(warehouse.spark, args.pages, schemas.RACE_PAGES)
 
 
-def _results(warehouse: Warehouse, **chosen) -> DataFrame:
-    return selection.slice_results(cleaning.with_season(warehouse["features"].read()), **chosen)
+def _results(warehouse: Warehouse, season: int | None = None, **chosen) -> DataFrame:
+    return selection.slice_results(cleaning.with_season(warehouse["features"].read(season, season)), **chosen)
 
 
 @_job("crawl", "pages", "first-season", "last-season", "only-new")
@@ -164,6 +164,50 @@ def _upcoming(warehouse, args):
     return upcoming.predict(start_lists, results, warehouse, name)
 
 
+@_job("retrain", "delivery")
+def _retrain(warehouse, args):
+    """Add a delivery's new files, refit the podium models, and replace those whose successor is no worse."""
+    return retrain.retrain_after(read_table(warehouse.spark, args.delivery, schemas.LANDED_RAW), warehouse)
+
+
+@_job("calibration", "model")
+def _calibration(warehouse, args):
+    """Show the saved models' predicted podium chances beside the observed rates."""
+    return predict.calibration(warehouse, [args.model] if args.model else FAMILIES).orderBy("model", "band")
+
+
+@_job("importance", "model")
+def _importance(warehouse, args):
+    """Show which inputs the saved models rely on."""
+    return predict.input_importance(warehouse, [args.model] if args.model else FAMILIES).orderBy("position", "model")
+
+
+@_job("project", "start-lists")
+def _project(warehouse, args):
+    """Store the running season's standings with the points expected from the races still to come."""
+    start_lists = read_table(warehouse.spark, args.start_lists, schemas.START_LISTS)
+    projected = projection.project_standings(warehouse["features"].read(), start_lists, warehouse)
+    return projected.orderBy("projected_position", "gender")
+
+
+@_job("register")
+def _register(warehouse, args):
+    """Store the register that joins the spellings of each athlete and tells namesakes apart."""
+    warehouse["register"].replace(register.athlete_register(warehouse["features"].read()))
+
+
+@_job("ratings")
+def _ratings(warehouse, args):
+    """Show each athlete's strength per discipline, from whole finishing orders."""
+    return ratings.rate_athletes(warehouse["features"].read()).orderBy("position", "gender", "discipline")
+
+
+@_job("gaps")
+def _gaps(warehouse, args):
+    """Show each starter's gap to the best time and the places gained after the first run."""
+    return race_times.time_gaps(warehouse["raw"].read())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="startgate", description="Alpine race analytics on Spark.")
     parser.add_argument("--warehouse", required=True, help="root folder of the stored tables and models")

@@ -14,9 +14,13 @@ PARALLEL_JOBS = 12
 T = TypeVar("T")
 
 
-def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
-    """Run the jobs in threads that inherit the caller's job group, and return their results in order."""
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLEL_JOBS_SETTING, str(PARALLEL_JOBS))))
+def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_most: int | None = None) -> list[T]:
+    """Run the jobs in threads that inherit the caller's job group, and return their results in order.
+
+    ``at_most`` lowers the number that run at once, for jobs that each hold much memory.
+    """
+    allowed = int(spark.conf.get(PARALLEL_JOBS_SETTING, str(PARALLEL_JOBS)))
+    pool = ThreadPoolExecutor(min(allowed, at_most or allowed))
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -19,6 +19,7 @@ from startgate import schemas
 
 # The vector of encoded inputs, and the vector of their terms of degree one and two.
 ENCODED, TERMS = "encoded", "terms"
+MAX_CATEGORIES = 1_000
 
 
 class NoTrainingRows(ValueError):
@@ -56,10 +57,12 @@ class Encoding:
             F.count("*"),
             F.array(*(F.avg(name) for name in inputs.numeric)),
             F.array(*(F.stddev_pop(name) for name in inputs.numeric)),
-            F.array(*(F.sort_array(F.collect_set(name)) for name in inputs.categorical)),
+            F.array(*(F.slice(F.sort_array(F.collect_set(c)), 1, MAX_CATEGORIES + 1) for c in inputs.categorical)),
         ).first()
         if not n_rows:
             raise NoTrainingRows("There are no training rows")
+        if any(len(values) > MAX_CATEGORIES for values in categories):
+            raise ValueError(f"A categorical input may have at most {MAX_CATEGORIES} values")
         return cls(
             n_rows,
             dict(zip(inputs.numeric, means)),

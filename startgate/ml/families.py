@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 
@@ -13,9 +13,8 @@ FOREST, BOOSTING, LASSO = "rf", "gb", "lasso"
 DISPLAY_NAMES = {FOREST: "Random Forest", BOOSTING: "Gradient Boosting", LASSO: "Lasso"}
 FAMILIES = tuple(DISPLAY_NAMES)
 SEED = 1
-# Every iteration of the logistic solver is a pass over the rows. The first tolerance is enough for
-# predictions. Telling which terms drop out takes the second, and about twice as many passes.
-LOGISTIC_TOLERANCE, FINE_LOGISTIC_TOLERANCE = 5e-4, 1.5e-4
+# Every iteration of the logistic solver is a pass over the rows. This ends it within 1% of its objective.
+LOGISTIC_TOLERANCE = 1.5e-4
 
 Settings = Mapping[str, float]
 Grid = Mapping[str, Sequence[float]]
@@ -78,6 +77,23 @@ def complete_settings(name: str, target: Target, chosen: Settings | None = None)
     return untuned | dict(chosen or {})
 
 
+def settings_of(name: str, fitted: Model, n_rows: int) -> Settings:
+    """The settings with which a podium model's last stage was fitted on ``n_rows`` rows."""
+    if family_of(name) == LASSO:
+        return {"c": 1 / (fitted.getRegParam() * n_rows)}
+    trees = {"n_trees": fitted.getNumTrees, "max_depth": fitted.getMaxDepth()}
+    if family_of(name) == FOREST:
+        return trees | {"min_leaf": fitted.getMinInstancesPerNode()}
+    return trees | {"learning_rate": fitted.getStepSize()}
+
+
+def most_nodes(name: str, target: Target, settings: Settings | None, n_rows: int) -> int:
+    """A bound on the tree nodes of a fit, all of which Spark ML holds in one process."""
+    settings = complete_settings(name, target, settings)
+    n_leaves = min(2 ** settings.get("max_depth", 0), max(n_rows // settings.get("min_leaf", 1), 1))
+    return settings.get("n_trees", 0) * (2 * n_leaves - 1)
+
+
 def learner(name: str, target: Target, settings: Settings | None, n_rows: int, **params) -> Estimator:
     """The Spark ML learner for ``n_rows`` encoded rows. ``params`` are further Spark ML parameters."""
     family, settings = family_of(name), complete_settings(name, target, settings)
@@ -92,6 +108,8 @@ def learner(name: str, target: Target, settings: Settings | None, n_rows: int, *
             minInstancesPerNode=settings["min_leaf"],
             featureSubsetStrategy="sqrt" if target.is_binary else "all",
             cacheNodeIds=True,
+            # A forest's lineage grows by a step per level, too little to be worth writing out.
+            checkpointInterval=-1,
             maxMemoryInMB=512,
             seed=SEED,
         )

@@ -4,13 +4,14 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from startgate.concurrency import run_together
 from startgate.ml.families import FAMILIES, family_of
 from startgate.sources.store import Versions
 
-_PART = "model"
+_PART, _RACES = "model", "races"
 
 
 class ModelRegistry:
@@ -23,19 +24,24 @@ class ModelRegistry:
         self.spark = spark
         self.location = location.rstrip("/")
 
-    def save(self, name: str, model: PipelineModel) -> None:
-        """Make a model the current one of its family."""
+    def save(self, name: str, model: PipelineModel, train: DataFrame) -> None:
+        """Make a model the current one of its family, with a record of the races in its training rows."""
         versions = self._versions(name)
         with versions.writing() as version:
             model.write().session(self.spark).save(versions.folder(_PART, version))
+            train.groupBy("race_id").agg(F.count("*").alias("n_rows")).write.parquet(versions.folder(_RACES, version))
 
     def load(self, name: str) -> PipelineModel:
         """The current model of a family."""
         return PipelineModel.read().session(self.spark).load(self._versions(name).latest(_PART))
 
-    def save_all(self, models: Mapping[str, PipelineModel]) -> None:
-        """Save several models side by side."""
-        run_together(self.spark, [partial(self.save, *named) for named in models.items()])
+    def races(self, name: str) -> DataFrame:
+        """The ``race_id`` and ``n_rows`` of each race that the current model of a family learned from."""
+        return self.spark.read.schema("race_id string, n_rows long").parquet(self._versions(name).latest(_RACES))
+
+    def save_all(self, models: Mapping[str, PipelineModel], train: DataFrame) -> None:
+        """Save several models of the same training rows side by side."""
+        run_together(self.spark, [partial(self.save, *named, train) for named in models.items()])
 
     def load_all(self, names: Iterable[str] = FAMILIES) -> dict[str, PipelineModel]:
         """Several models by short name."""
@@ -43,4 +49,4 @@ class ModelRegistry:
         return dict(zip(wanted, run_together(self.spark, [partial(self.load, name) for name in wanted])))
 
     def _versions(self, name: str) -> Versions:
-        return Versions(self.spark, f"{self.location}/{family_of(name)}", [_PART])
+        return Versions(self.spark, f"{self.location}/{family_of(name)}", [_PART, _RACES])

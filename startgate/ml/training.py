@@ -16,17 +16,23 @@ from startgate.ml.encoding import ENCODED, Encoding, Inputs, polynomial_stage
 from startgate.ml.families import PODIUM, Settings, Target
 from startgate.sources.scratch import shared_folder
 
-# The fewest rows that make a task worth scheduling, and the most that it can keep in memory. A
-# forest works on 500 trees at once, whereas the other families make hundreds of light passes.
+# The rows that make a task worth scheduling, and the most that it can keep in memory. A forest
+# works on 500 trees at once, whereas the other families make hundreds of light passes.
 TASK_ROWS = {
-    families.FOREST: (2_000, 100_000),
-    families.BOOSTING: (10_000, 2_000_000),
-    families.LASSO: (10_000, 500_000),
+    families.FOREST: (30_000, 100_000),
+    families.BOOSTING: (50_000, 2_000_000),
+    families.LASSO: (50_000, 500_000),
 }
+# Beyond this many tasks, each gets more rows rather than each pass more tasks.
+LIGHT_TASKS = 64
 
 
 class TrainingSet:
-    """Training rows, encoded and cached once for any number of fits. Use it in a ``with`` block."""
+    """Training rows, encoded and cached for any number of fits. Use it in a ``with`` block.
+
+    Spark ML draws its samples per partition. Here the partitions and their order follow from the rows
+    alone, so a seed gives the same model on any cluster, and after the loss of an executor.
+    """
 
     def __init__(self, train: DataFrame, target: Target = PODIUM, inputs: Inputs = Inputs()):
         self.spark = train.sparkSession
@@ -35,29 +41,38 @@ class TrainingSet:
         # Boosting cuts its ever longer lineage by checkpoints in this folder.
         shared_folder(self.spark)
 
-        self._cores = self.spark.sparkContext.defaultParallelism
-        used = [target.column, *inputs.numeric, *inputs.categorical, *inputs.binary]
-        # Sorted partitions come back in the same order after an executor is lost, so each row keeps
-        # its bootstrap counts and its residual.
-        spread = train.select(*used).repartition(self._tasks(families.FOREST)).sortWithinPartitions(F.xxhash64(*used))
-        self.rows = PipelineModel(self.encoding.stages()).transform(spread).select(target.column, ENCODED)
+        used = [*inputs.numeric, *inputs.categorical, *inputs.binary, target.column]
+        # Similar rows reach the same tree nodes, which is quicker if they follow each other.
+        order = [sum(map(F.col, inputs.numeric), F.lit(0.0)), *used]
+
+        def arranged(n_tasks: int) -> DataFrame:
+            spread = train.select(*used).repartition(n_tasks, *used).sortWithinPartitions(*order)
+            return PipelineModel(self.encoding.stages()).transform(spread).select(target.column, ENCODED)
+
+        self._arrangements = {n_tasks: arranged(n_tasks) for n_tasks in set(map(self._tasks, families.FAMILIES))}
 
     def __enter__(self) -> "TrainingSet":
-        self.rows.persist().count()
+        for rows in self._arrangements.values():
+            rows.persist()
         return self
 
     def __exit__(self, *error) -> None:
-        self.rows.unpersist()
+        for rows in self._arrangements.values():
+            rows.unpersist()
+
+    def _tasks(self, family: str) -> int:
+        n_rows, (usual, most) = self.encoding.n_rows, TASK_ROWS[family]
+        return max(min(math.ceil(n_rows / usual), LIGHT_TASKS), math.ceil(n_rows / most))
 
-    def _tasks(self, family: str, fits_at_once: int = 1) -> int:
-        n_rows, (fewest, most) = self.encoding.n_rows, TASK_ROWS[family]
-        return max(min(math.ceil(self._cores / fits_at_once), n_rows // fewest), math.ceil(n_rows / most))
+    def rows(self, family: str) -> DataFrame:
+        """The target and encoded inputs, in the partitions on which a family is fitted."""
+        return self._arrangements[self._tasks(family)]
 
-    def fit(self, name: str, settings: Settings | None = None, fits_at_once: int = 1, **params) -> PipelineModel:
-        """Fit one family, on its share of the cores. ``params`` are passed to its Spark ML learner."""
+    def fit(self, name: str, settings: Settings | None = None, **params) -> PipelineModel:
+        """Fit one family. ``params`` are passed to its Spark ML learner."""
         family = families.family_of(name)
         expansion = [polynomial_stage()] if family == families.LASSO else []
-        rows = PipelineModel(expansion).transform(self.rows.coalesce(self._tasks(family, fits_at_once)))
+        rows = PipelineModel(expansion).transform(self.rows(family))
         fitted = families.learner(family, self.target, settings, self.encoding.n_rows, **params).fit(rows)
         return PipelineModel([*self.encoding.stages(), *expansion, fitted])
 

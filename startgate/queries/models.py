@@ -6,23 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from startgate.ml import families, studies, training, tuning
+from startgate import schemas
+from startgate.ml import diagnostics, families, studies, training, tuning
+from startgate.ml.encoding import NoTrainingRows
 from startgate.ml.families import BOOSTING, FOREST, LASSO, POINTS, Grid, Settings, Target
-from startgate.operators import cleaning
+from startgate.operators import cleaning, splits
 from startgate.operators.selection import REPORT_FROM_DATE
-from startgate.plans import predict, run_all, train, upcoming
+from startgate.plans import clean, features, predict, projection, retrain, run_all, train, upcoming
 from startgate.queries import common
 from startgate.queries.model_inputs import empty_without_training, train_and_holdout, with_model_inputs
 from startgate.schemas import RESULT_KEY
 from startgate.sources.inputs import read_input
 from startgate.sources.warehouse import TABLES, Warehouse
 
-# A first look at each family: the middle of its full grid, at a small part of the cost.
-SCREENING_GRIDS = {
-    FOREST: {"max_depth": (1, 2, 3, 5), "min_leaf": (5, 50)},
-    BOOSTING: {"learning_rate": (0.1, 0.5), "max_depth": (1, 3), "n_trees": (5, 10, 25, 50)},
-}
-SCREENING_PENALTIES = (0.005, 0.01, 0.05)
 # Small models from within each grid, for queries that need saved models but no search.
 WORKING_SETTINGS = {
     FOREST: {"max_depth": 5, "min_leaf": 50},
@@ -31,22 +27,17 @@ WORKING_SETTINGS = {
 }
 
 _CHANCES = "race_id string, name string, podium int, probability double"
-_ESTIMATES = "race_id string, name string, wcp int, predicted_wcp double"
 _COUNTS = "n_actual long, n_predicted long, hits long"
 _METRICS = f"{_COUNTS}, accuracy double, precision double, recall double, f1 double"
 _TRIALS = "fold_accuracy array<double>, mean_accuracy double, is_best boolean, n_train_rows long"
 _CHOICE = "model string, n_trees int, max_depth int, min_leaf int, learning_rate double"
 
 
-def _screening_grids(target: Target) -> dict[str, Grid]:
-    return {**SCREENING_GRIDS, LASSO: {target.penalty: SCREENING_PENALTIES}}
-
-
 @empty_without_training(_CHANCES)
 def _holdout_chances(spark: SparkSession, data_dir: str, family: str, settings: Settings) -> DataFrame:
     training_rows, holdout = train_and_holdout(spark, data_dir)
     models = train.models_of(Warehouse.temporary(spark))
-    models.save(family, training.fit_model(training_rows, family, settings=settings))
+    models.save(family, training.fit_model(training_rows, family, settings=settings), training_rows)
     return training.score(models.load(family), holdout).select(*RESULT_KEY, "podium", "probability")
 
 
@@ -65,11 +56,21 @@ def lasso_podium_classifier(spark: SparkSession, data_dir: str, **settings: floa
     return _holdout_chances(spark, data_dir, LASSO, settings)
 
 
-@empty_without_training(_ESTIMATES)
 def _holdout_estimates(spark: SparkSession, data_dir: str, family: str, target: str, settings: Settings) -> DataFrame:
-    training_rows, holdout = train_and_holdout(spark, data_dir)
-    model = training.fit_model(training_rows, family, Target(target, is_binary=False), settings)
-    return training.score(model, holdout, f"predicted_{target}").select(*RESULT_KEY, target, f"predicted_{target}")
+    numbers = {field.name for field in schemas.CLEAN if field.dataType == schemas.INT} - set(schemas.MODEL_INPUTS)
+    if target not in numbers:
+        raise ValueError(f"The target must be a number that is not a model input: {', '.join(sorted(numbers))}")
+    results = common.results_for_models(spark, data_dir, target)
+    if not results.where(F.isnull(target)).isEmpty():
+        raise ValueError(f"The target {target} is missing in some results")
+
+    training_rows, holdout = splits.split_rows(with_model_inputs(results))
+    estimate = f"predicted_{target}"
+    try:
+        model = training.fit_model(training_rows, family, Target(target, is_binary=False), settings)
+    except NoTrainingRows:
+        return spark.createDataFrame([], f"race_id string, name string, {target} int, {estimate} double")
+    return training.score(model, holdout, estimate).select(*RESULT_KEY, target, estimate)
 
 
 def forest_points_regressor(spark: SparkSession, data_dir: str, target: str = "wcp", **settings: float) -> DataFrame:
@@ -104,8 +105,9 @@ def boosting_stage_curve(
 
 
 def _search(spark: SparkSession, data_dir: str, family: str, grid: Grid) -> DataFrame:
-    search = tuning.tune(train_and_holdout(spark, data_dir)[0], {family: grid})[family]
-    train.models_of(Warehouse.temporary(spark)).save(family, search.model)
+    training_rows, _ = train_and_holdout(spark, data_dir)
+    search = tuning.tune(training_rows, {family: grid})[family]
+    train.models_of(Warehouse.temporary(spark)).save(family, search.model, training_rows)
     return search.table(spark)
 
 
@@ -119,17 +121,11 @@ def tune_forest_classifier(spark: SparkSession, data_dir: str, grid: Grid = fami
 def tune_boosted_classifier(spark: SparkSession, data_dir: str, grid: Grid = families.BOOSTING_GRID) -> DataFrame:
     """The cross-validated accuracy of boosting at every rate, depth and number of trees.
 
-    The full grid takes some 220,000 passes over the training rows. Try ``screen_boosted_settings``
-    first, then pass the part of the grid that looks promising.
+    The full grid takes some 220,000 passes over the training rows, which means hours.
     """
     return _search(spark, data_dir, BOOSTING, grid)
 
 
-def screen_boosted_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of boosting at sixteen inexpensive settings."""
-    return tune_boosted_classifier(spark, data_dir, SCREENING_GRIDS[BOOSTING])
-
-
 @empty_without_training(f"c double, {_TRIALS}")
 def tune_lasso_classifier(spark: SparkSession, data_dir: str, grid: Grid = families.full_grid(LASSO)) -> DataFrame:
     """The cross-validated accuracy of the sparse podium model at every penalty."""
@@ -140,10 +136,11 @@ def tune_lasso_classifier(spark: SparkSession, data_dir: str, grid: Grid = famil
 def tune_points_regressors(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] | None = None) -> DataFrame:
     """The best settings of each points regressor, with their R-squared on folds and holdout.
 
-    Without ``grids``, the screening grids are searched.
+    Without ``grids``, all three families are searched in full, which takes hours.
     """
     training_rows, holdout = train_and_holdout(spark, data_dir)
-    searches = tuning.tune(training_rows, grids or _screening_grids(POINTS), POINTS)
+    grids = grids or {family: families.full_grid(family, POINTS) for family in families.FAMILIES}
+    searches = tuning.tune(training_rows, grids, POINTS)
     scored = training.score_all({family: search.model for family, search in searches.items()}, holdout)
     on_holdout = scored.agg(
         F.count("*").alias("n_holdout_rows"), *(training.quality(POINTS, F.col(name)).alias(name) for name in searches)
@@ -158,10 +155,10 @@ def tune_points_regressors(spark: SparkSession, data_dir: str, grids: Mapping[st
 def train_podium_models(spark: SparkSession, data_dir: str, grids: Mapping[str, Grid] | None = None) -> DataFrame:
     """The settings chosen by tuning and saving the three podium models.
 
-    Without ``grids``, the screening grids are searched.
+    Without ``grids``, all three families are searched in full, which takes hours.
     """
     warehouse = common.warehouse_with_features(spark, data_dir)
-    return train.tune_models(warehouse, grids or _screening_grids(families.PODIUM))
+    return train.tune_models(warehouse, grids)
 
 
 def _warehouse_with_models(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -203,6 +200,42 @@ def race_forecast_board(
     return predict.forecast_board(_warehouse_with_models(spark, data_dir), race_id, family)
 
 
+@empty_without_training(
+    "model string, band int, n_rows long, n_podiums long, mean_probability double, podium_rate double, "
+    "n_holdout_rows long, calibration_error double"
+)
+def podium_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each saved model's probabilities can be taken at face value, in ten bands."""
+    return predict.calibration(_warehouse_with_models(spark, data_dir))
+
+
+@empty_without_training(
+    "model string, input_name string, n_rows long, base_error double, importance double, position int"
+)
+def podium_input_importance(
+    spark: SparkSession, data_dir: str, permutations: int = diagnostics.PERMUTATIONS, seed: int = 0
+) -> DataFrame:
+    """The inputs that each saved model relies on, by how much shuffling one raises its holdout error."""
+    return predict.input_importance(_warehouse_with_models(spark, data_dir), permutations=permutations, seed=seed)
+
+
+@empty_without_training(retrain.REPORT)
+def retrain_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved model against its successor after the new delivery, and which of the two is live."""
+    warehouse = Warehouse.temporary(spark)
+    clean.clean_all(common.raw_results(spark, data_dir), warehouse)
+    features.build_features(warehouse)
+    train.fit_models(warehouse, WORKING_SETTINGS)
+    return retrain.retrain_after(read_input(spark, data_dir, "new_results"), warehouse)
+
+
+@empty_without_training(TABLES["projection"][0])
+def project_season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest season's standings with the points expected from the races still to come."""
+    results, start_lists = common.results_for_models(spark, data_dir), read_input(spark, data_dir, "start_lists")
+    return projection.project_standings(results, start_lists, Warehouse.temporary(spark))
+
+
 @empty_without_training(TABLES["predictions"][0])
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked holdout predictions from saved pages alone: crawl, cleaning, features and training."""

@@ -1,8 +1,10 @@
 """Every model query from the input tables on, by its accuracy on held-out races that are made up for the test."""
 
+from unittest.mock import Mock
+
 import pytest
 
-from startgate.ml import families
+from startgate.ml import families, tuning
 from startgate.queries import models, streams
 from tests import builders
 from tests.builders import race_file, records
@@ -19,6 +21,7 @@ def data_dir(tmp_path_factory):
         tmp_path_factory.mktemp("races"),
         raw_results=rows[:1600] + odd,
         start_lists=rows[1600:] + odd[-2:],
+        new_results=rows[1580:],
         race_pages=builders.site_of(rows[:800]),
     )
 
@@ -63,6 +66,50 @@ def test_search(spark, data_dir, query, grid):
     assert trials.mean_accuracy.max() > 0.88
 
 
+@pytest.mark.parametrize(
+    ("query", "names", "target"),
+    [
+        (models.tune_forest_classifier, ["rf"], families.PODIUM),
+        (models.tune_boosted_classifier, ["gb"], families.PODIUM),
+        (models.tune_lasso_classifier, ["lasso"], families.PODIUM),
+        (models.train_podium_models, families.FAMILIES, families.PODIUM),
+        (models.tune_points_regressors, families.FAMILIES, families.POINTS),
+    ],
+)
+def test_a_search_covers_its_full_grids_unless_told_otherwise(monkeypatch, query, names, target):
+    tune = Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(tuning, "tune", tune)
+    monkeypatch.setattr(models, "train_and_holdout", Mock(return_value=(None, None)))
+    monkeypatch.setattr(models.common, "warehouse_with_features", Mock())
+    monkeypatch.setattr(models.train, "store_holdout", Mock())
+    with pytest.raises(InterruptedError):
+        query(None, "")
+    assert tune.call_args.args[1] == {name: families.full_grid(name, target) for name in names}
+
+
+def test_a_regressor_learns_any_complete_number_that_is_not_an_input(spark, data_dir):
+    rows = models.boosted_points_regressor(spark, data_dir, "racemonth").toPandas()
+    assert list(rows.predicted_racemonth > 9.5) == list(rows.racemonth == 10)
+    for target, complaint in {"age": "not a model input", "name": "must be a number", "total_rank": "missing"}.items():
+        with pytest.raises(ValueError, match=complaint):
+            models.lasso_points_regressor(spark, data_dir, target)
+
+
+def test_retraining_compares_both_generations_on_the_same_unseen_races(spark, data_dir):
+    rows = models.retrain_after_delivery(spark, data_dir).toPandas().set_index(["generation", "model"]).sort_index()
+    old, new = rows.loc["old"], rows.loc["new"]
+    assert (set(old.n_train_rows), set(new.n_train_rows), set(rows.n_rows)) == ({1423}, {1463}, {180})
+    assert list(new.is_live) == list(~old.is_live) == list(new.hits >= old.hits) and rows.f1.min() > 0.5
+
+
+def test_the_projection_adds_expected_to_earned_points(spark, data_dir):
+    rows = models.project_season_standings(spark, data_dir).toPandas()
+    assert set(rows.season) == {2024} and rows.n_remaining.sum() == 40
+    assert rows.expected_wcp.sum() / 40 == pytest.approx(rows.wcp.sum() / 40, rel=0.25)
+    ordered = rows.assign(total=-rows.wcp - rows.expected_wcp).sort_values(["total", "name"])
+    assert list(ordered.groupby("gender").cumcount() + 1) == list(ordered.projected_position)
+
+
 def test_choosing_settings(spark, data_dir):
     (classifier,) = records(models.train_podium_models(spark, data_dir, {"rf": {"max_depth": [1, 3]}}))
     assert classifier["cv_accuracy"] > 0.88 and classifier["n_train_races"] == 72

@@ -4,10 +4,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from startgate.ml import encoding, families, studies, training, tuning
+from startgate import schemas
+from startgate.ml import diagnostics, encoding, families, studies, training, tuning
 from startgate.ml.encoding import Encoding, Inputs, NoTrainingRows
 from startgate.ml.families import PODIUM, POINTS
 from startgate.ml.stages import staged_estimates
@@ -45,7 +47,7 @@ def holdout(stocked, train_rows):
 def models(stocked, train_rows):
     with training.TrainingSet(train_rows) as training_set:
         fitted = training_set.fit_all(SMALL | {"lasso": {"c": 0.01}})
-    train.models_of(stocked).save_all(fitted)
+    train.models_of(stocked).save_all(fitted, train_rows)
     return fitted
 
 
@@ -91,6 +93,49 @@ def test_rows_with_a_single_label_still_give_probabilities(train_rows, holdout,
     assert (abs(scored.select(*families.FAMILIES).toPandas() - label) < 0.2).all(axis=None)
 
 
+def test_a_seeded_forest_ignores_how_its_rows_arrive(train_rows, holdout, monkeypatch):
+    monkeypatch.setitem(training.TASK_ROWS, "rf", (600, 600))
+    forests = {}
+    for cores, rows in {2: train_rows.coalesce(1), 16: train_rows.repartition(7, "name")}.items():
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests[f"on_{cores}"] = training.fit_model(rows, "rf", settings=SMALL["rf"])
+    scored = training.score_all(forests, holdout).toPandas()
+    assert list(scored.on_2) == list(scored.on_16)
+
+
+def test_the_lasso_classifier_is_a_point_of_the_penalty_path(models, train_rows):
+    path = studies.penalty_path(train_rows, [0.01]).toPandas()
+    np.testing.assert_allclose(path.weight[1:], models["lasso"].stages[-1].coefficients.toArray(), atol=1e-6)
+
+
+def test_trained_rows_are_those_that_the_saved_model_learned_from(spark, stocked, models, tmp_path):
+    grown = Warehouse(spark, tmp_path, models=stocked.location("models"))
+    features.build_features(grown, cleaning.clean_rows(frame(spark, builders.seasons_of_races(120))))
+    assert tuples(predict.model_report(grown, ["gb"]), "n_rows", "n_trained_rows") == [(1300, 700)]
+
+
+def test_only_inputs_that_a_model_reads_are_important(train_rows, holdout):
+    model = training.fit_model(train_rows, "gb", PODIUM, SMALL["gb"], Inputs(("wcp_last_5",), ("gender",), ()))
+    found, again = (
+        diagnostics.permutation_importance({"gb": model}, rows, 2).orderBy("position").toPandas()
+        for rows in (holdout, materialize(holdout.repartition(3, "name")))
+    )
+    scored = training.score(model, holdout).toPandas()
+    assert list(found.input_name) == ["wcp_last_5", *sorted(set(schemas.MODEL_INPUTS) - {"wcp_last_5"})]
+    assert found.importance[0] > 0.03 and not found.importance[1:].any() and set(found.n_rows) == {200}
+    assert found.base_error[0] == pytest.approx(((scored.probability - scored.podium) ** 2).mean())
+    assert found.importance[0] == pytest.approx(again.importance[0])
+
+
+def test_calibration_by_hand(spark):
+    rows = [("m", 0.0, 0), ("m", 0.05, 1), ("m", 0.1, 0), ("m", 1.0, 1)]
+    bands = diagnostics.calibration(spark.createDataFrame(rows, "model string, probability double, podium int"))
+    assert tuples(bands, "band", "n_rows", "n_podiums", "mean_probability", "podium_rate") == [
+        (0, 2, 1, 0.025, 0.5), (1, 1, 0, 0.1, 0.0), *((n, 0, 0, None, None) for n in range(2, 9)), (9, 1, 1, 1.0, 1.0)
+    ]
+    assert tuples(bands, "n_holdout_rows", "calibration_error") == [(4, pytest.approx(1.05 / 4))] * 10
+
+
 def test_regressors_learn(train_rows, holdout):
     with training.TrainingSet(train_rows, POINTS) as training_set:
         scored = training.score_all(training_set.fit_all(SMALL | {"lasso": None}), holdout)
