@@ -33,17 +33,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pseudonymise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data in every row's text, null staying null, and count a given ``n_chars`` anew."""
-    docs = pseudonyms.pseudonymise(docs, queries.pseudonym_key(spark))
+    """Replace personal data in every row's text, null staying null. A given ``n_chars`` follows its text."""
+    key = queries.pseudonym_key(spark)
     if "n_chars" not in docs.columns:
-        return docs
-    is_counted = F.col("n_chars").isNotNull() & F.col("text").isNotNull()
-    recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return docs.withColumn("n_chars", F.when(is_counted, recounted).otherwise(F.col("n_chars")))
+        return pseudonyms.pseudonymise(docs, key)
+    n_chars, length = F.col("n_chars"), F.coalesce(F.length("text"), F.lit(0))
+    rewritten = pseudonyms.pseudonymise(docs.withColumn("n_chars", n_chars - length), key)
+    return rewritten.withColumn("n_chars", n_chars + length)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, none for a null text, with digests of them and of their decoding."""
+    """Give every row's packed token ids, none for a null text, with digests of them and of their decoding."""
     tune_session(spark)
     return queries.encode_and_decode(docs)
 
