@@ -116,7 +116,7 @@ def _blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     """One row per bucket that holds the bucket's records, in their order."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     heads = np.flatnonzero(run_starts(buckets[order]))
-    blocks = [_compress(records.take(members, axis=1)) for members in np.split(order, heads)[1:]]
+    blocks = [_compress(block) for block in np.hsplit(records.take(order, axis=1), heads)[1:]]
     return pa.record_batch({
         "bucket": buckets[order[heads]].astype(np.int64),
         "n_fields": np.full(len(heads), len(records)),

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
-from startgate.llm.arrays import mix, raw_bytes
+from startgate.llm.arrays import expand, mix, raw_bytes
 
 # The bytes that separate words: ASCII white space, or all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -53,8 +52,15 @@ class Words:
 
     def hashes(self, seed: int = 0) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        hashes = [xxhash.xxh3_64_intdigest(word, seed) for word in self.vocabulary.to_pylist()]
-        return np.array(hashes, np.uint64)[self.ids]
+        data, bounds = raw_bytes(self.vocabulary)
+        lengths = np.diff(bounds)
+        # Words are read eight bytes at a time. Each group is scrambled with the number of bytes left.
+        words, groups = expand(np.zeros_like(lengths), (lengths + 7) // 8)
+        left = lengths[words] - 8 * groups
+        at_every_byte = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+        values = at_every_byte[bounds[words] + 8 * groups] << (8 * np.maximum(8 - left, 0)).astype(np.uint64)
+        scrambled = mix(mix(values) + mix(left + (seed << 32)))
+        return np.add.reduceat(scrambled, np.flatnonzero(groups == 0))[self.ids]
 
 
 def window_fingerprints(hashes: np.ndarray, width: int) -> np.ndarray:
