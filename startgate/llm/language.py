@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from startgate.llm import gru
@@ -18,6 +18,7 @@ from startgate.llm.arrays import expand, offsets_of, raw_bytes
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
+MAX_LANGUAGES = 500
 # The context of one byte is its segment, in training as in use.
 SEGMENT_BYTES = 128
 # So many segments keep the states of one step in the processor's cache.
@@ -54,7 +55,7 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame, training: Training = Training()) -> "LanguageModel":
         """Learn from the rows that have a ``lang`` and a letter in ``text``. No other column is read."""
-        sample = sorted(_sample(labelled, training).collect())
+        sample = sorted(_sample(labelled, training))
         if not sample:
             return cls((), None)
         languages, counts = np.unique(np.array([row.lang for row in sample], object), return_counts=True)
@@ -114,20 +115,33 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return lettered.where(model.predict(F.col("text"))["score"] >= min_score) if model.languages else lettered
 
 
-def _sample(labelled: DataFrame, training: Training) -> DataFrame:
-    draw = F.xxhash64("text", F.lit(training.seed))
+def _sample(labelled: DataFrame, training: Training) -> list[Row]:
+    """Excerpts of each language's distinct texts with the lowest hashes.
+
+    Texts are first thinned to about twice the number wanted, so no language brings a task more than that.
+    """
+    lang, draw = F.col("lang"), F.col("draw")
+    usable = labelled.where(lang.isNotNull() & F.col("text").rlike(_LETTER)).select(
+        lang.cast("string"), "text", F.shiftrightunsigned(F.xxhash64("text", F.lit(training.seed)), 1).alias("draw")
+    )
+    counts = usable.groupBy(lang).agg(F.approx_count_distinct(draw)).take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"A model tells at most {MAX_LANGUAGES} languages apart")
+    if not counts:
+        return []
+    shares = [(name, 2 * training.docs_per_language / n_texts) for name, n_texts in counts]
     n_starts = F.greatest(F.length("text") - training.excerpt_chars + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod(draw, n_starts) + 1).cast("int"), training.excerpt_chars)
-    # Spark cuts each language down to its first rows in every task, before the shuffle.
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    excerpt = F.substring("text", (draw % n_starts + 1).cast("int"), training.excerpt_chars)
     return (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.cast("binary").alias("excerpt"))
-        .withColumn("place", place)
+        usable.where(draw / 2.0**63 < F.create_map(*(F.lit(item) for pair in shares for item in pair))[lang])
+        .select(lang, draw, excerpt.cast("binary").alias("excerpt"))
+        .distinct()
+        .withColumn("place", F.row_number().over(Window.partitionBy(lang).orderBy(draw)))
         .where(F.col("place") <= training.docs_per_language)
-        .orderBy("place", "draw", "lang")
+        .orderBy("place", draw, lang)
         .limit(training.max_docs)
-        .select("lang", "excerpt")
+        .select(lang, "excerpt")
+        .collect()
     )
 
 
