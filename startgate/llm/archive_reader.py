@@ -13,7 +13,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from startgate.llm import warc
@@ -53,13 +53,12 @@ def read_index(packages: DataFrame) -> DataFrame:
     therefore has no ranges, raises ``DamagedArchive``.
     """
     paths = packages.select("path").dropna().distinct()
-    n_tasks = int(packages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def index_packages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         locations = (location for batch in batches for location in batch["path"].to_pylist())
         return _as_batches((entry for location in locations for entry in _index_package(location)), _INDEX_COLUMNS)
 
-    return paths.repartition(n_tasks, "path").mapInArrow(index_packages, _INDEX_COLUMNS)
+    return _spread(paths, "path").mapInArrow(index_packages, _INDEX_COLUMNS)
 
 
 def read_records(index: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def read_records(index: DataFrame) -> DataFrame:
     ``payload_digest`` is computed from the payload read; a revisit, which has none, gives the one that
     it states. A record that cannot be read has only its place and an ``error``.
     """
-    ranges = index.select("path", "offset", "length").repartition("path", F.floor(F.col("offset") / RANGE_BYTES))
+    ranges = _spread(index.select("path", "offset", "length"), "path", F.floor(F.col("offset") / RANGE_BYTES))
     records = ranges.sortWithinPartitions("path", "offset").mapInArrow(
         lambda batches: _as_batches(_fetch_records(batches), _RECORD_COLUMNS), _RECORD_COLUMNS
     )
@@ -90,6 +89,11 @@ def resolve_revisits(records: DataFrame, *payload_columns: str) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
+def _spread(pointers: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out small rows that stand for much reading. Left to itself, Spark would merge their tasks."""
+    return pointers.repartition(int(pointers.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _index_package(location: str) -> Iterator[tuple]:
     file_system, path = open_location(location)
     with file_system.open_input_file(path) as package:
