@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 Nothing else in the library depends on this package. Its task code travels with the jobs, so
-executors need only NumPy, PyArrow, pandas, regex, xxhash, zstandard and pyahocorasick.
+executors need only NumPy, PyArrow, pandas, regex, tiktoken, xxhash, zstandard and pyahocorasick.
 """
 
 import sys
