@@ -13,7 +13,7 @@ import struct
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property, partial
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, repeat
 from operator import itemgetter
 
 import numpy as np
@@ -107,7 +107,8 @@ class Tokenizer:
         texts, is_long = ids_and_texts(docs), F.octet_length("text") > size + overlap
         stitched = (
             texts.where(is_long)
-            .withColumn("text_key", F.xxhash64("text"))
+            # Copies of a row from different partitions are stitched apart, so they never crowd one task.
+            .withColumn("text_key", F.xxhash64("text", F.spark_partition_id()))
             .mapInArrow(lambda batches: _cut_chunks(batches, size, overlap), _CHUNKS)
             .repartition("doc_id", "text_key", "start")
             .mapInArrow(lambda batches: _read_chunks(batches, _Codec(ranks.value), overlap), _READINGS)
@@ -212,10 +213,10 @@ def _read_chunks(batches: Iterable[pa.RecordBatch], codec: _Codec, overlap: int)
 def _stitch_texts(batches: Iterable[pa.RecordBatch], codec: _Codec) -> Iterator[_Encoded]:
     rows = (row for batch in batches for row in batch.to_pylist())
     for (doc_id, _), readings in groupby(rows, itemgetter("doc_id", "text_key")):
-        # A repeated row brings each of its chunks again.
-        copies = [list(alike) for _, alike in groupby(readings, itemgetter("start"))]
-        packed = b"".join(_stitch([alike[0] for alike in copies], codec))
-        yield from [(pa.array([doc_id], pa.int64()), [packed])] * len(copies[0])
+        # A repeated row brings each of its chunks again. The copies are counted, not kept.
+        chunks = [(next(alike), 1 + sum(1 for _ in alike)) for _, alike in groupby(readings, itemgetter("start"))]
+        packed = b"".join(_stitch([reading for reading, _ in chunks], codec))
+        yield from repeat((pa.array([doc_id], pa.int64()), [packed]), chunks[0][1])
 
 
 def _stitch(readings: list[dict], codec: _Codec) -> Iterator[bytes]:

@@ -51,6 +51,16 @@ def test_very_long_texts_and_pieces_round_trip(spark, tokenizer, expected_ids):
     assert found[2].to_pylist() == [(text or "").encode() for text in texts]
 
 
+def test_copies_of_a_long_row_are_stitched_by_several_tasks(spark, configure, expected_ids):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    text = "the same long row " * 9
+    docs = spark.range(0, 60, 1, 12).select(F.lit(1).alias("doc_id"), F.lit(text).alias("text"))
+    encoded = bpe.Tokenizer(spark, chunk_chars=40, overlap_chars=20).encode(docs)
+    found = encoded.withColumn("task", F.spark_partition_id()).collect()
+    assert [row.token_ids for row in found] == [expected_ids(text)] * 60
+    assert max(Counter(row.task for row in found).values()) <= 30
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, tokenizer, expected_ids):
     part_of_a_character = expected_ids("😀")[:1]
     rows = [(part_of_a_character,), ([],), (None,), ([0, None],), ([-1],), ([10**6],)]
