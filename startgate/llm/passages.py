@@ -64,6 +64,8 @@ def recurring_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFram
         .where(F.col("start") + F.col("length") <= F.size("words"))
         .withColumn("passage", F.array_join(F.slice("words", F.col("start") + 1, F.col("length")), " "))
         .drop("words")
+        # Otherwise each copy of a repeated source row would meet each of its readers.
+        .distinct()
     )
     return repeats.join(passages.hint("shuffle_hash"), ["source_id", "start", "length"])
 

@@ -1,7 +1,7 @@
 """Finding the passages that documents repeat from documents with a smaller id.
 
 Every window of words is fingerprinted. There are about as many windows as words, so they cross
-the shuffle as compressed blocks of about ten bytes a window, not as rows:
+the shuffle through an ``Exchange``, at about ten bytes a window:
 
 1. Each batch of texts sends only its earliest holder of a window on, so that a window which most
    documents share costs one record per batch.
@@ -12,34 +12,28 @@ the shuffle as compressed blocks of about ten bytes a window, not as rows:
 import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startgate.llm.arrays import expand, mix, run_starts, text_batches
-from startgate.llm.tables import clustered
+from startgate.llm.exchange import BLOCKS, FAN_OUT, Exchange, arrivals
 from startgate.llm.words import Words, window_fingerprints
 
 # The text that one batch fingerprints, and the text whose windows make up one bucket.
 BATCH_BYTES = 4 << 20
 BUCKET_BYTES = 4 << 20
-# A bucket takes in this many windows before it discards those that it has seen earlier holders of.
-PENDING_WINDOWS = 1 << 20
 # Passages are cut at multiples of this many words of their source, which bounds a pattern's length.
 PASSAGE_WINDOWS = 256
 
-# A block is an integer matrix with a column per record. A window has three fields: fingerprint,
-# document and position. A repeat has four: document, position, source and position in the source.
-_WINDOW_FIELDS = 3
-_BLOCKS = "bucket long, n_fields long, block binary"
+# A window has three fields: fingerprint, document and position. A repeat has four: document,
+# position, source and position in the source.
+_WINDOW_FIELDS, _REPEAT_FIELDS = 3, 4
 
 
-def find_repeats(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
+def find_repeats(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES, fan_out: int = FAN_OUT) -> DataFrame:
     """Rows saying that ``doc_id`` repeats ``length`` words from word ``start`` of an earlier ``source_id``.
 
     Together they cover every window of a document that also starts in one with a smaller id.
@@ -49,45 +43,46 @@ def find_repeats(texts: DataFrame, window: int, bucket_bytes: int = BUCKET_BYTES
     texts = texts.where(F.col("doc_id").isNotNull())
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(n_bytes / bucket_bytes), 4 * texts.sparkSession.sparkContext.defaultParallelism)
-    windows = texts.mapInArrow(partial(_fingerprint_texts, window=window, n_buckets=n_buckets), _BLOCKS)
-    repeats = clustered(windows, "bucket").mapInArrow(partial(_match_windows, n_buckets=n_buckets), _BLOCKS)
-    return clustered(repeats, "bucket").mapInArrow(
+    exchange = Exchange(n_buckets, fan_out)
+    senders = texts.select("doc_id", "text", F.spark_partition_id().alias("sender"))
+    windows = senders.mapInArrow(partial(_fingerprint_texts, window=window, exchange=exchange), BLOCKS)
+    repeats = exchange.deliver(windows).mapInArrow(partial(_match_windows, exchange=exchange), BLOCKS)
+    return exchange.deliver(repeats).mapInArrow(
         partial(_join_windows, window=window), "doc_id long, source_id long, start long, length long"
     )
 
 
-def _fingerprint_texts(batches: Iterable[pa.RecordBatch], window: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+def _fingerprint_texts(batches: Iterable[pa.RecordBatch], window: int, exchange: Exchange) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, BATCH_BYTES):
-        words = Words.of(batch["text"])
+        words, sender = Words.of(batch["text"]), batch["sender"][0].as_py()
         rows, starts = expand(words.offsets[:-1], np.maximum(words.counts - window + 1, 0))
-        fingerprints = window_fingerprints(words.hashes(seed=0), window)[starts].view(np.int64)
-        buckets = window_fingerprints(words.hashes(seed=1), window)[starts] % n_buckets
-        windows = np.stack([fingerprints, batch["doc_id"].to_numpy()[rows], starts - words.offsets[rows]])
+        fingerprints, bucket_keys = (window_fingerprints(words.hashes(seed), window)[starts] for seed in (0, 1))
+        docs, positions = batch["doc_id"].to_numpy()[rows], starts - words.offsets[rows]
+        windows = np.stack([fingerprints.view(np.int64), docs, positions])
         is_earliest, repeats = _earliest_holders(windows)
-        yield _blocks(windows[:, is_earliest], buckets[is_earliest])
-        yield _blocks_by_document(repeats, n_buckets)
-
-
-def _match_windows(batches: Iterable[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for blocks in _buckets(batches):
-        windows, found, n_pending = [np.empty((_WINDOW_FIELDS, 0), np.int64)], [], 0
-        for block in blocks:
-            (windows if len(block) == _WINDOW_FIELDS else found).append(block)
-            n_pending += block.shape[1]
-            if n_pending >= PENDING_WINDOWS:
-                seen = np.hstack(windows)
+        yield exchange.send(windows[:, is_earliest], bucket_keys[is_earliest], sender)
+        yield exchange.send(repeats, mix(repeats[0]), sender)
+
+
+def _match_windows(batches: Iterable[pa.RecordBatch], exchange: Exchange) -> Iterator[pa.RecordBatch]:
+    """A bucket holds only the earliest holders seen so far. Repeats that were found before pass through."""
+    for bucket, matrices in arrivals(batches):
+        earliest = np.empty((_WINDOW_FIELDS, 0), np.int64)
+        for records in matrices:
+            repeats = records
+            if len(records) == _WINDOW_FIELDS:
+                seen = np.hstack([earliest, records])
                 is_earliest, repeats = _earliest_holders(seen)
-                yield _blocks_by_document(np.hstack([repeats, *found]), n_buckets)
-                windows, found, n_pending = [seen[:, is_earliest]], [], 0
-        _, repeats = _earliest_holders(np.hstack(windows))
-        yield _blocks_by_document(np.hstack([repeats, *found]), n_buckets)
+                earliest = seen[:, is_earliest]
+            yield exchange.send(repeats, mix(repeats[0]), bucket)
 
 
 def _join_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for blocks in _buckets(batches):
-        repeats = np.hstack(list(blocks))
-        repeats = repeats[:, np.lexsort((repeats[1], repeats[0]))]
-        docs, positions, sources, starts = repeats[:, run_starts(*repeats)]
+    for _, matrices in arrivals(batches):
+        repeats = np.empty((_REPEAT_FIELDS, 0), np.int64)
+        for records in matrices:
+            repeats = _distinct(np.hstack([repeats, records]))
+        docs, positions, sources, starts = repeats
         steps = np.arange(len(docs))
         heads = np.flatnonzero(run_starts(docs, sources, positions - steps, starts - steps, starts // PASSAGE_WINDOWS))
         lengths = np.diff(heads, append=len(docs)) + window - 1
@@ -97,7 +92,10 @@ def _join_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _earliest_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A mask of the windows in the earliest document that has them, and all others as repeats."""
+    """A mask of the windows in the earliest document that has them, and all others as repeats.
+
+    A repeated row brings each of its windows again. The mask leaves those copies out.
+    """
     fingerprints, docs, positions = windows
     known, groups = np.unique(fingerprints, return_inverse=True)
     sources, starts = np.full((2, len(known)), np.iinfo(np.int64).max)
@@ -105,40 +103,13 @@ def _earliest_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_earliest = docs == sources[groups]
     np.minimum.at(starts, groups[is_earliest], positions[is_earliest])
     later = np.flatnonzero(~is_earliest)
+    tied = np.flatnonzero(is_earliest & (np.bincount(groups[is_earliest])[groups] > 1))
+    tied = tied[np.lexsort((positions[tied], groups[tied]))]
+    is_earliest[tied] = run_starts(groups[tied], positions[tied])
     return is_earliest, np.stack([docs[later], positions[later], sources[groups[later]], starts[groups[later]]])
 
 
-def _blocks_by_document(repeats: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    return _blocks(repeats, mix(repeats[0]) % n_buckets)
-
-
-def _blocks(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One row per bucket that holds the bucket's records, in their order."""
-    order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    heads = np.flatnonzero(run_starts(buckets[order]))
-    blocks = [_compress(block) for block in np.hsplit(records.take(order, axis=1), heads)[1:]]
-    return pa.record_batch({
-        "bucket": buckets[order[heads]].astype(np.int64),
-        "n_fields": np.full(len(heads), len(records)),
-        "block": pa.array(blocks, pa.binary()),
-    })
-
-
-def _buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterator[np.ndarray]]:
-    """The blocks of each bucket in turn, decompressed one at a time."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for _, bucket in groupby(rows, itemgetter("bucket")):
-        yield (_decompress(row["block"], row["n_fields"]) for row in bucket)
-
-
-def _compress(records: np.ndarray) -> bytes:
-    """Ids and positions change little between records, so the high bytes of their differences are zero."""
-    steps = np.diff(records, prepend=0)
-    zigzag = np.ascontiguousarray((steps << 1) ^ (steps >> 63))
-    return zstandard.compress(zigzag.view(np.uint8).reshape(len(records), -1, 8).transpose(0, 2, 1).tobytes(), 1)
-
-
-def _decompress(block: bytes, n_fields: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(block), np.uint8).reshape(n_fields, 8, -1)
-    zigzag = np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.uint64)[:, :, 0]
-    return np.cumsum(((zigzag >> 1) ^ -(zigzag & 1)).view(np.int64), axis=1)
+def _distinct(records: np.ndarray) -> np.ndarray:
+    """Each record once, in order of its fields."""
+    records = records[:, np.lexsort(records[::-1])]
+    return records[:, run_starts(*records)]

@@ -2,10 +2,12 @@
 
 import re
 from collections import Counter
+from functools import partial
 
 import pyarrow as pa
+import pytest
 
-from startgate.llm import passages, recurrence
+from startgate.llm import exchange, passages, recurrence
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
@@ -53,10 +55,12 @@ def test_copies_partial_passages_long_texts_and_odd_rows(spark):
     assert_matches_brute_force(spark, rows)
 
 
-def test_dense_overlaps_across_many_batches_and_automata(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out", [exchange.FAN_OUT, 3])
+def test_dense_overlaps_across_many_batches_and_automata(spark, monkeypatch, fan_out):
     for module, name, value in (
-        (recurrence, "BATCH_BYTES", 500), (recurrence, "PENDING_WINDOWS", 8), (recurrence, "PASSAGE_WINDOWS", 4),
+        (recurrence, "BATCH_BYTES", 500), (exchange, "RECORDS_AT_ONCE", 8), (recurrence, "PASSAGE_WINDOWS", 4),
         (passages, "SHARD_BYTES", 700), (passages, "AUTOMATON_WORDS", 30),
+        (passages, "find_repeats", partial(recurrence.find_repeats, fan_out=fan_out)),
     ):
         monkeypatch.setattr(module, name, value)
     assert_matches_brute_force(spark, [(n * 37 % 101, " ".join(prose(n, n, 4))) for n in range(100)], window=5)
@@ -70,10 +74,17 @@ def test_what_stays_keeps_its_layout(spark):
     ]
 
 
-def test_a_window_that_every_document_holds_is_sent_once_per_batch():
-    batch = pa.record_batch({"doc_id": range(1_000), "text": ["a b c"] * 1_000})
-    windows, _ = recurrence._fingerprint_texts([batch], window=3, n_buckets=4)
-    assert [block.shape[1] for bucket in recurrence._buckets([windows]) for block in bucket] == [1]
+@pytest.mark.parametrize("doc_ids", [range(1_000), [7] * 1_000], ids=["copies", "repeated rows"])
+def test_a_window_that_every_document_holds_is_sent_once_per_batch(doc_ids):
+    batch = pa.record_batch({"doc_id": doc_ids, "text": ["a b c"] * 1_000, "sender": [0] * 1_000})
+    windows, _ = recurrence._fingerprint_texts([batch], window=3, exchange=exchange.Exchange(4))
+    assert [records.shape[1] for _, matrices in exchange.arrivals([windows]) for records in matrices] == [1]
+
+
+def test_a_repeated_source_row_nominates_each_passage_once_per_reader(spark):
+    rows = [(0, "a b c")] * 200 + [(n, "a b c") for n in (1, 2, 2, 3)]
+    nominated = passages.recurring_passages(documents(spark, rows).select("doc_id", "text"), 3)
+    assert sorted(row.doc_id for row in nominated.collect()) == [1, 2, 3]
 
 
 def test_an_empty_table_gives_no_rows(spark):
