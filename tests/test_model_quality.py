@@ -6,6 +6,7 @@ import pytest
 
 from startgate.concurrency import run_together
 from startgate.queries import models
+from tests.comparing import sql_result
 
 FAMILIES = ("forest", "boosted", "lasso")
 
@@ -49,3 +50,22 @@ def test_form_that_includes_the_race_flatters_a_model(answers):
 def test_training_loss_never_rises_up_to_the_largest_ensemble(answers):
     curve = answers["boosting_stage_curve"].query("split == 'train'").sort_values("n_trees")
     assert curve.n_trees.max() == 500 and curve.log_loss.is_monotonic_decreasing
+
+
+def test_both_generations_of_retrained_models_pick_podiums(spark, medium_data):
+    report = {(row.model, row.generation): row for row in models.retrain_after_delivery(spark, medium_data).collect()}
+    assert len(report) == 6 and min(row.f1 for row in report.values()) >= 0.3
+    assert len({(row.n_rows, row.n_actual) for row in report.values()}) == 1
+    for name in ("rf", "gb", "lasso"):
+        old, new = report[name, "old"], report[name, "new"]
+        assert (old.is_live, new.is_live) == (new.hits < old.hits, new.hits >= old.hits)
+
+
+def test_projected_points_are_of_the_usual_size_and_favour_the_strong(spark, medium_data):
+    def per_start(rows):
+        return rows.expected_wcp.sum() / rows.n_remaining.sum()
+
+    standings = models.project_season_standings(spark, medium_data).toPandas()
+    usual = sql_result("deduplicate_results", medium_data).to_pandas().wcp.mean()
+    assert per_start(standings) == pytest.approx(usual, rel=0.25)
+    assert per_start(standings[standings.wcp >= 100]) >= 2 * per_start(standings[standings.wcp < 100])
