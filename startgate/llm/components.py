@@ -35,7 +35,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
         choices = neighbours.union(neighbours.select("a", F.col("a").alias("b")))
         merged = store(choices.groupBy(F.col("a").alias("node")).agg(F.min_by("b", order).alias("into")))
         merges.append(merged)
-        links = store(_contract(stars, merged))
+        links = store(contract(stars, merged))
 
     for merged in reversed(merges):
         followed = merged.join(labels.withColumnRenamed("node", "into"), "into", "left")
@@ -46,7 +46,8 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     return store(labels.join(least, "component").select("node", F.col("least").alias("component")))
 
 
-def _contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+def contract(links: DataFrame, merged: DataFrame) -> DataFrame:
+    """The distinct links that remain when each node in the first column of ``merged`` becomes its second."""
     for end in ("a", "b"):
         links = links.join(merged.toDF(end, "into"), end).drop(end).withColumnRenamed("into", end)
     between = links.where(F.col("a") != F.col("b"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startgate.llm import arrays
-from startgate.llm.components import LINKS, connected_components
+from startgate.llm.components import LINKS, connected_components, contract
 from startgate.llm.minhash import MinHash
 from startgate.llm.tables import broadcast_if_few, clustered, ids_and_texts, store
 
@@ -45,33 +45,20 @@ def find_near_duplicates(
     A row without an id has no component and is kept. Other columns are ignored.
     """
     texts = ids_and_texts(docs)
-    sketches = store(texts.mapInArrow(
-        partial(_sketch_texts, minhash=minhash),
-        "doc_id long, n_bytes long, n_shingles long, set_key binary, signature binary, buckets array<long>",
-    ))
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    copies = store(_equal_sets(linkable))
-    originals = linkable.join(broadcast_if_few(copies.select("doc_id", "set_key")), ["doc_id", "set_key"], "left_anti")
-    members = store(_shared_buckets(originals))
-    candidates = store(_with_blocks(members, originals, texts, block_bytes))
-
-    crowded = candidates.where(F.col("largest_bucket") > tile_rows).withColumn("component", F.col("doc_id"))
-    early_links = _confirm(crowded.withColumn("cell", F.explode(F.array("block", "second_block"))), minhash)
-    so_far = connected_components(early_links).withColumnRenamed("node", "doc_id")
-    standing = store(
-        candidates.join(so_far, "doc_id", "left")
-        .select("doc_id", "signature", "block", F.coalesce("component", "doc_id").alias("component"))
-    )
-
-    calls = clustered(_tiles(members, standing, tile_rows), "tile").mapInArrow(
-        partial(_screen_tiles, minhash=minhash), "cell long, doc_id long, component long"
-    )
-    late_links = _confirm(calls.distinct().join(candidates, "doc_id"), minhash)
+    search = partial(_sizes_and_links, minhash=minhash, tile_rows=tile_rows, block_bytes=block_bytes)
+    if texts.where(F.isnotnull("doc_id")).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        sizes, links = search(texts)
+    else:
+        # The search joins by id, which would multiply the rows of a repeated one. Row numbers stand in for it.
+        numbered = store(texts.withColumn("row", F.when(F.isnotnull("doc_id"), F.monotonically_increasing_id())))
+        owners = numbered.select("row", "doc_id")
+        sizes, links = search(numbered.select(F.col("row").alias("doc_id"), "text"))
+        sizes = sizes.withColumnRenamed("doc_id", "row").join(owners, "row", "left")
+        links = store(contract(links, owners))
 
-    links = copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b")).union(early_links).union(late_links)
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
-    return sketches.join(components, "doc_id", "left").select(
+    return sizes.join(components, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
 
@@ -95,6 +82,37 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return kept.union(matching(repeated, "left_semi").groupBy("doc_id").agg(least.alias("row")).select("row.*"))
 
 
+def _sizes_and_links(
+    texts: DataFrame, minhash: MinHash, tile_rows: int, block_bytes: int
+) -> tuple[DataFrame, DataFrame]:
+    """For texts whose ids are unique or null: each one's ``n_shingles``, and links that span their components."""
+    sketches = store(texts.mapInArrow(
+        partial(_sketch_texts, minhash=minhash),
+        "doc_id long, n_bytes long, n_shingles long, set_key binary, signature binary, buckets array<long>",
+    ))
+    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    copies = store(_equal_sets(linkable))
+    originals = linkable.join(broadcast_if_few(copies.select("doc_id", "set_key")), ["doc_id", "set_key"], "left_anti")
+    members = store(_shared_buckets(originals))
+    candidates = store(_with_blocks(members, originals, texts, block_bytes))
+
+    crowded = candidates.where(F.col("largest_bucket") > tile_rows).withColumn("component", F.col("doc_id"))
+    early_links = _confirm(crowded.withColumn("cell", F.explode(F.array("block", "second_block"))), minhash)
+    so_far = connected_components(early_links).withColumnRenamed("node", "doc_id")
+    standing = store(
+        candidates.join(so_far, "doc_id", "left")
+        .select("doc_id", "signature", "block", F.coalesce("component", "doc_id").alias("component"))
+    )
+
+    calls = clustered(_tiles(members, standing, tile_rows), "tile").mapInArrow(
+        partial(_screen_tiles, minhash=minhash), "cell long, doc_id long, component long"
+    )
+    late_links = _confirm(calls.distinct().join(candidates, "doc_id"), minhash)
+
+    equal_links = copies.select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    return sketches.select("doc_id", "n_shingles"), equal_links.union(early_links).union(late_links)
+
+
 def _equal_sets(sketches: DataFrame) -> DataFrame:
     """The documents whose set an earlier one, ``first_id``, has too."""
     firsts = sketches.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))

@@ -44,12 +44,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     if window < 1:
         raise ValueError("A window has at least one word")
     texts = ids_and_texts(docs)
-    passages = recurring_passages(texts, window)
-    nominated = passages.groupBy("doc_id").agg(
+    # Sources and readers are then the very same rows, so that one shuffle of the texts serves both joins.
+    with_id, without_id = texts.where(F.isnotnull("doc_id")), texts.where(F.isnull("doc_id"))
+    nominated = recurring_passages(with_id, window).groupBy("doc_id").agg(
         F.collect_list(F.struct("source_id", "length", "passage")).alias("passages")
     )
-    result = texts.join(nominated, "doc_id", "left").mapInArrow(_stream_shards, _RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
+    readers = with_id.join(nominated, "doc_id", "left").unionByName(without_id, allowMissingColumns=True)
+    return readers.mapInArrow(_stream_shards, _RESULT).withColumn("text", F.col("text").cast("string"))
 
 
 def recurring_passages(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -16,7 +16,7 @@ def baseline_scores(results: DataFrame) -> DataFrame:
     ``bib`` favours low start numbers, ``last_race`` the points of the athlete's previous race and
     ``form`` their mean over the previous ten.
     """
-    return materialize(form.with_athlete_form_before(results, results).select(
+    return materialize(form.with_athlete_form_before(results).select(
         "race_id", "name", "date", "total_rank", "podium",
         (-F.col("bib").cast("int")).cast("double").alias("bib"),
         F.col("wcp_last_1").cast("double").alias("last_race"),

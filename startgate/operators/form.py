@@ -87,14 +87,35 @@ def _earlier_form(value: str, prefix: str, window: WindowSpec, sizes: Sequence[i
     return {**means, f"{prefix}_last_1": points[0]}
 
 
+def _morning_form(window: WindowSpec, sizes: Sequence[int]) -> dict[str, Column]:
+    """For each result of a whole career, the form and the number of races before the first of its day."""
+    before = {f"wcp_last_{size}": F.avg("wcp").over(window.rowsBetween(-size, -1)) for size in sizes}
+    before["wcp_last_1"] = F.lag("wcp").over(window)
+    before["n_earlier"] = F.row_number().over(window).cast("long") - 1
+    opens_day = ~F.lag("date").over(window).eqNullSafe(F.col("date"))
+    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return {
+        name: F.last(F.when(opens_day, F.coalesce(value, F.lit(0))), ignorenulls=True).over(so_far)
+        for name, value in before.items()
+    }
+
+
 def with_athlete_form_before(
-    starts: DataFrame, results: DataFrame, sizes: Sequence[int] = FORM_SIZES
+    starts: DataFrame, results: DataFrame | None = None, sizes: Sequence[int] = FORM_SIZES
 ) -> DataFrame:
     """Add to each start the athlete's form over ``results`` of earlier days, and ``n_earlier``.
 
     This is an as-of join in one shuffle: starts and results share a timeline on which a day's
     starts come before its results, and each start looks back past other starts.
+
+    Without ``results`` the starts are their own history, and each is shuffled once. They need the
+    timeline only if a career has to be divided between tasks, perhaps in the middle of a day.
     """
+    if results is None:
+        careers = OrderedGroups(starts, *_RUNNING_WINDOWS["wcp"])
+        if careers.slices == 1:
+            return careers.compute(starts, lambda window: _morning_form(window, sizes))
+        results = starts
     timeline = starts.withColumn("_is_result", F.lit(False)).unionByName(
         results.select(
             *ATHLETE, "date", "race_id", F.lit(True).alias("_is_result"), F.col("wcp").alias("_points")
@@ -148,7 +169,7 @@ def with_form_before(
     are shuffled, so a few start lists cost little more than a scan of a long history.
     """
     if results is None:
-        results = careers = starts
+        results, careers = starts, None
     else:
         athletes = starts.select(*ATHLETE).distinct()
         careers = materialize(results.select(*HISTORY_COLUMNS).join(athletes, list(ATHLETE), "left_semi"))
