@@ -82,6 +82,21 @@ def test_groups_chains_thresholds_and_odd_rows(spark, sizes, monkeypatch):
     assert Counter(map(tuple, found.collect())) == by_brute_force(rows)
 
 
+def test_an_id_that_a_third_of_the_rows_have_is_not_joined_with_itself(spark, monkeypatch):
+    def counting(rows):
+        stored = tables.store(rows)
+        if "text" in stored.columns:
+            n_texts.append(stored.count())
+        return stored
+
+    n_texts = []
+    monkeypatch.setattr(near_duplicates, "store", counting)
+    rows = [(n if n % 3 else 50, " ".join(edited(prose(n % 6, 120), n, 1))) for n in range(150)]
+    found = near_duplicates.find_near_duplicates(documents(spark, rows))
+    assert Counter(map(tuple, found.collect())) == by_brute_force(rows)
+    assert max(n_texts) <= len(rows)
+
+
 def test_tiles_of_a_hot_bucket_are_small_and_skip_its_main_component(spark):
     doc_id = F.col("doc_id")
     members = spark.range(3_000).toDF("doc_id").withColumns({"bucket": F.lit(1), "size": F.lit(3_000)})
