@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from startgate.operators import cleaning, crawl, extraction, validation
-from startgate.queries import pages, reports
+from startgate.queries import form, pages, reports
 from startgate.sources.scratch import materialize
 from tests.builders import frame, race_file, seasons_of_races
 from tests.comparing import assert_same_rows
@@ -41,6 +41,11 @@ def test_a_chosen_leaderboard_is_filtered_before_any_shuffle(spark, small_data,
     assert_same_rows(boards, reports.season_leaderboards(spark, small_data).where("season = 2024 AND gender = 'women'"))
 
 
+def test_form_before_the_race_shuffles_each_result_once(spark, small_data, capsys):
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(form.athlete_form_before_race(spark, small_data), capsys), re.M)
+    assert (steps.count("Scan"), steps.count("Exchange")) == (1, 1)
+
+
 def test_only_the_html_of_the_chosen_seasons_is_read(spark, small_data, capsys):
     scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(pages.read_season_pages(spark, small_data), capsys))
     (pushed,) = [filters for filters, read in scans if "html" in read]
