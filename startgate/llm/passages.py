@@ -49,7 +49,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     nominated = recurring_passages(with_id, window).groupBy("doc_id").agg(
         F.collect_list(F.struct("source_id", "length", "passage")).alias("passages")
     )
-    readers = with_id.join(nominated, "doc_id", "left").unionByName(without_id, allowMissingColumns=True)
+    # The join comes second: Spark keeps the aliases of a union's first branch, which would set its shuffle apart.
+    readers = without_id.unionByName(with_id.join(nominated, "doc_id", "left"), allowMissingColumns=True)
     return readers.mapInArrow(_stream_shards, _RESULT).withColumn("text", F.col("text").cast("string"))
 
 

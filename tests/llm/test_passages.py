@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from startgate.llm import exchange, passages, recurrence
-from tests.llm.corpora import ODD_TEXTS, documents, prose
+from startgate.llm.tables import store
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose
 
 
 def words_of(text):
@@ -87,5 +88,12 @@ def test_a_repeated_source_row_nominates_each_passage_once_per_reader(spark):
     assert sorted(row.doc_id for row in nominated.collect()) == [1, 2, 3]
 
 
+def test_sources_and_readers_share_one_shuffle_of_the_texts(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    result = passages.remove_repeated_passages(store(documents(spark, [(1, "a b c"), (2, "a b c d")])), 3)
+    assert {row.doc_id: row.text for row in result.collect()} == {1: "a b c", 2: "d"}
+    assert re.search(r"ReusedExchange \[doc_id#\w+, text#\w+\]", plan_of(result))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_matches_brute_force(spark, [])
