@@ -95,8 +95,9 @@ class TrainingSet:
     def _fit_on_blocks(self, family: str, learner: Estimator) -> Model | None:
         """The model that the learner describes; None if only the learner itself can fit it."""
         n_numeric, n_rows, n_tasks = len(self.encoding.means), self.encoding.n_rows, self._tasks(family, on_blocks=True)
-        if family == families.FOREST and 0 < learner.getMaxDepth() <= trees.MAX_DEPTH:
-            return trees.fit_forest(trees.binned(self._columns, n_numeric, n_rows, n_tasks, learner), learner)
+        if family != families.LASSO and 0 < learner.getMaxDepth() <= trees.MAX_DEPTH:
+            fit = trees.fit_forest if family == families.FOREST else trees.fit_boosting
+            return fit(trees.binned(self._columns, n_numeric, n_rows, n_tasks, learner), learner)
         return None
 
     def fit_all(self, settings: Mapping[str, Settings | None]) -> dict[str, PipelineModel]:

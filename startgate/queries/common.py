@@ -6,7 +6,6 @@ from startgate import schemas
 from startgate.operators import cleaning, form, selection, validation
 from startgate.plans import features
 from startgate.sources.inputs import read_input
-from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import Warehouse
 
 
@@ -35,7 +34,7 @@ def chosen_results(spark: SparkSession, data_dir: str, **chosen: int | str | Non
 
 def stored_results(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Some columns of the results, materialized for work that reads them repeatedly."""
-    return materialize(results(spark, data_dir).select(*columns))
+    return cleaning.stored_results(typed_rows(spark, data_dir), *columns)
 
 
 def results_for_models(spark: SparkSession, data_dir: str, target: str = "podium") -> DataFrame:
