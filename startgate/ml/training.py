@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from startgate.concurrency import run_together
-from startgate.ml import families, trees
+from startgate.ml import blocks, families, newton, trees
 from startgate.ml.encoding import ENCODED, Encoding, Inputs, polynomial_stage
 from startgate.ml.families import PODIUM, Settings, Target
 from startgate.sources.scratch import shared_folder
@@ -52,6 +53,7 @@ class TrainingSet:
         self.encoding = Encoding.learn(train, inputs)
         self._is_large = self.encoding.n_rows > int(self.spark.conf.get(STOCK_ROWS_SETTING, str(STOCK_ROWS)))
         self._columns = self.encoding.columns(train, target.column)
+        self._lasso_blocks, self._packing = None, Lock()
         # Boosting cuts its ever longer lineage by checkpoints in this folder.
         shared_folder(self.spark)
 
@@ -73,6 +75,8 @@ class TrainingSet:
     def __exit__(self, *error) -> None:
         for rows in self._arrangements.values():
             rows.unpersist()
+        if self._lasso_blocks is not None:
+            self._lasso_blocks.unpersist()
 
     def _tasks(self, family: str, on_blocks: bool = False) -> int:
         n_rows, (usual, most) = self.encoding.n_rows, (BLOCK_TASK_ROWS if on_blocks else TASK_ROWS)[family]
@@ -98,6 +102,13 @@ class TrainingSet:
         if family != families.LASSO and 0 < learner.getMaxDepth() <= trees.MAX_DEPTH:
             fit = trees.fit_forest if family == families.FOREST else trees.fit_boosting
             return fit(trees.binned(self._columns, n_numeric, n_rows, n_tasks, learner), learner)
+        if family == families.LASSO and self.target.is_binary and self.encoding.width <= newton.MAX_WIDTH:
+            with self._packing:
+                if self._lasso_blocks is None:
+                    self._lasso_blocks = newton.packed(self._columns, n_numeric, n_tasks).persist(blocks.BLOCK_STORAGE)
+                    # Fits that run side by side would otherwise each fill the cache.
+                    self._lasso_blocks.count()
+            return newton.fit_lasso(self.spark, self._lasso_blocks, self.encoding.width, n_rows, learner)
         return None
 
     def fit_all(self, settings: Mapping[str, Settings | None]) -> dict[str, PipelineModel]:
