@@ -94,6 +94,9 @@ class TrainingSet:
         fitted = self._fit_on_blocks(family, learner) if self._is_large and not params else None
         if fitted is None:
             fitted = learner.fit(PipelineModel(expansion).transform(self.rows(family)))
+            if family == families.LASSO:
+                # The summary holds the session, which can't be sent to tasks once it has observed any metrics.
+                fitted._java_obj.setSummary(self.spark._jvm.scala.Option.empty())
         return PipelineModel([*self.encoding.stages(), *expansion, fitted])
 
     def _fit_on_blocks(self, family: str, learner: Estimator) -> Model | None:
