@@ -13,6 +13,7 @@ N_ROWS = 4_000
 # How often a query may shuffle a stored row.
 SHUFFLES = [
     (form.merge_corrected_features, 7),
+    (form.build_feature_table, 3),
     (model_inputs.encode_design_matrix, 2),
 ]
 
