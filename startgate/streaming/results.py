@@ -32,7 +32,7 @@ class Arrival:
 def take_in(batch: DataFrame, raw: Table, clean: Table, quarantine: Table) -> Arrival:
     """Join arriving rows to the rest of their files, and validate these files afresh."""
     file_ids, rows = accumulate(batch, raw)
-    clean_files(rows, file_ids, clean, quarantine, repeats=False)
+    clean_files(rows, file_ids, clean, quarantine, repeats=False, others=False)
     return Arrival(file_ids, cleaning.with_season(cleaning.type_rows(rows)))
 
 

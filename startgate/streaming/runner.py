@@ -43,7 +43,8 @@ def each_batch(
 def accumulate(batch: DataFrame, table: Table) -> tuple[DataFrame, DataFrame]:
     """Add arriving rows to those stored under their keys, each row once; return these keys and all their rows."""
     keys = materialize(batch.select(*table.key).distinct())
-    return keys, table.upsert(distinct_rows(batch.unionByName(table.lookup(keys).select(*batch.columns))), keys)
+    rows = distinct_rows(batch.unionByName(table.lookup(keys).select(*batch.columns)), table.order)
+    return keys, table.upsert(rows, keys, in_ranges=True)
 
 
 def follow(target: Table, source: Table, touched: DataFrame, derive: Callable[[DataFrame], DataFrame]) -> None:

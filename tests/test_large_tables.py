@@ -14,6 +14,7 @@ N_ROWS = 4_000
 SHUFFLES = [
     (form.merge_corrected_features, 7),
     (form.build_feature_table, 3),
+    (streams.stream_feature_table, 4),
     (model_inputs.encode_design_matrix, 2),
 ]
 
