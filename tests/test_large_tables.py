@@ -15,6 +15,7 @@ SHUFFLES = [
     (form.merge_corrected_features, 7),
     (form.build_feature_table, 3),
     (streams.stream_feature_table, 4),
+    (race_files.upsert_raw_races, 1.8),
     (model_inputs.encode_design_matrix, 2),
 ]
 
