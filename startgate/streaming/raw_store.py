@@ -39,6 +39,7 @@ def upsert_deliveries(delivery: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
     def handle(batch: DataFrame) -> None:
         file_ids = materialize(deliveries.file_ids(batch))
-        raw.upsert(deliveries.latest_versions(union_by_name(batch, raw.lookup(file_ids))), file_ids)
+        latest = deliveries.latest_versions(union_by_name(batch, raw.lookup(file_ids)), raw.order)
+        raw.upsert(latest, file_ids, in_ranges=True)
 
     return each_batch(delivery, warehouse, "upsert_deliveries", handle)

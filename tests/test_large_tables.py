@@ -16,6 +16,7 @@ SHUFFLES = [
     (form.build_feature_table, 3),
     (streams.stream_feature_table, 4),
     (race_files.upsert_raw_races, 1.8),
+    (streams.stream_upsert_raw_races, 1.8),
     (model_inputs.encode_design_matrix, 2),
 ]
 
