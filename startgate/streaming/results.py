@@ -12,7 +12,6 @@ from startgate.concurrency import run_together
 from startgate.operators import cleaning, form, standings
 from startgate.plans import features
 from startgate.plans.clean import clean_files
-from startgate.sources.scratch import materialize
 from startgate.sources.store import Table
 from startgate.sources.warehouse import Warehouse
 from startgate.streaming.runner import accumulate, each_batch, follow
@@ -48,7 +47,7 @@ def update_athlete_form(arrival: Arrival, warehouse: Warehouse) -> None:
     """Keep in ``athlete_form`` the current form of each athlete and discipline."""
 
     def current_form(clean: DataFrame) -> DataFrame:
-        return form.current_form(materialize(cleaning.deduplicate(clean).select(*form.HISTORY_COLUMNS)))
+        return form.current_form(cleaning.stored_results(clean, *form.HISTORY_COLUMNS))
 
     follow(warehouse["athlete_form"], warehouse["clean"], arrival.typed, current_form)
 

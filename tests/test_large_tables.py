@@ -17,6 +17,7 @@ SHUFFLES = [
     (streams.stream_feature_table, 4),
     (race_files.upsert_raw_races, 1.8),
     (streams.stream_upsert_raw_races, 1.8),
+    (streams.stream_athlete_form, 3.8),
     (model_inputs.encode_design_matrix, 2),
 ]
 
