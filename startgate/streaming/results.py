@@ -56,7 +56,7 @@ def update_leaderboards(arrival: Arrival, warehouse: Warehouse) -> None:
     """Keep ``leaderboards`` live. Totals can fall, so everyone's are kept, in ``athlete_points``."""
 
     def points(clean: DataFrame) -> DataFrame:
-        return standings.athlete_points(cleaning.with_season(cleaning.deduplicate(clean)))
+        return standings.athlete_points(cleaning.stored_results(clean, "season", "gender", "name", "wcp"))
 
     follow(warehouse["athlete_points"], warehouse["clean"], arrival.typed, points)
     follow(warehouse["leaderboards"], warehouse["athlete_points"], arrival.typed, standings.leaders)

@@ -18,6 +18,7 @@ SHUFFLES = [
     (race_files.upsert_raw_races, 1.8),
     (streams.stream_upsert_raw_races, 1.8),
     (streams.stream_athlete_form, 3.8),
+    (streams.stream_season_leaderboards, 3.8),
     (model_inputs.encode_design_matrix, 2),
 ]
 
