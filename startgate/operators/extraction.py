@@ -22,6 +22,8 @@ from startgate.sources import files, layout
 
 # With this many stored bytes for each core, a scan has enough splits of its own.
 BYTES_PER_CORE = 128 * 2**20
+# Records are many times larger as Python objects, so a task hands them on after this many pages.
+PAGES_AT_ONCE = 100
 
 # The helper travels with each task, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -53,11 +55,11 @@ def extract_fields(pages: DataFrame, selectors: Mapping[str, Selector]) -> DataF
     Filters and column pruning don't pass through Python, so apply them first.
     """
     record_type = _record_type(selectors)
-    arrow_type = to_arrow_type(record_type)
+    arrow_type, size = to_arrow_type(record_type), PAGES_AT_ONCE
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = FieldReader(selectors)
-        for batch in batches:
+        for batch in (whole.slice(start, size) for whole in batches for start in range(0, len(whole), size)):
             records = [reader.read((html.as_py() or b"").decode(errors="replace")) for html in batch["html"]]
             yield batch.append_column("fields", pa.array(records, arrow_type)).drop_columns("html")
 
