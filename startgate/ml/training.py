@@ -65,6 +65,7 @@ class TrainingSet:
             spread = train.select(*used).repartition(n_tasks, *used).sortWithinPartitions(*order)
             return PipelineModel(self.encoding.stages()).transform(spread).select(target.column, ENCODED)
 
+        self._unarranged = PipelineModel(self.encoding.stages()).transform(train.select(*used))
         self._arrangements = {n_tasks: arranged(n_tasks) for n_tasks in set(map(self._tasks, families.FAMILIES))}
 
     def __enter__(self) -> "TrainingSet":
@@ -83,7 +84,12 @@ class TrainingSet:
         return max(min(math.ceil(n_rows / usual), BLOCK_TASKS if on_blocks else LIGHT_TASKS), math.ceil(n_rows / most))
 
     def rows(self, family: str) -> DataFrame:
-        """The target and encoded inputs, in the partitions on which a family is fitted."""
+        """The target and encoded inputs, in the partitions on which a family is fitted.
+
+        The lasso draws no samples, so many rows are read where they lie rather than shuffled and cached.
+        """
+        if self._is_large and family == families.LASSO:
+            return self._unarranged.select(self.target.column, ENCODED)
         return self._arrangements[self._tasks(family)]
 
     def fit(self, name: str, settings: Settings | None = None, **params) -> PipelineModel:
