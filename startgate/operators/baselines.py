@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from startgate.operators import form, ranking, standings
-from startgate.sources.scratch import materialize
+from startgate.sources.spread import materialize_by
 
 BASELINES = ("bib", "last_race", "form")
 RESULT_COLUMNS = ("race_id", "name", "date", "discipline", "bib", "total_rank", "wcp", "podium")
@@ -14,19 +14,22 @@ def baseline_scores(results: DataFrame) -> DataFrame:
     """One materialized row per result with a score per baseline, all known before the race.
 
     ``bib`` favours low start numbers, ``last_race`` the points of the athlete's previous race and
-    ``form`` their mean over the previous ten.
+    ``form`` their mean over the previous ten. Each race's rows are stored together, ready to be ranked.
     """
-    return materialize(form.with_athlete_form_before(results).select(
+    scores = form.with_athlete_form_before(results).select(
         "race_id", "name", "date", "total_rank", "podium",
         (-F.col("bib").cast("int")).cast("double").alias("bib"),
         F.col("wcp_last_1").cast("double").alias("last_race"),
         F.col("wcp_last_10").alias("form"),
-    ))
+    )
+    return materialize_by(scores, "race_id", basis=results)
 
 
 def per_baseline(scores: DataFrame) -> DataFrame:
     """One row per result and ``baseline``, with its ``score``."""
-    return scores.unpivot(scores.drop(*BASELINES).columns, list(BASELINES), "baseline", "score")
+    # After ``unpivot``, Spark would no longer know that a race's rows lie together.
+    each = F.array(*(F.struct(F.lit(name).alias("baseline"), F.col(name).alias("score")) for name in BASELINES))
+    return scores.select(*scores.drop(*BASELINES).columns, F.inline(each))
 
 
 def favourites_vs_podium(scores: DataFrame, baseline: str = "form") -> DataFrame:

@@ -20,6 +20,7 @@ SHUFFLES = [
     (streams.stream_athlete_form, 3.8),
     (streams.stream_season_leaderboards, 3.8),
     (model_inputs.encode_design_matrix, 2),
+    (reports.rank_starters_by_baselines, 3),
 ]
 
 
