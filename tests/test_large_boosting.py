@@ -6,7 +6,7 @@ from pyspark.ml import Estimator
 
 from startgate.ml import blocks, training, trees
 from startgate.ml.families import PODIUM, POINTS
-from tests.large_tables import INPUTS, starters
+from tests.large_tables import INPUTS, counting_work, starters
 
 
 @pytest.mark.parametrize("target", [PODIUM, POINTS])
@@ -23,3 +23,15 @@ def test_boosting_on_blocks_gives_the_estimates_of_spark_ml(spark, configure, mo
 
     scored = training.score_all(models, rows).toPandas()
     np.testing.assert_allclose(scored.large, scored.stock, atol=1e-9)
+
+
+def test_boosting_packs_its_rows_where_they_lie(spark, configure):
+    rows, settings = starters(spark, 30_000), {"n_trees": 2}
+    configure(training.STOCK_ROWS_SETTING, 0)
+    with counting_work(spark) as work:
+        models = {"stored": training.fit_model(rows, "gb", PODIUM, settings, INPUTS)}
+    models["reordered"] = training.fit_model(rows.repartition(3, "age"), "gb", PODIUM, settings, INPUTS)
+
+    scored = training.score_all(models, rows).toPandas()
+    assert work.shuffled < len(scored) / 2
+    np.testing.assert_allclose(scored.reordered, scored.stored, atol=1e-9)
