@@ -5,16 +5,21 @@ right if those bits of that code exceed the bound. The root is node 1, and node
 """
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
 
 import numpy as np
 
 CODE_BITS = 10
 N_NODES = 256
+# The most often that a bootstrap draws one row.
+MAX_DRAWS = 12
 
 Test = tuple[int, int, int]
 # The tests of a tree's inner nodes, parents first.
 Splits = Mapping[int, Test]
+# The tests that lead to a node, each with whether the way goes to the right.
+Path = tuple[tuple[Test, bool], ...]
 
 
 def pack(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -58,18 +63,55 @@ def _sums(codes: np.ndarray, starts: np.ndarray, values: np.ndarray, n_nodes: in
     return np.concatenate(sums)
 
 
+def _path(splits: Splits, node: int) -> Path:
+    return tuple(sorted((splits[node >> up + 1], bool(node >> up & 1)) for up in range(node.bit_length() - 1)))
+
+
+def _finder(codes: np.ndarray, values: np.ndarray) -> Callable[[Path], tuple]:
+    """A function that gives the rows at the end of a path, with their codes and values. Trees share their tests."""
+
+    @cache
+    def passing(test: Test, to_right: bool) -> np.ndarray:
+        code, mask, bound = test
+        return ((codes[code] & mask) > bound) == to_right
+
+    def find(path: Path) -> tuple:
+        if not path:
+            return slice(len(values)), codes.astype(np.intp), values
+        rows = np.flatnonzero(reduce(np.logical_and, (passing(*step) for step in path)))
+        return rows, codes.take(rows, axis=1).astype(np.intp), values.take(rows)
+
+    return find
+
+
+def _label_unit(labels: np.ndarray) -> int | complex:
+    """What to multiply labels by, so that their sum and that of the weights stay apart in one number.
+
+    Integers add up faster than complex numbers, but every sum of them must fit a double exactly.
+    """
+    unit = MAX_DRAWS * len(labels) + 1
+    return np.int64(unit) if labels.dtype == np.int8 and 2**8 * unit**2 < 2**53 else 1j
+
+
 def forest_sums(blocks: Iterable, tests: Sequence[Test], asked: Mapping[int, tuple], seed: int) -> Iterable:
     """The sums for each tree's wanted nodes. Its Poisson bootstrap is drawn anew from the seed, never stored."""
-    cumulated = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+    cumulated = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(MAX_DRAWS)])
     poisson = np.searchsorted(cumulated, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
+    paths = {tree: [_path(splits, node) for node in wanted] for tree, (splits, wanted) in asked.items()}
     sides, totals = _left_sides(tests), {}
     for number, (codes, labels) in blocks:
-        once = 1 + 1j * labels
-        for tree, (splits, wanted) in asked.items():
-            rows, chosen, starts = _rows_in(codes, splits, wanted)
+        unit = _label_unit(labels)
+        find = _finder(codes, 1 + np.full(len(labels), unit) * labels)
+        for tree in paths:
             draws = np.random.SFC64([seed, tree, *number]).random_raw(len(labels) // 4 + 1).view(np.uint16)
-            values = once[rows] * poisson.take(draws[: len(labels)][rows])
-            totals[tree] = totals.get(tree, 0) + _sums(chosen, starts, values, len(wanted), sides)
+            cells = np.zeros((len(codes), len(paths[tree]), 2**CODE_BITS), type(unit))
+            for index, (rows, chosen, once) in enumerate(map(find, paths[tree])):
+                values = once * poisson.take(draws[rows])
+                for histogram, code in zip(cells[:, index], chosen):
+                    np.add.at(histogram, code, values)
+            both = np.concatenate([left @ (1.0 * of_code).T for left, of_code in zip(sides, cells)])
+            label_sums, weights = (both.imag, both.real) if unit == 1j else np.divmod(both.astype(np.int64), unit)
+            totals[tree] = totals.get(tree, 0.0) + np.stack([weights, label_sums], axis=-1)
     return totals.items()
 
 
