@@ -6,7 +6,7 @@ right if those bits of that code exceed the bound. The root is node 1, and node
 
 import math
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from functools import cache, reduce
+from functools import cache, lru_cache, reduce
 
 import numpy as np
 
@@ -14,6 +14,8 @@ CODE_BITS = 10
 N_NODES = 256
 # The most often that a bootstrap draws one row.
 MAX_DRAWS = 12
+# A forest keeps a block's rows of this many nodes for the trees that follow.
+KEPT_NODES = 32
 
 Test = tuple[int, int, int]
 # The tests of a tree's inner nodes, parents first.
@@ -68,13 +70,17 @@ def _path(splits: Splits, node: int) -> Path:
 
 
 def _finder(codes: np.ndarray, values: np.ndarray) -> Callable[[Path], tuple]:
-    """A function that gives the rows at the end of a path, with their codes and values. Trees share their tests."""
+    """A function that gives the rows at the end of a path, with their codes and values.
+
+    Trees share their tests. On many rows they mostly choose the same splits, and so share whole nodes too.
+    """
 
     @cache
     def passing(test: Test, to_right: bool) -> np.ndarray:
         code, mask, bound = test
         return ((codes[code] & mask) > bound) == to_right
 
+    @lru_cache(KEPT_NODES)
     def find(path: Path) -> tuple:
         if not path:
             return slice(len(values)), codes.astype(np.intp), values
@@ -102,7 +108,7 @@ def forest_sums(blocks: Iterable, tests: Sequence[Test], asked: Mapping[int, tup
     for number, (codes, labels) in blocks:
         unit = _label_unit(labels)
         find = _finder(codes, 1 + np.full(len(labels), unit) * labels)
-        for tree in paths:
+        for tree in sorted(paths, key=paths.get):
             draws = np.random.SFC64([seed, tree, *number]).random_raw(len(labels) // 4 + 1).view(np.uint16)
             cells = np.zeros((len(codes), len(paths[tree]), 2**CODE_BITS), type(unit))
             for index, (rows, chosen, once) in enumerate(map(find, paths[tree])):
