@@ -1,8 +1,10 @@
 """Encoding, fitting, tuning and applying models, on made-up races in which skill decides."""
 
 import math
+from unittest.mock import Mock
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark import SparkContext
 from pyspark.ml import PipelineModel
@@ -127,6 +129,24 @@ def test_only_inputs_that_a_model_reads_are_important(train_rows, holdout):
     assert found.importance[0] == pytest.approx(again.importance[0])
 
 
+def test_importance_scores_only_changed_rows_and_equals_scoring_all(models, holdout, monkeypatch):
+    def in_order(draw: int):
+        lot = F.xxhash64(F.lit(0), F.lit(draw), *schemas.RESULT_KEY)
+        return holdout.orderBy(lot).select("podium", *schemas.MODEL_INPUTS).toPandas()
+
+    own, *donors = map(in_order, range(3))
+    swapped = [own.assign(**{name: donor[name]}, input_name=name) for name in schemas.MODEL_INPUTS for donor in donors]
+    trials = holdout.sparkSession.createDataFrame(pd.concat([own.assign(input_name=""), *swapped]))
+    scored = training.score(models["lasso"], trials).toPandas()
+    errors = ((scored.probability - scored.podium) ** 2).groupby(scored.input_name).mean()
+
+    monkeypatch.setattr(training, "score_all", scoring := Mock(wraps=training.score_all))
+    found = diagnostics.permutation_importance({"lasso": models["lasso"]}, holdout, 2).toPandas()
+    assert sorted(found.input_name) == sorted(schemas.MODEL_INPUTS)
+    np.testing.assert_allclose(found.importance, errors[found.input_name] - errors[""], atol=1e-12)
+    assert sum(call.args[1].count() for call in scoring.call_args_list) < len(scored) / 2
+
+
 def test_calibration_by_hand(spark):
     rows = [("m", 0.0, 0), ("m", 0.05, 1), ("m", 0.1, 0), ("m", 1.0, 1)]
     bands = diagnostics.calibration(spark.createDataFrame(rows, "model string, probability double, podium int"))
