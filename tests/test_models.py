@@ -230,6 +230,15 @@ def test_the_boosting_curve_reports_log_loss(models, train_rows, holdout):
     assert curve[1][3] == pytest.approx(np.mean(losses), rel=0.01)
 
 
+def test_the_boosting_curve_takes_the_loss_at_the_wanted_sizes_only(models, train_rows, holdout, monkeypatch):
+    *encoder, boosted = models["gb"].stages
+    deviance = boosted.evaluateEachIteration(PipelineModel(encoder).transform(train_rows))
+    monkeypatch.setattr(training, "fit_model", Mock(return_value=models["gb"]))
+    monkeypatch.setattr(type(boosted), "evaluateEachIteration", None)
+    curve = tuples(studies.boosting_curve(train_rows, holdout.limit(0), (5, 1, 3)), "split", "n_trees", "log_loss")
+    assert curve == [("train", size, pytest.approx(deviance[size - 1] / 2, rel=1e-12)) for size in (1, 3, 5)]
+
+
 def test_holdout_predictions_and_their_metrics(stocked, models):
     rows = predict.holdout_predictions(stocked).toPandas()
     metrics = {row["model"]: row for row in records(predict.compare_models(stocked))}
