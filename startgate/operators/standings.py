@@ -16,6 +16,8 @@ BOARD = ("season", "gender")
 BOARD_SIZE = 10
 # The first and last season of an athlete's history chart.
 CHARTED_SEASONS = (2015, 2024)
+# All that season standings need to know of a result.
+RESULT_COLUMNS = (*BOARD, "name", "total_rank", "podium", "wcp")
 
 MOST_POINTS = (falling("wcp"), "name")
 

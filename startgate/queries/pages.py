@@ -123,6 +123,7 @@ def features_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_from_new_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standings once the new events are crawled and cleaned, beside those from before."""
     warehouse = Warehouse.temporary(spark)
-    before = cleaning.deduplicate(clean.clean_all(common.raw_results(spark, data_dir), warehouse))
+    stored = clean.clean_all(common.raw_results(spark, data_dir), warehouse)
+    before = cleaning.stored_results(stored, *standings.RESULT_COLUMNS)
     after = features.refresh_from_pages(_race_pages(spark, data_dir), warehouse)
-    return standings.standings_movement(cleaning.with_season(before), cleaning.with_season(after))
+    return standings.standings_movement(before, cleaning.with_season(after))

@@ -1,9 +1,12 @@
 """Jobs on large tables shuffle each row only a few times, and give the rows that they give on small ones."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from startgate.operators import form as form_operators
-from startgate.queries import form, model_inputs, race_files, reports, streams
+from startgate.operators import standings
+from startgate.queries import form, model_inputs, pages, race_files, reports, streams
 from startgate.sources import spread
 from tests.builders import data_folder, later, seasons_of_races
 from tests.comparing import assert_same_rows
@@ -60,3 +63,14 @@ def test_a_huge_key_is_not_dealt_to_one_task(spark, configure):
     configure(spread.MIN_TASK_ROWS_SETTING, 500)
     rows = spark.range(1_000).selectExpr("id", "greatest(id, 800) AS crowded")
     assert (spread.even_tasks(rows, ["id"]), spread.even_tasks(rows, ["crowded"])) == (2, None)
+
+
+def test_the_standings_before_a_refresh_are_summed_where_each_name_lies(spark, data, configure, monkeypatch):
+    configure(spread.MIN_TASK_ROWS_SETTING, N_ROWS // 3)
+    monkeypatch.setattr(standings, "standings_movement", movement := Mock(wraps=standings.standings_movement))
+    found = pages.refresh_from_new_pages(spark, data).drop("wcp", "position")
+    found = found.withColumnsRenamed({"wcp_before": "wcp", "position_before": "position"})
+    assert_same_rows(found, reports.season_standings(spark, data).select(*found.columns))
+    with counting_work(spark) as work:
+        assert standings.athlete_points(movement.call_args.args[0]).collect()
+    assert not work.shuffled
