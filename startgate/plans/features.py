@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from startgate.operators import cleaning, deliveries, feature_updates, form
+from startgate.operators import cleaning, deliveries, feature_updates, flags, form
 from startgate.plans import clean, ingest
 from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import Warehouse
@@ -14,9 +14,9 @@ def build_features(warehouse: Warehouse, clean_rows: DataFrame | None = None) ->
 
     The input is the clean table, or ``clean_rows``; it is never the previous feature table.
     """
-    clean_rows = warehouse["clean"].read() if clean_rows is None else clean_rows
-    results = cleaning.stored_results(clean_rows, *clean_rows.columns)
-    return warehouse["features"].replace(form.with_running_form(results))
+    packed = flags.pack_flags(warehouse["clean"].read() if clean_rows is None else clean_rows)
+    results = cleaning.stored_results(packed, *packed.columns)
+    return warehouse["features"].replace(flags.unpack_flags(form.with_running_form(results)))
 
 
 def update_features(file_ids: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -27,7 +27,7 @@ def starters(spark: SparkSession, n_rows: int = 3_000) -> DataFrame:
 
 @contextmanager
 def counting_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Count the ``jobs`` that start inside the block, and the rows that they have ``shuffled``."""
+    """Count the ``jobs`` that start inside the block, the rows that they have ``shuffled``, and their ``n_bytes``."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -37,3 +37,4 @@ def counting_work(spark: SparkSession) -> Iterator[SimpleNamespace]:
     known = [stage for stage in stages if spark.sparkContext.statusTracker().getStageInfo(stage)]
     work.jobs = len(jobs)
     work.shuffled = sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
+    work.n_bytes = sum(context.statusStore().lastStageAttempt(stage).shuffleWriteBytes() for stage in known)
