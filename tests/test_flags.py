@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from startgate import schemas
 from startgate.operators import cleaning, flags
-from startgate.plans import features
+from startgate.plans import clean, features
 from startgate.sources import spread
 from startgate.sources.scratch import materialize
 from tests.builders import frame, seasons_of_races
@@ -45,3 +45,11 @@ def test_building_features_shuffles_less_than_the_clean_rows(typed, warehouse):
         stored = features.build_features(warehouse, typed)
     assert work.n_bytes < shuffled_bytes(typed.repartition(2, "name"))
     assert_same_rows(stored.select(*typed.columns), typed)
+
+
+def test_cleaning_stored_files_shuffles_less_than_the_clean_rows(raw, typed, warehouse):
+    tables, file_ids = (warehouse["clean"], warehouse["quarantine"]), raw.select("source_id").distinct()
+    with counting_work(raw.sparkSession) as work:
+        stored = clean.clean_files(raw, file_ids, *tables, repeats=False, others=False)
+    assert work.n_bytes < shuffled_bytes(typed.repartitionByRange(2, *schemas.LINE_KEY))
+    assert_same_rows(stored, typed)
