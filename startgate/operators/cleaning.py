@@ -85,7 +85,13 @@ def with_season(results: DataFrame) -> DataFrame:
 
 def stored_results(clean: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the deduplicated rows, ``season`` among them, materialized with each name's rows together."""
-    return materialize_by(clean, "name", lambda rows: with_season(deduplicate(rows)).select(*columns))
+    has_flags = set(schemas.FLAGS) <= set(columns)
+
+    def results(rows: DataFrame) -> DataFrame:
+        kept = with_season(deduplicate(rows))
+        return (flags.unpack_flags(kept) if has_flags else kept).select(*columns)
+
+    return materialize_by(flags.pack_flags(clean) if has_flags else clean, "name", results)
 
 
 def results_of(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

@@ -53,3 +53,10 @@ def test_cleaning_stored_files_shuffles_less_than_the_clean_rows(raw, typed, war
         stored = clean.clean_files(raw, file_ids, *tables, repeats=False, others=False)
     assert work.n_bytes < shuffled_bytes(typed.repartitionByRange(2, *schemas.LINE_KEY))
     assert_same_rows(stored, typed)
+
+
+def test_storing_results_with_flags_shuffles_less_than_the_clean_rows(typed):
+    with counting_work(typed.sparkSession) as work:
+        stored = cleaning.stored_results(typed, *typed.columns)
+    assert work.n_bytes < 0.95 * shuffled_bytes(typed.repartition(2, "name"))
+    assert_same_rows(stored, typed)
