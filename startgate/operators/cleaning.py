@@ -70,7 +70,7 @@ def clean_rows(accepted: DataFrame) -> DataFrame:
 
     They come in ranges of season, file and line, as that table keeps them.
     """
-    return distinct_rows(with_season(type_rows(accepted)), ["season", *schemas.LINE_KEY]).drop("season")
+    return flags.unpack_flags(distinct_rows(_packed_rows(accepted), _ORDER)).drop("season")
 
 
 def deduplicate(clean: DataFrame) -> DataFrame:

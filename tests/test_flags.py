@@ -60,3 +60,10 @@ def test_storing_results_with_flags_shuffles_less_than_the_clean_rows(typed):
         stored = cleaning.stored_results(typed, *typed.columns)
     assert work.n_bytes < 0.95 * shuffled_bytes(typed.repartition(2, "name"))
     assert_same_rows(stored, typed)
+
+
+def test_dropping_repeats_shuffles_less_than_the_clean_rows(raw, typed):
+    with counting_work(raw.sparkSession) as work:
+        stored = materialize(cleaning.clean_rows(raw.union(raw)))
+    assert work.n_bytes < 0.95 * shuffled_bytes(typed.union(typed).repartitionByRange(4, *schemas.LINE_KEY))
+    assert_same_rows(stored, typed)
