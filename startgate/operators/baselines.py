@@ -27,9 +27,7 @@ def baseline_scores(results: DataFrame) -> DataFrame:
 
 def per_baseline(scores: DataFrame) -> DataFrame:
     """One row per result and ``baseline``, with its ``score``."""
-    # After ``unpivot``, Spark would no longer know that a race's rows lie together.
-    each = F.array(*(F.struct(F.lit(name).alias("baseline"), F.col(name).alias("score")) for name in BASELINES))
-    return scores.select(*scores.drop(*BASELINES).columns, F.inline(each))
+    return ranking.per_score(scores, BASELINES, "baseline", "score")
 
 
 def favourites_vs_podium(scores: DataFrame, baseline: str = "form") -> DataFrame:
