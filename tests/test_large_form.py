@@ -7,6 +7,7 @@ import pytest
 from startgate import schemas
 from startgate.operators import cleaning, form
 from startgate.plans import upcoming
+from startgate.sources import spread
 from startgate.sources.scratch import materialize
 from tests.builders import frame, seasons_of_races
 from tests.comparing import assert_same_rows
@@ -23,3 +24,13 @@ def test_form_before_the_race_sorts_the_flags_as_one_number(results, monkeypatch
     found = upcoming.training_rows(results)
     assert not set(forming.call_args.args[0].columns) & set(schemas.FLAGS)
     assert_same_rows(found, expected.select(*found.columns))
+
+
+def test_the_careers_of_starters_are_sorted_in_tasks_sized_by_rows(results, configure):
+    starts = results.where("podium = 1")
+    expected = form.with_athlete_form_before(results).where("podium = 1").toArrow()
+    configure("spark.sql.shuffle.partitions", 1)
+    configure(spread.MIN_TASK_ROWS_SETTING, 600)
+    found = form.with_athlete_form_before(starts, results)
+    assert found.rdd.getNumPartitions() == 2
+    assert_same_rows(found, expected)
