@@ -9,11 +9,16 @@ from pyspark.sql import functions as F
 
 from startgate.concurrency import run_together
 from startgate.ml.families import FAMILIES, family_of
+from startgate.sources.scratch import materialize, scratch_scope
 from startgate.sources.store import Versions
 
 _PART, _RACES = "model", "races"
 
 
+def _race_sizes(train: DataFrame) -> DataFrame:
+    return train.groupBy("race_id").agg(F.count("*").alias("n_rows"))
+
+
 class ModelRegistry:
     """Saves and loads models by short or display name.
 
@@ -26,10 +31,7 @@ class ModelRegistry:
 
     def save(self, name: str, model: PipelineModel, train: DataFrame) -> None:
         """Make a model the current one of its family, with a record of the races in its training rows."""
-        versions = self._versions(name)
-        with versions.writing() as version:
-            model.write().session(self.spark).save(versions.folder(_PART, version))
-            train.groupBy("race_id").agg(F.count("*").alias("n_rows")).write.parquet(versions.folder(_RACES, version))
+        self._save(name, model, _race_sizes(train))
 
     def load(self, name: str) -> PipelineModel:
         """The current model of a family."""
@@ -40,13 +42,21 @@ class ModelRegistry:
         return self.spark.read.schema("race_id string, n_rows long").parquet(self._versions(name).latest(_RACES))
 
     def save_all(self, models: Mapping[str, PipelineModel], train: DataFrame) -> None:
-        """Save several models of the same training rows side by side."""
-        run_together(self.spark, [partial(self.save, *named, train) for named in models.items()])
+        """Save several models of the same training rows side by side, reading those rows only once."""
+        with scratch_scope():
+            races = materialize(_race_sizes(train)) if len(models) > 1 else _race_sizes(train)
+            run_together(self.spark, [partial(self._save, *named, races) for named in models.items()])
 
     def load_all(self, names: Iterable[str] = FAMILIES) -> dict[str, PipelineModel]:
         """Several models by short name."""
         wanted = [family_of(name) for name in names]
         return dict(zip(wanted, run_together(self.spark, [partial(self.load, name) for name in wanted])))
 
+    def _save(self, name: str, model: PipelineModel, races: DataFrame) -> None:
+        versions = self._versions(name)
+        with versions.writing() as version:
+            model.write().session(self.spark).save(versions.folder(_PART, version))
+            races.write.parquet(versions.folder(_RACES, version))
+
     def _versions(self, name: str) -> Versions:
         return Versions(self.spark, f"{self.location}/{family_of(name)}", [_PART, _RACES])

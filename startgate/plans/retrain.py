@@ -9,8 +9,6 @@ from startgate.ml import families, training
 from startgate.operators import ranking
 from startgate.operators.sets import union_by_name
 from startgate.plans import features, train
-from startgate.schemas import RESULT_KEY
-from startgate.sources.scratch import materialize
 from startgate.sources.warehouse import Warehouse
 
 OLD, NEW = "old", "new"
@@ -42,9 +40,8 @@ def retrain_models(warehouse: Warehouse, names: Sequence[str] = families.FAMILIE
 
     unseen = warehouse["holdout"].read().join(union_by_name(*map(registry.races, old)), "race_id", "left_anti")
     contenders = {f"{age}_{name}": models[name] for age, models in {OLD: old, NEW: new}.items() for name in models}
-    ids = [*RESULT_KEY, "podium"]
-    scored = materialize(training.score_all(contenders, unseen).select(*ids, *contenders))
-    scores = scored.unpivot(ids, list(contenders), "contender", "probability")
+    scored = training.scores_by_race(contenders, unseen, "podium")
+    scores = ranking.per_score(scored, list(contenders), "contender", "probability")
     judged = dict.fromkeys(contenders, dict.fromkeys(ranking.COUNTS, 0) | {"f1": 0.0})
     judged |= {row.contender: row for row in ranking.evaluate_picks(scores, "probability", ["contender"]).collect()}
 
