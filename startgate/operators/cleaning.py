@@ -73,9 +73,13 @@ def clean_rows(accepted: DataFrame) -> DataFrame:
     return flags.unpack_flags(distinct_rows(_packed_rows(accepted), _ORDER)).drop("season")
 
 
-def deduplicate(clean: DataFrame) -> DataFrame:
-    """One row per race and athlete: that of the lowest ``source_id``, then ``row_pos``."""
-    return top_rows(clean, schemas.RESULT_KEY, schemas.LINE_KEY, 1)
+def deduplicate(clean: DataFrame, by_name: bool = False) -> DataFrame:
+    """One row per race and athlete: that of the lowest ``source_id``, then ``row_pos``.
+
+    ``by_name`` leaves each task's rows in order of name and race, which is nearly the order that form needs.
+    """
+    keys = ("name", "race_id") if by_name else schemas.RESULT_KEY
+    return top_rows(clean, keys, schemas.LINE_KEY, 1, in_key_order=by_name)
 
 
 def with_season(results: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ def stored_results(clean: DataFrame, *columns: str) -> DataFrame:
     has_flags = set(schemas.FLAGS) <= set(columns)
 
     def results(rows: DataFrame) -> DataFrame:
-        kept = with_season(deduplicate(rows))
+        kept = with_season(deduplicate(rows, by_name=True))
         return (flags.unpack_flags(kept) if has_flags else kept).select(*columns)
 
     return materialize_by(flags.pack_flags(clean) if has_flags else clean, "name", results)

@@ -79,13 +79,18 @@ def with_running_form(results: DataFrame, sizes: Sequence[int] = FORM_SIZES) ->
     return _with_running(_with_running(results, results, "wcp", sizes, n_rows), results, "team_wcp", sizes, n_rows)
 
 
+def _in_career_order(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*(SortKey(name).column() for name in _CAREER_ORDER))
+
+
 def _team_lead_ins(results: DataFrame, reach: int) -> DataFrame:
     """Per name and for each of its teams, the summed points of the 0, 1, ... ``reach`` rows before its first."""
     member = ["name", *TEAM]
     in_teams = results.where(F.col("country").isNotNull()).select(*member, *_CAREER_ORDER, "wcp")
-    latest = top_rows(in_teams, member, [SortKey(name).reversed() for name in _CAREER_ORDER], reach, "back")
-    newest_first = F.sort_array(F.collect_list(F.struct("back", "wcp")))["wcp"]
-    tails = materialize(latest.groupBy(member).agg(newest_first.alias("tail")))
+    in_order = _in_career_order(member)
+    newest_first = F.array("wcp", *(F.lag("wcp", back).over(in_order) for back in range(1, reach)))
+    latest = in_teams.withColumns({"tail": newest_first, "next": F.lead("wcp").over(in_order)}).where(F.isnull("next"))
+    tails = materialize(latest.select(*member, F.array_compact("tail").alias("tail")))
 
     def columns(window: WindowSpec) -> dict[str, Column]:
         # Every member has a row, so as many members as rows are enough.
@@ -101,8 +106,7 @@ def _team_lead_ins(results: DataFrame, reach: int) -> DataFrame:
 
 def _with_form_by_name(results: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Running form by windows within a name. Team form fills a short frame from the teammates before it."""
-    order = [SortKey(name).column() for name in _CAREER_ORDER]
-    career, in_team = (Window.partitionBy(*keys).orderBy(*order) for keys in (ATHLETE, ("name", *TEAM)))
+    career, in_team = _in_career_order(ATHLETE), _in_career_order(["name", *TEAM])
     lead_ins = _team_lead_ins(results, max(*sizes, 2) - 1)
     rows = results.join(lead_ins.hint("shuffle_hash"), "name", "left")
     rows = rows.withColumn("_lead_ins", F.try_element_at("_lead_ins", F.struct(*TEAM)))

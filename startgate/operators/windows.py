@@ -81,16 +81,22 @@ def _group_hash(keys: Sequence[str]) -> Column:
 
 
 def top_rows(
-    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, position: str | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    limit: int,
+    position: str | None = None,
+    in_key_order: bool = False,
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in the column ``position`` if it is given.
 
     No slices are needed: Spark cuts each group to ``limit`` rows per task before the shuffle.
+    A task's groups follow each other by a hash, which sorts faster, unless they are wanted ``in_key_order``.
     """
     window = Window.partitionBy(_GROUP_HASH, *keys).orderBy(*(k.column() for k in sort_keys(order)))
     place = position or _PLACE
     return (
-        rows.withColumn(_GROUP_HASH, _group_hash(keys))
+        rows.withColumn(_GROUP_HASH, F.lit(0) if in_key_order else _group_hash(keys))
         .withColumn(place, F.row_number().over(window))
         .where(F.col(place) <= limit)
         .drop(_GROUP_HASH, _PLACE)

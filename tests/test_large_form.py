@@ -34,3 +34,8 @@ def test_the_careers_of_starters_are_sorted_in_tasks_sized_by_rows(results, conf
     found = form.with_athlete_form_before(starts, results)
     assert found.rdd.getNumPartitions() == 2
     assert_same_rows(found, expected)
+
+
+def test_results_are_stored_in_order_of_name_and_race(results):
+    stored = cleaning.stored_results(results.union(results).coalesce(1), "name", "race_id").collect()
+    assert stored == sorted(results.select("name", "race_id").collect())
