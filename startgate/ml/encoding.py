@@ -1,6 +1,6 @@
 """From feature rows to the vectors that models learn from.
 
-Everything learned from the training rows comes from one aggregation, and is then written into
+Everything learned from the training rows comes from two aggregations, and is then written into
 stock pipeline stages. A saved model therefore loads and scores with nothing but Spark.
 """
 
@@ -53,14 +53,14 @@ class Encoding:
     @classmethod
     def learn(cls, train: DataFrame, inputs: Inputs = Inputs()) -> "Encoding":
         """Measure the training rows. Spread is the population standard deviation."""
-        n_rows, means, stds, categories = train.agg(
+        n_rows, means, stds = train.agg(
             F.count("*"),
             F.array(*(F.avg(name) for name in inputs.numeric)),
             F.array(*(F.stddev_pop(name) for name in inputs.numeric)),
-            F.array(*(F.slice(F.sort_array(F.collect_set(c)), 1, MAX_CATEGORIES + 1) for c in inputs.categorical)),
         ).first()
         if not n_rows:
             raise NoTrainingRows("There are no training rows")
+        categories = _categories(train, inputs.categorical) if inputs.categorical else []
         if any(len(values) > MAX_CATEGORIES for values in categories):
             raise ValueError(f"A categorical input may have at most {MAX_CATEGORIES} values")
         return cls(
@@ -127,6 +127,12 @@ class Encoding:
         }
 
 
+def _categories(rows: DataFrame, names: Sequence[str]) -> list[list[str]]:
+    # Spark compiles no aggregation that collects sets, so that one sees only the distinct combinations.
+    values = (F.slice(F.sort_array(F.collect_set(name)), 1, MAX_CATEGORIES + 1) for name in names)
+    return rows.select(*names).distinct().agg(F.array(*values)).first()[0]
+
+
 def _quoted(value: object) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 

@@ -90,12 +90,13 @@ def with_season(results: DataFrame) -> DataFrame:
 def stored_results(clean: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the deduplicated rows, ``season`` among them, materialized with each name's rows together."""
     has_flags = set(schemas.FLAGS) <= set(columns)
+    kept = [*(name for name in columns if name not in schemas.FLAGS), *flags.PACKED] if has_flags else columns
 
     def results(rows: DataFrame) -> DataFrame:
-        kept = with_season(deduplicate(rows, by_name=True))
-        return (flags.unpack_flags(kept) if has_flags else kept).select(*columns)
+        return with_season(deduplicate(rows, by_name=True)).select(*kept)
 
-    return materialize_by(flags.pack_flags(clean) if has_flags else clean, "name", results)
+    stored = materialize_by(flags.pack_flags(clean) if has_flags else clean, "name", results)
+    return flags.unpack_flags(stored).select(*columns) if has_flags else stored
 
 
 def results_of(raw: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

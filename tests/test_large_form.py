@@ -39,3 +39,10 @@ def test_the_careers_of_starters_are_sorted_in_tasks_sized_by_rows(results, conf
 def test_results_are_stored_in_order_of_name_and_race(results):
     stored = cleaning.stored_results(results.union(results).coalesce(1), "name", "race_id").collect()
     assert stored == sorted(results.select("name", "race_id").collect())
+
+
+def test_stored_results_keep_their_flags_as_one_number(spark, results):
+    stored = cleaning.stored_results(results, *results.columns)
+    assert not set(spark.read.parquet(*stored.inputFiles()).columns) & set(schemas.FLAGS)
+    assert stored.dtypes == results.dtypes
+    assert_same_rows(stored, results)
