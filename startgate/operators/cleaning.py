@@ -91,11 +91,15 @@ def stored_results(clean: DataFrame, *columns: str) -> DataFrame:
     """Some columns of the deduplicated rows, ``season`` among them, materialized with each name's rows together."""
     has_flags = set(schemas.FLAGS) <= set(columns)
     kept = [*(name for name in columns if name not in schemas.FLAGS), *flags.PACKED] if has_flags else columns
+    # A race's id repeats four other columns, so it is shuffled only where it differs from what they give.
+    usual_id = race.race_id(*map(F.col, ("discipline", "gender", "date", "location")))
+    slim = clean.withColumn("race_id", F.when(~usual_id.eqNullSafe(F.col("race_id")), F.struct("race_id")))
 
     def results(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("race_id", F.nvl2("race_id", F.col("race_id.race_id"), usual_id))
         return with_season(deduplicate(rows, by_name=True)).select(*kept)
 
-    stored = materialize_by(flags.pack_flags(clean) if has_flags else clean, "name", results)
+    stored = materialize_by(flags.pack_flags(slim) if has_flags else slim, "name", results)
     return flags.unpack_flags(stored).select(*columns) if has_flags else stored
 
 

@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from startgate import schemas
 from startgate.operators import cleaning, form
@@ -11,6 +12,7 @@ from startgate.sources import spread
 from startgate.sources.scratch import materialize
 from tests.builders import frame, seasons_of_races
 from tests.comparing import assert_same_rows
+from tests.large_tables import counting_work
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +48,18 @@ def test_stored_results_keep_their_flags_as_one_number(spark, results):
     assert not set(spark.read.parquet(*stored.inputFiles()).columns) & set(schemas.FLAGS)
     assert stored.dtypes == results.dtypes
     assert_same_rows(stored, results)
+
+
+def test_a_race_id_is_shuffled_only_where_other_columns_do_not_give_it(spark, results, monkeypatch):
+    monkeypatch.setattr(spread, "even_tasks", lambda rows, keys: 20)
+    renamed = results.withColumn("race_id", F.translate("race_id", "_", "/"))
+    sizes = []
+    for rows in (results, renamed):
+        with counting_work(spark) as work:
+            stored = cleaning.stored_results(rows, *rows.columns)
+        assert_same_rows(stored, rows)
+        sizes.append(work.n_bytes)
+    assert sizes[0] < 0.97 * sizes[1]
+
+    unknown = results.withColumn("race_id", F.lit(None).cast("string"))
+    assert {row.race_id for row in cleaning.stored_results(unknown, "race_id", "name").collect()} == {None}
