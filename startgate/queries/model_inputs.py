@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from startgate import schemas
 from startgate.ml import encoding
 from startgate.ml.encoding import Encoding, Inputs, NoTrainingRows
-from startgate.operators import form, splits
+from startgate.operators import flags, form, splits
 from startgate.plans import train
 from startgate.queries import common
 from startgate.sources.scratch import materialize
@@ -34,7 +34,7 @@ def empty_without_training(schema: str | StructType) -> Callable:
 
 def with_model_inputs(results: DataFrame) -> DataFrame:
     """Results with running form and no null inputs, materialized."""
-    return materialize(encoding.model_rows(form.with_running_form(results)))
+    return flags.while_packed(results, lambda rows: materialize(encoding.model_rows(form.with_running_form(rows))))
 
 
 def train_and_holdout(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

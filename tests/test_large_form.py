@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from startgate import schemas
+from startgate.ml.encoding import model_rows
 from startgate.operators import cleaning, form
 from startgate.plans import upcoming
+from startgate.queries.model_inputs import with_model_inputs
 from startgate.sources import spread
 from startgate.sources.scratch import materialize
 from tests.builders import frame, seasons_of_races
@@ -63,3 +65,12 @@ def test_a_race_id_is_shuffled_only_where_other_columns_do_not_give_it(spark, re
 
     unknown = results.withColumn("race_id", F.lit(None).cast("string"))
     assert {row.race_id for row in cleaning.stored_results(unknown, "race_id", "name").collect()} == {None}
+
+
+def test_running_form_sorts_the_flags_as_one_number(results, monkeypatch):
+    expected = model_rows(form.with_running_form(results))
+    monkeypatch.setattr(form, "with_running_form", forming := Mock(wraps=form.with_running_form))
+    found = with_model_inputs(results)
+    assert not set(forming.call_args.args[0].columns) & set(schemas.FLAGS)
+    assert found.dtypes == expected.dtypes
+    assert_same_rows(found, expected)
