@@ -3,7 +3,7 @@
 import json
 import pickle
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from startgate.sources.scratch import scratch_folder, scratch_scope
 
 BLOCK_ROWS = 150_000
-# Blocks are bytes already, and storing them serialized would have every pass unpack them again.
-BLOCK_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
+# A pass of a forest or the lasso takes far longer than reading its blocks, so these stay out of the heap.
+BLOCK_STORAGE = StorageLevel.DISK_ONLY
 # A prime, so that the first blocks of consecutive partitions go to different tasks.
 _STRIDE = 7_919
 
 
-def packed_blocks(rows: DataFrame, pack: Callable[[list[np.ndarray]], object], n_tasks: int) -> RDD:
-    """Pairs of a block's number and what ``pack`` makes of its columns, which must be numbers without nulls."""
+def packed_blocks(rows: DataFrame, pack: Callable[[list[np.ndarray]], Iterable], n_tasks: int) -> RDD:
+    """Pairs of a block's number and each piece that ``pack`` makes of its columns, which must be numbers without nulls.
+
+    A block's pieces go to the same task, but one by one: every buffer on their way grows to the largest record.
+    """
     size, stride = BLOCK_ROWS, _STRIDE
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -41,11 +44,12 @@ def packed_blocks(rows: DataFrame, pack: Callable[[list[np.ndarray]], object], n
         for index, table in enumerate(tables(batches)):
             if any(column.null_count for column in table.columns):
                 raise ValueError("A training row lacks an input or its target")
-            block = pickle.dumps(((part, index), pack([column.to_numpy() for column in table.columns])))
-            yield pa.record_batch({"task": pa.array([(part * stride + index) % n_tasks], pa.int32()), "block": [block]})
+            task = pa.array([(part * stride + index) % n_tasks], pa.int32())
+            for piece in pack([column.to_numpy() for column in table.columns]):
+                yield pa.record_batch({"task": task, "piece": [pickle.dumps(((part, index), piece))]})
 
-    dealt = rows.mapInArrow(packed, "task int, block binary").repartitionById(n_tasks, "task")
-    return dealt.rdd.map(lambda row: pickle.loads(row.block))
+    dealt = rows.mapInArrow(packed, "task int, piece binary").repartitionById(n_tasks, "task")
+    return dealt.rdd.map(lambda row: pickle.loads(row.piece))
 
 
 def metadata(spark: SparkSession, kind: type[Model], uid: str, params: Mapping[str, object], **more: int) -> str:

@@ -42,7 +42,7 @@ cloudpickle.register_pickle_by_value(curvature)
 
 
 def packed(rows: DataFrame, n_numeric: int, n_tasks: int) -> RDD:
-    """Blocks of rows that hold ``n_numeric`` standardised inputs, then 0/1 inputs, and last the label."""
+    """Pieces of rows that hold ``n_numeric`` standardised inputs, then 0/1 inputs, and last the label."""
     return blocks.packed_blocks(rows, partial(curvature.pack, n_numeric=n_numeric), n_tasks).values()
 
 

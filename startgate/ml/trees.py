@@ -13,7 +13,7 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark import RDD, cloudpickle
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import Bucketizer
@@ -34,6 +34,8 @@ MAX_DEPTH = 7
 CELLS_PER_UNIT, CELL_RANGE = 1_024, 16
 # Boosting caches new margins after this many trees, and cuts their lineage by starting over after that many.
 TREES_PER_CACHE, TREES_PER_LINEAGE = 5, 50
+# Its passes are many and light. Margins are bytes already, and stored serialized, each pass would unpack them again.
+MARGIN_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 _NODES = (
     "treeID int, nodeData struct<id int, prediction double, impurity double, impurityStats array<double>, "
@@ -109,7 +111,7 @@ def binned(rows: DataFrame, n_numeric: int, n_rows: int, n_tasks: int, learner:
         # Partitions are a little smaller than a block, so that nearly all of them make just one.
         n_parts = math.ceil(n_rows / (0.9 * blocks.BLOCK_ROWS) / n_tasks) * n_tasks
         coded = coded.repartition(n_parts, *coded.columns).sortWithinPartitions(*coded.columns)
-    return Binned(rows, blocks.packed_blocks(coded, histograms.pack, n_tasks), tests, cuts)
+    return Binned(rows, blocks.packed_blocks(coded, lambda columns: [histograms.pack(columns)], n_tasks), tests, cuts)
 
 
 class _Tree:
@@ -204,7 +206,7 @@ def fit_boosting(data: Binned, learner: Estimator) -> Model:
             if number % TREES_PER_CACHE == 0:
                 starts_over = number % TREES_PER_LINEAGE == 0
                 source, new = (data.blocks.values(), added[:]) if starts_over else (cached[0], added[-TREES_PER_CACHE:])
-                cached.append(source.map(partial(histograms.with_margins, trees=new)).persist(blocks.BLOCK_STORAGE))
+                cached.append(source.map(partial(histograms.with_margins, trees=new)).persist(MARGIN_STORAGE))
             tree, uncached = _Tree(data, learner.getMinInstancesPerNode()), added[number - number % TREES_PER_CACHE :]
             sums = partial(
                 histograms.boosting_sums, tests=data.tests, trees=uncached, is_first=not number, is_binary=is_binary
